@@ -21,8 +21,19 @@ from costlens.sources.tables import InputTables
 ALLOC_OUT = ["period", "line_item_id", "resource_id", "usage_start", "bucket", "cost_key", "project_id", "pipeline_id", "job_id", "amount"]
 
 
+_RUNS: dict[tuple, Attribution] = {}
+
+
 def _run(spark: SparkSession, data_dir: str, **cfg) -> Attribution:
-    return Attribution.from_dir(spark, data_dir, AttributionConfig(**cfg) if cfg else None)
+    """The attribution of ``data_dir`` for this Spark application, built once and shared.
+
+    Its stages are written once under the checkpoint folder, so every query over the same
+    tables in the same application reads them instead of recomputing the resolution chain.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, tuple(sorted(cfg.items())))
+    if key not in _RUNS:
+        _RUNS[key] = Attribution.from_dir(spark, data_dir, AttributionConfig(**cfg) if cfg else None)
+    return _RUNS[key]
 
 
 # ---- sources ---------------------------------------------------------------------------------

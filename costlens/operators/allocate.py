@@ -30,7 +30,8 @@ ALLOCATION_COLUMNS = (
     "line_cost",
 )
 
-NULL_STR = F.lit(None).cast("string")
+def null_str():
+    return F.lit(None).cast("string")
 
 
 def _rows(df: DataFrame, bucket, cost_key, amount, project=None, pipeline=None, job=None) -> DataFrame:
@@ -43,10 +44,10 @@ def _rows(df: DataFrame, bucket, cost_key, amount, project=None, pipeline=None,
         "usage_start",
         "route",
         (F.lit(bucket) if isinstance(bucket, str) else bucket).alias("bucket"),
-        (cost_key if cost_key is not None else NULL_STR).alias("cost_key"),
-        (project if project is not None else NULL_STR).alias("project_id"),
-        (pipeline if pipeline is not None else NULL_STR).alias("pipeline_id"),
-        (job if job is not None else NULL_STR).alias("job_id"),
+        (cost_key if cost_key is not None else null_str()).alias("cost_key"),
+        (project if project is not None else null_str()).alias("project_id"),
+        (pipeline if pipeline is not None else null_str()).alias("pipeline_id"),
+        (job if job is not None else null_str()).alias("job_id"),
         amount.cast(AMOUNT_TYPE).alias("amount"),
         F.col("cost").alias("line_cost"),
     )
@@ -79,7 +80,7 @@ def split_by_run_time(lines: DataFrame, jobs: DataFrame, times: DataFrame) -> Da
         "job_id",
     )
     rows = (
-        lines.join(j, ["_jr", "_jh"])
+        lines.drop("project_id").join(j, ["_jr", "_jh"])
         .join(times, ["job_id", "project_id"], "left")
         .withColumn("_weight", overlap_us(F.col("usage_start"), F.col("usage_end"), F.col("_js"), F.col("_je")))
         .withColumn("_units", to_units(F.col("cost")))
@@ -241,7 +242,7 @@ def allocate_pods(classified: DataFrame, jobs: DataFrame) -> DataFrame:
         "usage_start",
         "route",
         F.when(has, "job").otherwise("unallocated").alias("bucket"),
-        F.when(has, NULL_STR).otherwise(F.col("resource_key")).alias("cost_key"),
+        F.when(has, null_str()).otherwise(F.col("resource_key")).alias("cost_key"),
         "project_id",
         "pipeline_id",
         "job_id",
@@ -315,12 +316,12 @@ def allocate_nat(pools: DataFrame, job_bytes: DataFrame, cfg: AttributionConfig)
     job_rows = split.select(
         "period",
         "line_key",
-        NULL_STR.alias("line_item_id"),
-        NULL_STR.alias("resource_id"),
+        null_str().alias("line_item_id"),
+        null_str().alias("resource_id"),
         "usage_start",
         F.lit("nat").alias("route"),
         F.lit("job").alias("bucket"),
-        NULL_STR.alias("cost_key"),
+        null_str().alias("cost_key"),
         "project_id",
         "pipeline_id",
         "job_id",
@@ -330,15 +331,15 @@ def allocate_nat(pools: DataFrame, job_bytes: DataFrame, cfg: AttributionConfig)
     base_rows = pool.join(totals.select("usage_start"), "usage_start", "left_anti").select(
         "period",
         "line_key",
-        NULL_STR.alias("line_item_id"),
-        NULL_STR.alias("resource_id"),
+        null_str().alias("line_item_id"),
+        null_str().alias("resource_id"),
         "usage_start",
         F.lit("nat").alias("route"),
         F.lit("base").alias("bucket"),
         F.lit(cfg.nat_base_key).alias("cost_key"),
-        NULL_STR.alias("project_id"),
-        NULL_STR.alias("pipeline_id"),
-        NULL_STR.alias("job_id"),
+        null_str().alias("project_id"),
+        null_str().alias("pipeline_id"),
+        null_str().alias("job_id"),
         F.col("pool_cost").alias("amount"),
         F.col("pool_cost").cast("decimal(28,10)").alias("line_cost"),
     )
@@ -369,7 +370,7 @@ def allocate_cache(classified: DataFrame, inventory: DataFrame, cfg: Attribution
     bytes. Cache storage lines (daily charges of one bucket) are few per period, so they are the
     broadcast side and the project list stays distributed.
     """
-    lines = classified.filter(F.col("route") == "cache").withColumn("_units", to_units(F.col("cost")))
+    lines = classified.filter(F.col("route") == "cache").drop("project_id").withColumn("_units", to_units(F.col("cost")))
     sizes = inventory.groupBy("project_id").agg(F.sum("size").cast("bigint").alias("_bytes"))
     stats = sizes.agg(
         F.sum("_bytes").alias("_total"), F.min(F.when(F.col("_bytes") > 0, F.col("project_id"))).alias("_first")

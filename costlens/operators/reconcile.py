@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from costlens.functions.money import AMOUNT_TYPE
 
-ZERO = F.lit(0).cast(AMOUNT_TYPE)
+def zero():
+    return F.lit(0).cast(AMOUNT_TYPE)
 
 
 def _consumed_keys(ledger: DataFrame) -> DataFrame:
@@ -37,9 +38,9 @@ def reconcile(classified: DataFrame, ledger: DataFrame, allocator_rows: DataFram
         F.sum("cost").cast(AMOUNT_TYPE).alias("bill_total"), F.count(F.lit(1)).alias("rows_read")
     )
     buckets = ledger.groupBy("period").agg(
-        F.sum(F.when(F.col("bucket").isin("job", "cache"), F.col("amount")).otherwise(ZERO)).cast(AMOUNT_TYPE).alias("project_total"),
-        F.sum(F.when(F.col("bucket") == "base", F.col("amount")).otherwise(ZERO)).cast(AMOUNT_TYPE).alias("base_total"),
-        F.sum(F.when(F.col("bucket") == "unallocated", F.col("amount")).otherwise(ZERO)).cast(AMOUNT_TYPE).alias("unallocated_total"),
+        F.sum(F.when(F.col("bucket").isin("job", "cache"), F.col("amount")).otherwise(zero())).cast(AMOUNT_TYPE).alias("project_total"),
+        F.sum(F.when(F.col("bucket") == "base", F.col("amount")).otherwise(zero())).cast(AMOUNT_TYPE).alias("base_total"),
+        F.sum(F.when(F.col("bucket") == "unallocated", F.col("amount")).otherwise(zero())).cast(AMOUNT_TYPE).alias("unallocated_total"),
     )
     credited = (
         allocator_rows.filter(F.col("bucket").isin("job", "cache"))
@@ -54,10 +55,10 @@ def reconcile(classified: DataFrame, ledger: DataFrame, allocator_rows: DataFram
         .select(
             "period",
             "bill_total",
-            F.coalesce("project_total", ZERO).alias("project_total"),
-            F.coalesce("base_total", ZERO).alias("base_total"),
-            F.coalesce("unallocated_total", ZERO).alias("unallocated_total"),
-            F.coalesce("allocated_total", ZERO).alias("allocated_total"),
+            F.coalesce("project_total", zero()).alias("project_total"),
+            F.coalesce("base_total", zero()).alias("base_total"),
+            F.coalesce("unallocated_total", zero()).alias("unallocated_total"),
+            F.coalesce("allocated_total", zero()).alias("allocated_total"),
             F.col("rows_read").cast("bigint"),
             F.coalesce("rows_consumed", F.lit(0)).cast("bigint").alias("rows_consumed"),
         )
@@ -76,7 +77,7 @@ def route_totals(classified: DataFrame, zeroed: frozenset[str] | set[str] = froz
         F.count(F.lit(1)).alias("lines"), F.sum("cost").cast(AMOUNT_TYPE).alias("cost")
     )
     if zeroed:
-        agg = agg.withColumn("cost", F.when(F.col("route").isin(*sorted(zeroed)), ZERO).otherwise(F.col("cost")))
+        agg = agg.withColumn("cost", F.when(F.col("route").isin(*sorted(zeroed)), zero()).otherwise(F.col("cost")))
     return agg
 
 

@@ -20,6 +20,7 @@ from costlens.operators import reconcile as V
 from costlens.operators import reports as R
 from costlens.operators import resolve as J
 from costlens.sources import audit, billing, cache, deliveries, flows, jobs, prior
+from costlens.plans.staging import Stager
 from costlens.sources.tables import InputTables
 
 
@@ -31,10 +32,12 @@ class Attribution:
         tables: InputTables,
         cfg: AttributionConfig | None = None,
         periods: list[str] | None = None,
+        stage: bool = True,
     ):
         self.tables = tables
         self.cfg = cfg or AttributionConfig()
         self.periods = periods
+        self.stager = Stager(tables.spark, enabled=stage)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, cfg: AttributionConfig | None = None, **kw) -> "Attribution":
@@ -42,7 +45,10 @@ class Attribution:
 
     def variant(self, **changes) -> "Attribution":
         """Same inputs, different configuration (for variant allocations)."""
-        return Attribution(self.tables, replace(self.cfg, **changes), self.periods)
+        return Attribution(self.tables, replace(self.cfg, **changes), self.periods, self.stager.enabled)
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        return self.stager.stage(df, name)
 
     # ---- sources -------------------------------------------------------------------------
     @cached_property
@@ -62,7 +68,7 @@ class Attribution:
 
     @cached_property
     def events(self) -> DataFrame:
-        return audit.parse_audit_events(self.tables.audit_events)
+        return self._stage(audit.parse_audit_events(self.tables.audit_events), "events")
 
     @cached_property
     def flows(self) -> DataFrame:
@@ -70,7 +76,7 @@ class Attribution:
 
     @cached_property
     def current_jobs(self) -> DataFrame:
-        return jobs.current_ci_jobs(self.tables.ci_jobs)
+        return self._stage(jobs.current_ci_jobs(self.tables.ci_jobs), "current_jobs")
 
     @cached_property
     def inventory(self) -> DataFrame:
@@ -83,20 +89,20 @@ class Attribution:
     # ---- classification ------------------------------------------------------------------
     @cached_property
     def classified(self) -> DataFrame:
-        return C.classify(self.lines, self.cfg)
+        return self._stage(C.classify(self.lines, self.cfg), "classified")
 
     # ---- resolution ----------------------------------------------------------------------
     @cached_property
     def windows(self) -> DataFrame:
-        return J.lookup_windows(self.classified, self.tables.log_groups, self.cfg)
+        return self._stage(J.lookup_windows(self.classified, self.tables.log_groups, self.cfg), "windows")
 
     @cached_property
     def hostnames(self) -> DataFrame:
-        return J.resolve_hostnames(self.windows, self.events)
+        return self._stage(J.resolve_hostnames(self.windows, self.events), "hostnames")
 
     @cached_property
     def runner_candidates(self) -> DataFrame:
-        return J.runner_candidates(self.hostnames, self.events)
+        return self._stage(J.runner_candidates(self.hostnames, self.events), "runner_candidates")
 
     @cached_property
     def runners(self) -> DataFrame:
@@ -108,11 +114,13 @@ class Attribution:
 
     @cached_property
     def ci_ids(self) -> DataFrame:
-        return J.resolve_ci_ids(self.label_targets, self.events)
+        return self._stage(J.resolve_ci_ids(self.label_targets, self.events), "ci_ids")
 
     @cached_property
     def resource_jobs(self) -> DataFrame:
-        return J.resource_jobs(self.runners, self.ci_ids, self.windows, self.classified, self.cfg)
+        return self._stage(
+            J.resource_jobs(self.runners, self.ci_ids, self.windows, self.classified, self.cfg), "resource_jobs"
+        )
 
     @cached_property
     def times(self) -> DataFrame:
@@ -153,7 +161,7 @@ class Attribution:
 
     @cached_property
     def pod_ips(self) -> DataFrame:
-        return J.resolve_pod_ips(self.windows, self.classified, self.events, self.cfg)
+        return self._stage(J.resolve_pod_ips(self.windows, self.classified, self.events, self.cfg), "pod_ips")
 
     # ---- allocation ----------------------------------------------------------------------
     @cached_property
@@ -190,7 +198,9 @@ class Attribution:
 
     @cached_property
     def nat_matches(self) -> DataFrame:
-        return J.match_nat_flows(self.transfer_lines, self.pools, self.tables.nat_gateways, self.flows, self.cfg)
+        return self._stage(
+            J.match_nat_flows(self.transfer_lines, self.pools, self.tables.nat_gateways, self.flows, self.cfg), "nat_matches"
+        )
 
     @cached_property
     def job_bytes(self) -> DataFrame:
@@ -214,14 +224,16 @@ class Attribution:
             self.nat_allocations,
             self.cache_allocations,
         ]
-        out = parts[0]
+        out = parts[0].select(*A.ALLOCATION_COLUMNS)
         for p in parts[1:]:
             out = out.unionByName(p.select(*A.ALLOCATION_COLUMNS))
-        return out
+        return self._stage(out, "allocations")
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return A.cost_ledger(self.classified, self.triaged_volumes, self.net_triaged, [self.allocator_rows])
+        return self._stage(
+            A.cost_ledger(self.classified, self.triaged_volumes, self.net_triaged, [self.allocator_rows]), "ledger"
+        )
 
     # ---- reports -------------------------------------------------------------------------
     @cached_property
