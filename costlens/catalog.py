@@ -325,3 +325,47 @@ def unconsumed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).issues
+
+
+# ---- reference SQL ---------------------------------------------------------------------------
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating what each query returns, for the queries whose result SQL can state."""
+    from costlens.operators import classify as c
+    from costlens.operators import reconcile as v
+    from costlens.operators import resolve as j
+    from costlens.sources import audit as au
+    from costlens.sources import billing as b
+    from costlens.sources import cache as ca
+    from costlens.sources import deliveries as d
+    from costlens.sources import flows as fl
+    from costlens.sources import jobs as jb
+    from costlens.sources import prior as pr
+
+    return {
+        "latest_delivery": d.LATEST_DELIVERY_SQL,
+        "read_billing_lines": b.CURRENT_LINES_SQL,
+        "duplicate_billing_lines": b.DUPLICATE_BILLING_LINES_SQL,
+        "billing_line_quality": b.BILLING_LINE_QUALITY_SQL,
+        "product_daily_spend": b.PRODUCT_DAILY_SPEND_SQL,
+        "non_usage_charges": b.NON_USAGE_CHARGES_SQL,
+        "restated_costs": b.RESTATED_COSTS_SQL,
+        "enrich_resource_ids": c.RESOURCE_DETAILS_SQL,
+        "classify_lines": c.CLASSIFY_LINES_SQL,
+        "classify_compute": c.CLASSIFY_COMPUTE_SQL,
+        "classify_pods": c.CLASSIFY_PODS_SQL,
+        "classify_storage": c.CLASSIFY_STORAGE_SQL,
+        "label_cost_keys": c.LABEL_COST_KEYS_SQL,
+        "node_inventory": c.NODE_INVENTORY_SQL,
+        "route_totals": v.ROUTE_TOTALS_SQL,
+        "read_cache_inventory": ca.READ_CACHE_INVENTORY_SQL,
+        "upsert_ci_jobs": jb.UPSERT_CI_JOBS_SQL,
+        "read_project_costs": pr.READ_PROJECT_COSTS_SQL,
+        "read_audit_events": au.READ_AUDIT_EVENTS_SQL,
+        "read_flow_records": fl.READ_FLOW_RECORDS_SQL,
+        "lookup_windows": j.LOOKUP_WINDOWS_SQL,
+        "resolve_hostnames": j.RESOLVE_HOSTNAMES_SQL,
+        "resolve_runners": j.RESOLVE_RUNNERS_SQL,
+        "resolve_ci_ids": j.RESOLVE_CI_IDS_SQL,
+        "resolve_pod_ips": j.RESOLVE_POD_IPS_SQL,
+        "resource_jobs": j.RESOURCE_JOBS_SQL,
+    }

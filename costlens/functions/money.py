@@ -74,3 +74,22 @@ def weighted_split(
         out_col,
         F.col("_share") + F.when(F.col("_first"), F.col(units_col) - F.col("_given")).otherwise(F.lit(0)),
     ).drop("_w", "_total", "_share", "_first", "_given")
+
+
+def exact_sum(*amounts: Column) -> Column:
+    """Exact sum of a few amounts as ``decimal(38,10)``.
+
+    Adding two ``decimal(38,10)`` values directly makes Spark drop the tenth decimal place to fit
+    the wider result type; narrowing the operands first keeps every place (amounts stay far below
+    the 10^26 that the narrower type holds).
+    """
+    narrow = f"decimal({38 - len(amounts)},10)"
+    total = amounts[0].cast(narrow)
+    for a in amounts[1:]:
+        total = total + a.cast(narrow)
+    return total.cast(AMOUNT_TYPE)
+
+
+def exact_diff(a: Column, b: Column) -> Column:
+    """Exact ``a - b`` as ``decimal(38,10)``."""
+    return exact_sum(a, -b.cast("decimal(36,10)"))

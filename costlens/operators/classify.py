@@ -224,3 +224,95 @@ def node_inventory(classified: DataFrame, cfg: AttributionConfig) -> DataFrame:
         F.array_sort(F.collect_set(F.when(F.col("rule") == 6, F.col("name_tag")))).alias("base_names"),
         F.min(F.when(F.col("rule") == 5, F.col("usage_start"))).alias("first_elastic_hour"),
     )
+
+
+# Reference SQL (DuckDB) for routing, enrichment and report keys, stated directly from the rules.
+def _current_lines_sql() -> str:
+    from costlens.sources.billing import CURRENT_LINES_SQL
+
+    return CURRENT_LINES_SQL
+
+
+def _after_single_sql(col: str, token: str, stop: str | None) -> str:
+    tail = f"split_part({col}, '{token}', 2)"
+    if stop:
+        tail = f"split_part({tail}, '{stop}', 1)"
+    return f"CASE WHEN (length({col}) - length(replace({col}, '{token}', ''))) // {len(token)} = 1 THEN {tail} END"
+
+
+RESOURCE_DETAILS_SQL = f"""
+SELECT resource_id,
+       CASE WHEN starts_with(resource_id, 'arn:aws:eks:') THEN 'pod' ELSE 'other' END AS resource_kind,
+       {_after_single_sql('resource_id', 'project-', '-')} AS project_id,
+       CASE WHEN starts_with(resource_id, 'arn:aws:eks:') AND len(string_split(resource_id, '/')) >= 4
+            THEN string_split(resource_id, '/')[4] END AS pod_name,
+       {_after_single_sql('resource_id', 'natgateway/', None)} AS nat_id
+FROM (SELECT DISTINCT resource_id FROM ({_current_lines_sql()}))
+"""
+
+CLASSIFIED_LINES_SQL = f"""
+SELECT c.*, r.project_id, r.pod_name, r.nat_id,
+       c.product_code || '/' || CASE WHEN c.usage_type = '' THEN c.line_item_type ELSE c.usage_type END AS default_key,
+       c.product_code || '/' || c.usage_type || CASE WHEN c.resource_id <> '' THEN '/' || c.resource_id ELSE '' END AS resource_key,
+       CASE
+         WHEN NOT contains(c.line_item_type, 'Usage') THEN 1
+         WHEN c.product_code IN ('awskms', 'AmazonCloudWatch', 'AWSSecretsManager', 'AmazonECR', 'AWSLambda',
+                                 'AmazonApiGateway', 'AWSSupportBusiness', 'AWSQueueService', 'AmazonSNS', 'AmazonDynamoDB') THEN 2
+         WHEN c.product_code = 'AmazonEC2' AND contains(c.usage_type, 'NatGateway-Hours') THEN 3
+         WHEN c.product_code = 'AmazonEC2' AND contains(c.usage_type, 'EBS:VolumeUsage') THEN 4
+         WHEN c.product_code = 'AmazonEC2' AND contains(c.usage_type, 'BoxUsage:')
+              AND starts_with(c.name_tag, 'karpenter.sh/provisioner-name/')
+              AND length(c.name_tag) > length('karpenter.sh/provisioner-name/') THEN 5
+         WHEN c.product_code = 'AmazonEC2' AND contains(c.usage_type, 'BoxUsage:') THEN 6
+         WHEN c.product_code = 'AmazonEC2' AND contains(c.resource_id, ':natgateway/nat-') THEN 7
+         WHEN c.product_code = 'AmazonEC2' THEN 8
+         WHEN c.product_code = 'AmazonEKS' AND c.operation <> 'FargatePod' THEN 9
+         WHEN c.product_code = 'AmazonEKS' AND r.project_id IS NULL THEN 10
+         WHEN c.product_code = 'AmazonEKS' THEN 11
+         WHEN c.product_code = 'AmazonS3' AND c.resource_id = 'ci-cache-store' AND c.usage_type = 'TimedStorage-ByteHrs' THEN 12
+         WHEN c.product_code = 'AmazonS3' THEN 13
+         ELSE 14 END AS rule
+FROM ({_current_lines_sql()}) c JOIN ({RESOURCE_DETAILS_SQL}) r USING (resource_id)
+"""
+
+ROUTED_LINES_SQL = f"""
+SELECT *, CASE rule WHEN 4 THEN 'volume' WHEN 5 THEN 'instance' WHEN 7 THEN 'nat' WHEN 8 THEN 'network'
+                    WHEN 10 THEN 'unallocated' WHEN 11 THEN 'fargate' WHEN 12 THEN 'cache' WHEN 14 THEN 'unallocated'
+                    ELSE 'base' END AS route,
+       rule = 6 AS base_node
+FROM ({CLASSIFIED_LINES_SQL})
+"""
+
+CLASSIFY_LINES_SQL = f"""
+SELECT period, line_item_id, product_code, usage_type, operation, resource_id, usage_start, cost, rule, route, base_node
+FROM ({ROUTED_LINES_SQL})
+"""
+
+CLASSIFY_COMPUTE_SQL = f"""
+SELECT period, line_item_id, product_code, usage_type, operation, resource_id, usage_start, cost, name_tag, rule, route, base_node
+FROM ({ROUTED_LINES_SQL}) WHERE product_code = 'AmazonEC2' AND contains(line_item_type, 'Usage')
+"""
+
+CLASSIFY_PODS_SQL = f"""
+SELECT period, line_item_id, product_code, usage_type, operation, resource_id, usage_start, cost,
+       CASE WHEN len(string_split(resource_id, '/')) >= 4 THEN string_split(resource_id, '/')[4] END AS pod_name,
+       project_id, rule, route
+FROM ({ROUTED_LINES_SQL}) WHERE product_code = 'AmazonEKS' AND contains(line_item_type, 'Usage')
+"""
+
+CLASSIFY_STORAGE_SQL = f"""
+SELECT period, line_item_id, product_code, usage_type, operation, resource_id, usage_start, cost, rule, route
+FROM ({ROUTED_LINES_SQL}) WHERE product_code = 'AmazonS3' AND contains(line_item_type, 'Usage')
+"""
+
+LABEL_COST_KEYS_SQL = f"""
+SELECT period, line_item_id, product_code, usage_type, line_item_type, resource_id, usage_start, default_key, resource_key
+FROM ({ROUTED_LINES_SQL})
+"""
+
+NODE_INVENTORY_SQL = f"""
+SELECT period, resource_id, bool_or(rule = 5) AS is_elastic, bool_or(rule = 6) AS is_base,
+       coalesce(list_sort(list_distinct(list(name_tag) FILTER (WHERE rule = 6))), []) AS base_names,
+       min(usage_start) FILTER (WHERE rule = 5) AS first_elastic_hour
+FROM ({ROUTED_LINES_SQL}) WHERE contains(usage_type, 'BoxUsage:') GROUP BY ALL
+"""

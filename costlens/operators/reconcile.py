@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.money import AMOUNT_TYPE
+from costlens.functions.money import AMOUNT_TYPE, exact_sum
 
 def zero():
     return F.lit(0).cast(AMOUNT_TYPE)
@@ -65,7 +65,7 @@ def reconcile(classified: DataFrame, ledger: DataFrame, allocator_rows: DataFram
     )
     ok = (
         (F.col("project_total") == F.col("allocated_total"))
-        & ((F.col("project_total") + F.col("base_total") + F.col("unallocated_total")) == F.col("bill_total"))
+        & (exact_sum(F.col("project_total"), F.col("base_total"), F.col("unallocated_total")) == F.col("bill_total"))
         & (F.col("rows_read") == F.col("rows_consumed"))
     )
     return out.withColumn("ok", F.coalesce(ok, F.lit(False)))
@@ -154,3 +154,15 @@ def attribution_issues(
         .agg(F.sum("cost").cast(AMOUNT_TYPE).alias("cost"))
     )
     return subjects.join(costs, ["period", "reason"]).select("period", "reason", F.col("subjects").cast("bigint"), "cost")
+
+
+def _routed_sql() -> str:
+    from costlens.operators.classify import ROUTED_LINES_SQL
+
+    return ROUTED_LINES_SQL
+
+
+# Reference SQL (DuckDB) for route_totals with no zeroed routes.
+ROUTE_TOTALS_SQL = f"""
+SELECT period, route, count(*) AS lines, sum(cost) AS cost FROM ({_routed_sql()}) GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.functions.money import AMOUNT_TYPE
+from costlens.functions.money import AMOUNT_TYPE, exact_diff, exact_sum
 from costlens.functions.timeutil import micros, utc_date
 
 JOB_KEYS = ["period", "project_id", "pipeline_id", "job_id"]
@@ -84,7 +84,7 @@ def project_period_costs(ledger: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("bucket") == "job", F.col("amount")).otherwise(zero)).cast(AMOUNT_TYPE).alias("job_cost"),
             F.sum(F.when(F.col("bucket") == "cache", F.col("amount")).otherwise(zero)).cast(AMOUNT_TYPE).alias("cache_cost"),
         )
-        .withColumn("total", (F.col("job_cost") + F.col("cache_cost")).cast(AMOUNT_TYPE))
+        .withColumn("total", exact_sum(F.col("job_cost"), F.col("cache_cost")))
     )
 
 
@@ -197,7 +197,7 @@ def project_month_change(period_costs: DataFrame) -> DataFrame:
         "project_id",
         "total",
         "previous_total",
-        (F.col("total") - F.col("previous_total")).cast(AMOUNT_TYPE).alias("change"),
+        exact_diff(F.col("total"), F.col("previous_total")).alias("change"),
     )
 
 

@@ -322,3 +322,112 @@ def match_nat_flows(
         .filter(F.col("flow_ts").between(F.col("_ws"), F.col("_we")))
         .drop("_hb", "_ws", "_we")
     )
+
+
+# Reference SQL (DuckDB) for the resolution chain, stated directly from its definitions. The
+# default as_of is 2025-02-04T10:00:00Z.
+def _sql_inputs() -> tuple[str, str]:
+    from costlens.operators.classify import ROUTED_LINES_SQL
+    from costlens.sources.audit import READ_AUDIT_EVENTS_SQL
+
+    return ROUTED_LINES_SQL, READ_AUDIT_EVENTS_SQL
+
+
+_ROUTED_SQL, _EVENTS_SQL = _sql_inputs()
+
+LOOKUP_WINDOWS_SQL = f"""
+WITH h AS (SELECT DISTINCT resource_id, usage_start, usage_end,
+                  usage_start - INTERVAL 1 HOUR AS window_start, usage_end + INTERVAL 1 HOUR AS window_end
+           FROM ({_ROUTED_SQL}) WHERE route IN ('instance', 'fargate')),
+g AS (SELECT created_at, retention_days FROM log_groups WHERE name = '/aws/eks/ci-cluster/cluster'),
+x AS (SELECT h.*, g.created_at,
+             coalesce((h.window_start < g.created_at AND h.window_end < g.created_at), false)
+             OR coalesce(g.retention_days IS NOT NULL
+                AND h.window_start < TIMESTAMPTZ '2025-02-04 10:00:00+00' - to_days(g.retention_days)
+                AND h.window_end < TIMESTAMPTZ '2025-02-04 10:00:00+00' - to_days(g.retention_days), false) AS expired
+      FROM h LEFT JOIN g ON true)
+SELECT resource_id, usage_start, usage_end, window_start, window_end,
+       CASE WHEN NOT expired THEN greatest(window_start, coalesce(created_at, window_start)) END AS clamped_start, expired
+FROM x
+"""
+
+RESOLVE_HOSTNAMES_SQL = f"""
+WITH w AS (SELECT DISTINCT resource_id, usage_start, usage_end FROM ({_ROUTED_SQL}) WHERE route = 'instance'),
+e AS ({_EVENTS_SQL}),
+m AS (SELECT w.resource_id, w.usage_start, w.usage_end, e.username,
+             row_number() OVER (PARTITION BY w.resource_id, w.usage_start, w.usage_end ORDER BY e.ts, e.event_id) AS rn
+      FROM w JOIN e ON e.session_name = w.resource_id
+       AND e.ts BETWEEN w.usage_start - INTERVAL 1 HOUR AND w.usage_end + INTERVAL 1 HOUR)
+SELECT w.resource_id, w.usage_start, w.usage_end,
+       CASE WHEN len(string_split(m.username, ':')) >= 3 THEN string_split(m.username, ':')[3] END AS hostname
+FROM w LEFT JOIN m ON m.rn = 1 AND m.resource_id = w.resource_id AND m.usage_start = w.usage_start AND m.usage_end = w.usage_end
+"""
+
+RESOLVE_RUNNERS_SQL = f"""
+WITH h AS (SELECT x.*, w.clamped_start, w.window_end, w.expired
+           FROM ({RESOLVE_HOSTNAMES_SQL}) x JOIN ({LOOKUP_WINDOWS_SQL}) w USING (resource_id, usage_start, usage_end)
+           WHERE x.hostname IS NOT NULL AND NOT w.expired),
+e AS ({_EVENTS_SQL}),
+r AS (SELECT h.resource_id, h.usage_start, h.hostname, e.object_name AS runner_name, min(e.ts) AS first_seen
+      FROM h JOIN e ON e.verb = 'create' AND e.target_name = h.hostname AND contains(e.object_name, 'runner')
+       AND e.ts BETWEEN h.clamped_start AND h.window_end
+      GROUP BY ALL),
+p AS (SELECT *, CASE WHEN (length(runner_name) - length(replace(runner_name, 'project-', ''))) // 8 = 1
+                     THEN split_part(split_part(runner_name, 'project-', 2), '-', 1) END AS runner_project_id FROM r)
+SELECT resource_id, usage_start, hostname, runner_name, runner_project_id, first_seen,
+       row_number() OVER (PARTITION BY resource_id, usage_start ORDER BY first_seen, runner_name)::INTEGER AS runner_rank
+FROM p WHERE runner_project_id IS NOT NULL
+"""
+
+_LABEL_TARGETS_SQL = f"""
+SELECT DISTINCT r.runner_name AS pod_name, w.clamped_start AS window_start, w.window_end
+FROM ({RESOLVE_RUNNERS_SQL}) r JOIN ({LOOKUP_WINDOWS_SQL}) w USING (resource_id, usage_start)
+UNION
+SELECT DISTINCT l.pod_name, w.clamped_start, w.window_end
+FROM ({_ROUTED_SQL}) l JOIN ({LOOKUP_WINDOWS_SQL}) w USING (resource_id, usage_start, usage_end)
+WHERE l.route = 'fargate' AND l.pod_name IS NOT NULL AND NOT w.expired
+"""
+
+RESOLVE_CI_IDS_SQL = f"""
+WITH t AS ({_LABEL_TARGETS_SQL}),
+e AS ({_EVENTS_SQL}),
+m AS (SELECT t.pod_name, t.window_start, t.window_end, e.pipeline_id, e.job_id,
+             row_number() OVER (PARTITION BY t.pod_name, t.window_start, t.window_end ORDER BY e.ts, e.event_id) AS rn
+      FROM t JOIN e ON e.verb = 'create' AND e.response_name = t.pod_name AND e.job_id IS NOT NULL
+       AND e.pipeline_id IS NOT NULL AND e.ts BETWEEN t.window_start AND t.window_end)
+SELECT t.pod_name, t.window_start, t.window_end, m.pipeline_id, m.job_id
+FROM t LEFT JOIN m ON m.rn = 1 AND m.pod_name = t.pod_name AND m.window_start = t.window_start AND m.window_end = t.window_end
+"""
+
+RESOLVE_POD_IPS_SQL = f"""
+WITH t AS (SELECT DISTINCT l.pod_name, w.clamped_start AS window_start, w.window_end
+           FROM ({_ROUTED_SQL}) l JOIN ({LOOKUP_WINDOWS_SQL}) w USING (resource_id, usage_start, usage_end)
+           WHERE l.route = 'fargate' AND l.pod_name IS NOT NULL AND NOT w.expired),
+e AS ({_EVENTS_SQL}),
+m AS (SELECT t.pod_name, t.window_start, t.window_end, e.pod_ip,
+             row_number() OVER (PARTITION BY t.pod_name, t.window_start, t.window_end ORDER BY e.ts DESC, e.event_id DESC) AS rn
+      FROM t JOIN e ON e.verb = 'patch' AND e.object_name = t.pod_name AND starts_with(e.log_stream, 'kube-apiserver-audit')
+       AND e.pod_ip IS NOT NULL AND e.ts BETWEEN t.window_start AND t.window_end)
+SELECT t.pod_name, t.window_start, t.window_end, m.pod_ip
+FROM t LEFT JOIN m ON m.rn = 1 AND m.pod_name = t.pod_name AND m.window_start = t.window_start AND m.window_end = t.window_end
+"""
+
+RESOURCE_JOBS_SQL = f"""
+WITH ids AS ({RESOLVE_CI_IDS_SQL}),
+mr AS (SELECT r.resource_id, r.usage_start, r.runner_rank, r.runner_project_id AS project_id, i.pipeline_id, i.job_id,
+              sum(CASE WHEN i.job_id IS NULL THEN 1 ELSE 0 END) OVER (
+                PARTITION BY r.resource_id, r.usage_start ORDER BY r.runner_rank ROWS UNBOUNDED PRECEDING) AS unresolved
+       FROM ({RESOLVE_RUNNERS_SQL}) r JOIN ({LOOKUP_WINDOWS_SQL}) w USING (resource_id, usage_start)
+       LEFT JOIN ids i ON i.pod_name = r.runner_name AND i.window_start = w.clamped_start AND i.window_end = w.window_end),
+pj AS (SELECT DISTINCT l.resource_id, l.usage_start, 1 AS ord, l.project_id, i.pipeline_id, i.job_id
+       FROM ({_ROUTED_SQL}) l JOIN ({LOOKUP_WINDOWS_SQL}) w USING (resource_id, usage_start, usage_end)
+       JOIN ids i ON i.pod_name = l.pod_name AND i.window_start = w.clamped_start AND i.window_end = w.window_end
+       WHERE l.route = 'fargate' AND NOT w.expired AND i.job_id IS NOT NULL),
+alljobs AS (SELECT resource_id, usage_start, runner_rank AS ord, project_id, pipeline_id, job_id FROM mr WHERE unresolved = 0
+            UNION ALL SELECT * FROM pj),
+firsts AS (SELECT resource_id, usage_start, project_id, pipeline_id, job_id, min(ord) AS ord FROM alljobs GROUP BY ALL)
+SELECT resource_id, usage_start,
+       row_number() OVER (PARTITION BY resource_id, usage_start ORDER BY ord, project_id, pipeline_id, job_id)::INTEGER AS job_rank,
+       project_id, pipeline_id, job_id
+FROM firsts
+"""

@@ -109,3 +109,22 @@ def parse_audit_events(audit_events: DataFrame) -> DataFrame:
 def quarantined_audit_events(audit_events: DataFrame) -> DataFrame:
     """Events whose message is not one parseable JSON object, kept with their raw text."""
     return _parsed(audit_events).filter(~F.col("_ok")).select("event_id", "ts", "ingested_at", "log_stream", "message")
+
+
+# Reference SQL (DuckDB) for read_audit_events.
+READ_AUDIT_EVENTS_SQL = """
+SELECT DISTINCT ON (event_id)
+       event_id, ts, log_stream,
+       json_extract_string(message, '$.verb') AS verb,
+       json_extract_string(message, '$.user.username') AS username,
+       json_extract_string(message, '$.user.extra.sessionName[0]') AS session_name,
+       json_extract_string(message, '$.objectRef.namespace') AS namespace,
+       json_extract_string(message, '$.objectRef.name') AS object_name,
+       json_extract_string(message, '$.requestObject.target.name') AS target_name,
+       json_extract_string(message, '$.requestObject.status.podIP') AS pod_ip,
+       json_extract_string(message, '$.requestObject.metadata.labels.job_id') AS job_id,
+       json_extract_string(message, '$.requestObject.metadata.labels.pipeline_id') AS pipeline_id,
+       json_extract_string(message, '$.responseObject.metadata.name') AS response_name
+FROM audit_events
+WHERE json_valid(message) AND json_type(message) = 'OBJECT'
+"""

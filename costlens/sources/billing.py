@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.money import AMOUNT_TYPE, COST_TYPE, parse_cost
+from costlens.functions.money import AMOUNT_TYPE, COST_TYPE, exact_diff, parse_cost
 from costlens.functions.text import folder_of
 from costlens.functions.timeutil import utc_date
 
@@ -162,4 +162,70 @@ def restated_costs(raw_lines: DataFrame, latest: DataFrame) -> DataFrame:
         .cast(AMOUNT_TYPE)
         .alias("new_cost"),
     )
-    return sums.withColumn("delta", (F.col("new_cost") - F.col("old_cost")).cast(AMOUNT_TYPE))
+    return sums.withColumn("delta", exact_diff(F.col("new_cost"), F.col("old_cost")))
+
+
+# Reference SQL (DuckDB) for the billing-line queries, stated directly from their definitions.
+def _latest_sql() -> str:
+    from costlens.sources.deliveries import LATEST_DELIVERY_SQL
+
+    return LATEST_DELIVERY_SQL
+
+
+CURRENT_LINES_SQL = f"""
+SELECT c.period, c.delivery_key, c.line_item_id, c.line_item_type, c.product_code, c.usage_type,
+       c.operation, c.resource_id, c.usage_start, c.usage_end,
+       TRY_CAST(c.unblended_cost AS DECIMAL(28,10)) AS cost,
+       coalesce(c.name_tag, '') AS name_tag, coalesce(c.instance_tag, '') AS instance_tag
+FROM cur_lines c
+JOIN ({_latest_sql()}) l ON c.period = l.period AND regexp_extract(c.delivery_key, '^(.*)/', 1) = l.folder
+WHERE TRY_CAST(c.unblended_cost AS DECIMAL(28,10)) IS NOT NULL
+"""
+
+DUPLICATE_BILLING_LINES_SQL = f"""
+SELECT period, line_item_id, line_item_type, product_code, usage_type, operation, resource_id,
+       usage_start, usage_end, cost, name_tag, instance_tag, count(*) AS copies
+FROM ({CURRENT_LINES_SQL})
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+BILLING_LINE_QUALITY_SQL = f"""
+WITH g AS (
+  SELECT period, delivery_key, unblended_cost, line_item_id, count(*) AS n
+  FROM cur_lines GROUP BY ALL
+)
+SELECT g.period, g.delivery_key, sum(n)::BIGINT AS rows,
+       sum(CASE WHEN TRY_CAST(unblended_cost AS DECIMAL(28,10)) IS NULL THEN n ELSE 0 END)::BIGINT AS bad_cost,
+       sum(CASE WHEN line_item_id = '' THEN n ELSE 0 END)::BIGINT AS blank_id,
+       (SELECT count(*) FROM cur_lines c WHERE c.period = g.period AND c.delivery_key = g.delivery_key)
+         - (SELECT count(*) FROM (SELECT DISTINCT * FROM cur_lines c WHERE c.period = g.period AND c.delivery_key = g.delivery_key)) AS repeated,
+       coalesce(bool_or(l.folder IS NOT NULL), false) AS current
+FROM g LEFT JOIN ({_latest_sql()}) l ON g.period = l.period AND regexp_extract(g.delivery_key, '^(.*)/', 1) = l.folder
+GROUP BY g.period, g.delivery_key
+"""
+
+PRODUCT_DAILY_SPEND_SQL = f"""
+SELECT period, CAST(usage_start AS DATE) AS date, product_code, count(*) AS lines, sum(cost) AS cost
+FROM ({CURRENT_LINES_SQL}) GROUP BY ALL
+"""
+
+NON_USAGE_CHARGES_SQL = f"""
+SELECT period, line_item_type, product_code, count(*) AS lines, sum(cost) AS cost
+FROM ({CURRENT_LINES_SQL}) WHERE NOT contains(line_item_type, 'Usage') GROUP BY ALL
+"""
+
+RESTATED_COSTS_SQL = f"""
+WITH l AS ({_latest_sql()}),
+raw AS (SELECT period, product_code, usage_type, regexp_extract(delivery_key, '^(.*)/', 1) AS folder,
+               TRY_CAST(unblended_cost AS DECIMAL(28,10)) AS cost FROM cur_lines),
+pick AS (SELECT l.period, l.folder AS new_folder, max(r.folder) AS old_folder
+         FROM l JOIN (SELECT DISTINCT period, folder FROM raw) r ON r.period = l.period AND r.folder <> l.folder
+         GROUP BY ALL)
+SELECT r.period, r.product_code, r.usage_type,
+       coalesce(sum(CASE WHEN r.folder = p.old_folder THEN r.cost END), 0)::DECIMAL(38,10) AS old_cost,
+       coalesce(sum(CASE WHEN r.folder = p.new_folder THEN r.cost END), 0)::DECIMAL(38,10) AS new_cost,
+       (coalesce(sum(CASE WHEN r.folder = p.new_folder THEN r.cost END), 0)
+        - coalesce(sum(CASE WHEN r.folder = p.old_folder THEN r.cost END), 0))::DECIMAL(38,10) AS delta
+FROM raw r JOIN pick p ON r.period = p.period AND r.folder IN (p.old_folder, p.new_folder)
+GROUP BY ALL
+"""

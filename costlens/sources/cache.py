@@ -17,3 +17,9 @@ def read_cache_inventory(cache_objects: DataFrame) -> DataFrame:
 def unassigned_cache_objects(cache_objects: DataFrame) -> DataFrame:
     """Objects whose key is too short to name a project (reported, not priced)."""
     return cache_objects.filter(F.size(F.split(F.col("key"), "/", -1)) < 3)
+
+
+# Reference SQL (DuckDB) for read_cache_inventory.
+READ_CACHE_INVENTORY_SQL = """
+SELECT key, string_split(key, '/')[3] AS project_id, size FROM cache_objects WHERE len(string_split(key, '/')) >= 3
+"""

@@ -36,3 +36,15 @@ def latest_delivery(deliveries: DataFrame) -> DataFrame:
         .join(parts, "folder", "left")
         .select("period", "key", "folder", F.coalesce("parts", F.lit(0)).cast("bigint").alias("parts"))
     )
+
+
+# Reference SQL (DuckDB) for latest_delivery, stated directly from its definition; tests compare
+# the Spark result with it.
+LATEST_DELIVERY_SQL = """
+SELECT l.period, l.key, l.folder,
+       (SELECT count(*) FROM deliveries d
+         WHERE ends_with(d.key, '.csv.gz') AND regexp_extract(d.key, '^(.*)/', 1) = l.folder) AS parts
+FROM (SELECT period, key, regexp_extract(key, '^(.*)/', 1) AS folder
+      FROM (SELECT split_part(key, '/', 3) AS period, max(key) AS key
+            FROM deliveries WHERE ends_with(key, '.csv.gz') GROUP BY 1)) l
+"""

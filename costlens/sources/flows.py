@@ -53,3 +53,18 @@ def parse_flow_records(flow_records: DataFrame) -> DataFrame:
 def quarantined_flow_records(flow_records: DataFrame) -> DataFrame:
     """Flow lines that do not have exactly eleven single-space-separated fields."""
     return _split(flow_records).filter(~F.col("_ok")).select("ts", "ingested_at", "log_stream", "message")
+
+
+# Reference SQL (DuckDB) for read_flow_records.
+READ_FLOW_RECORDS_SQL = """
+WITH s AS (SELECT ts, log_stream, string_split(message, ' ') AS p FROM flow_records)
+SELECT ts, log_stream,
+       CASE WHEN contains(log_stream, '-') THEN regexp_extract(log_stream, '^(.*)-', 1) END AS eni,
+       CASE WHEN contains(log_stream, '-') THEN regexp_extract(log_stream, '-([^-]*)$', 1) END AS stream_kind,
+       CASE WHEN regexp_matches(p[1], '^-?[0-9]{1,18}$') THEN p[1]::BIGINT END AS bytes,
+       nullif(p[2], '-') AS dst_addr, nullif(p[3], '-') AS src_addr, nullif(p[4], '-') AS pkt_dst_addr,
+       nullif(p[5], '-') AS pkt_src_addr, nullif(p[6], '-') AS log_status, nullif(p[7], '-') AS instance_id,
+       nullif(p[8], '-') AS pkt_src_service, nullif(p[9], '-') AS pkt_dst_service,
+       nullif(p[10], '-') AS flow_direction, nullif(p[11], '-') AS traffic_path
+FROM s WHERE len(p) = 11 AND NOT list_contains(p, '')
+"""

@@ -37,3 +37,12 @@ def upsert_ci_jobs(current: DataFrame | None, fetched: DataFrame) -> DataFrame:
     if current is not None:
         combined = current.select(*JOB_COLUMNS).unionByName(combined)
     return current_ci_jobs(combined)
+
+
+# Reference SQL (DuckDB) for upsert_ci_jobs over the fetched records.
+UPSERT_CI_JOBS_SQL = """
+SELECT job_id, project_id, pipeline_id, status, started_at, finished_at, fetched_at
+FROM ci_jobs
+QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY fetched_at DESC, (finished_at IS NOT NULL) DESC,
+                           finished_at DESC NULLS LAST, status ASC, started_at DESC NULLS LAST, project_id, pipeline_id) = 1
+"""

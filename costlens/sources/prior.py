@@ -28,3 +28,21 @@ def read_project_costs(prior_project_costs: DataFrame) -> DataFrame:
         F.col("j.cost").cast(AMOUNT_TYPE).alias("job_cost"),
         F.col("cache_cost").cast(AMOUNT_TYPE).alias("cache_cost"),
     )
+
+
+# Reference SQL (DuckDB) for read_project_costs.
+READ_PROJECT_COSTS_SQL = """
+WITH p AS (
+  SELECT period, project_id, cache_cost,
+         unnest(CASE WHEN len(coalesce(pipelines, [])) = 0 THEN [NULL] ELSE pipelines END) AS pl
+  FROM prior_project_costs
+), j AS (
+  SELECT period, project_id, cache_cost, pl.pipeline_id AS pipeline_id,
+         unnest(CASE WHEN len(coalesce(pl.jobs, [])) = 0 THEN [NULL] ELSE pl.jobs END) AS jb
+  FROM p
+)
+SELECT period, project_id, pipeline_id, jb.job_id AS job_id,
+       round(jb.cost::DECIMAL(38,12), 10)::DECIMAL(38,10) AS job_cost,
+       round(cache_cost::DECIMAL(38,12), 10)::DECIMAL(38,10) AS cache_cost
+FROM j
+"""
