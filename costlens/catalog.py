@@ -330,7 +330,9 @@ def attribution_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reference SQL ---------------------------------------------------------------------------
 def reference_sql() -> dict[str, str]:
     """DuckDB SQL stating what each query returns, for the queries whose result SQL can state."""
+    from costlens.operators import allocate as al
     from costlens.operators import classify as c
+    from costlens.operators import reports as rp
     from costlens.operators import reconcile as v
     from costlens.operators import resolve as j
     from costlens.sources import audit as au
@@ -368,4 +370,29 @@ def reference_sql() -> dict[str, str]:
         "resolve_ci_ids": j.RESOLVE_CI_IDS_SQL,
         "resolve_pod_ips": j.RESOLVE_POD_IPS_SQL,
         "resource_jobs": j.RESOURCE_JOBS_SQL,
+        "triage_volumes": al.TRIAGE_VOLUMES_SQL,
+        "base_node_network": al.BASE_NODE_NETWORK_SQL,
+        "orphan_network": al.ORPHAN_NETWORK_SQL,
+        "allocate_by_time": al.ALLOCATE_BY_TIME_SQL,
+        "allocate_instances": al.ALLOCATE_INSTANCES_SQL,
+        "allocate_volumes": al.ALLOCATE_VOLUMES_SQL,
+        "allocate_node_network": al.ALLOCATE_NODE_NETWORK_SQL,
+        "allocate_pods": al.ALLOCATE_PODS_SQL,
+        "nat_hourly_pool": al.NAT_HOURLY_POOL_SQL,
+        "match_nat_flows": al.MATCH_NAT_FLOWS_SQL,
+        "job_network_bytes": al.JOB_NETWORK_BYTES_SQL,
+        "allocate_nat": al.ALLOCATE_NAT_SQL,
+        "project_cache_usage": al.PROJECT_CACHE_USAGE_SQL,
+        "allocate_cache": al.ALLOCATE_CACHE_SQL,
+        "cost_ledger": al.COST_LEDGER_SQL,
+        "job_costs": rp.JOB_COSTS_SQL,
+        "daily_costs": rp.DAILY_COSTS_SQL,
+        "project_period_costs": rp.PROJECT_PERIOD_COSTS_SQL,
+        "idle_machine_cost": rp.IDLE_MACHINE_COST_SQL,
+        "ci_run_costs": rp.CI_RUN_COSTS_SQL,
+        "daily_project_costs": rp.DAILY_PROJECT_COSTS_SQL,
+        "top_jobs_by_cost": rp.TOP_JOBS_BY_COST_SQL,
+        "cost_totals": rp.COST_TOTALS_SQL,
+        "project_month_change": rp.PROJECT_MONTH_CHANGE_SQL,
+        "reconcile": v.RECONCILE_SQL,
     }

@@ -419,3 +419,215 @@ def cost_ledger(
     for p in parts[1:] + allocations:
         ledger = ledger.unionByName(p.select(*ALLOCATION_COLUMNS))
     return ledger
+
+
+# Reference SQL (DuckDB) for the allocations and the ledger, stated directly from their
+# definitions: integer units of 1e-10, shares truncated toward zero, the remainder to one row.
+def _sql_inputs() -> tuple[str, str, str, str, str]:
+    from costlens.operators.classify import ROUTED_LINES_SQL
+    from costlens.operators.resolve import LOOKUP_WINDOWS_SQL, RESOLVE_POD_IPS_SQL, RESOURCE_JOBS_SQL
+    from costlens.sources.jobs import UPSERT_CI_JOBS_SQL
+
+    return ROUTED_LINES_SQL, RESOURCE_JOBS_SQL, UPSERT_CI_JOBS_SQL, LOOKUP_WINDOWS_SQL, RESOLVE_POD_IPS_SQL
+
+
+_ROUTED, _JOBS, _CI, _WINDOWS, _POD_IPS = _sql_inputs()
+_AS_OF = "TIMESTAMPTZ '2025-02-04 10:00:00+00'"
+_TO_AMOUNT = "::DECIMAL(28,0) * 0.0000000001::DECIMAL(11,10)"
+
+# Every current line once, numbered so identical lines stay separate rows.
+_LINES = f"lines AS MATERIALIZED (SELECT *, row_number() OVER () AS lk FROM ({_ROUTED}))"
+_BASE = f"""{_LINES},
+rj AS MATERIALIZED ({_JOBS}),
+cj AS MATERIALIZED ({_CI}),
+first_hours AS (SELECT period, resource_id AS jr, min(usage_start) AS jh FROM lines WHERE route = 'instance' GROUP BY ALL),
+triaged AS (SELECT v.*, CASE WHEN EXISTS (SELECT 1 FROM lines b WHERE b.rule = 6 AND b.period = v.period AND b.name_tag = v.name_tag) THEN 'base'
+                             WHEN v.instance_tag = '' THEN 'unallocated' ELSE 'pending' END AS outcome
+            FROM lines v WHERE v.route = 'volume'),
+machines AS (SELECT period, resource_id, bool_or(rule = 6) AS is_base, min(usage_start) FILTER (WHERE route = 'instance') AS first_elastic
+             FROM lines WHERE contains(usage_type, 'BoxUsage:') GROUP BY ALL),
+net AS (SELECT n.*, CASE WHEN m.resource_id IS NULL THEN 'orphan'
+                         WHEN m.is_base AND (m.first_elastic IS NULL OR n.usage_start < m.first_elastic) THEN 'base_node'
+                         ELSE 'pending' END AS outcome
+        FROM lines n LEFT JOIN machines m USING (period, resource_id) WHERE n.route = 'network')"""
+
+
+def _split_sql(located: str) -> str:
+    """Rows of ``located`` (lines with jr, jh: the machine hour whose jobs pay) split by run time."""
+    return f"""
+(WITH x AS (SELECT l.lk, l.period, l.line_item_id, l.resource_id, l.usage_start, l.route, l.cost, rj.job_rank,
+                   rj.project_id, rj.pipeline_id, rj.job_id, count(*) OVER (PARTITION BY l.lk) AS njobs,
+                   CASE WHEN cj.job_id IS NULL OR cj.started_at IS NULL THEN 0
+                        ELSE greatest(0, epoch_us(least(l.usage_end, coalesce(cj.finished_at, {_AS_OF})))
+                                       - epoch_us(greatest(l.usage_start, cj.started_at))) END AS w,
+                   CAST(l.cost * 10000000000 AS HUGEINT) AS u
+            FROM ({located}) l JOIN rj ON rj.resource_id = l.jr AND rj.usage_start = l.jh
+            LEFT JOIN cj ON cj.job_id = rj.job_id AND cj.project_id = rj.project_id),
+ y AS (SELECT *, CASE WHEN njobs = 1 THEN 1 ELSE w END AS w2 FROM x),
+ z AS (SELECT *, sum(w2) OVER (PARTITION BY lk) AS tw FROM y),
+ s AS (SELECT *, CASE WHEN tw > 0 THEN (u * w2) // tw ELSE 0 END AS sh FROM z)
+ SELECT lk, period, line_item_id, resource_id, usage_start, route, job_rank, project_id, pipeline_id, job_id,
+        (sh + CASE WHEN job_rank = 1 THEN u - sum(sh) OVER (PARTITION BY lk) ELSE 0 END){_TO_AMOUNT} AS amount
+ FROM s)"""
+
+
+def _allocated_sql(located: str) -> str:
+    """Split rows as 'job' rows, plus a 'base' row for each line whose hour has no jobs."""
+    return f"""
+SELECT period, line_item_id, resource_id, usage_start, route, 'job' AS bucket, NULL::VARCHAR AS cost_key,
+       project_id, pipeline_id, job_id, amount FROM {_split_sql(located)}
+UNION ALL
+SELECT l.period, l.line_item_id, l.resource_id, l.usage_start, l.route, 'base', l.default_key, NULL, NULL, NULL, l.cost::DECIMAL(38,10)
+FROM ({located}) l WHERE NOT EXISTS (SELECT 1 FROM rj WHERE rj.resource_id = l.jr AND rj.usage_start = l.jh)"""
+
+
+_INSTANCE_LINES = "SELECT *, resource_id AS jr, usage_start AS jh FROM lines WHERE route = 'instance'"
+_VOLUME_LINES = """SELECT t.*, f.jr, f.jh FROM triaged t JOIN first_hours f ON f.period = t.period AND f.jr = t.instance_tag
+                   WHERE t.outcome = 'pending'"""
+_NETWORK_LINES = """SELECT n.*, f.jr, f.jh FROM net n JOIN first_hours f ON f.period = n.period AND f.jr = n.resource_id
+                    WHERE n.outcome = 'pending'"""
+_ALLOC_COLS = "period, line_item_id, resource_id, usage_start, bucket, cost_key, project_id, pipeline_id, job_id, amount"
+
+ALLOCATE_BY_TIME_SQL = f"""
+WITH {_BASE}
+SELECT period, line_item_id, resource_id, usage_start, job_rank, project_id, pipeline_id, job_id, amount AS share
+FROM {_split_sql(_INSTANCE_LINES)}
+"""
+
+ALLOCATE_INSTANCES_SQL = f"WITH {_BASE} SELECT {_ALLOC_COLS} FROM ({_allocated_sql(_INSTANCE_LINES)})"
+ALLOCATE_VOLUMES_SQL = f"WITH {_BASE} SELECT {_ALLOC_COLS} FROM ({_allocated_sql(_VOLUME_LINES)})"
+ALLOCATE_NODE_NETWORK_SQL = f"WITH {_BASE} SELECT {_ALLOC_COLS} FROM ({_allocated_sql(_NETWORK_LINES)})"
+
+TRIAGE_VOLUMES_SQL = f"""
+WITH {_BASE}
+SELECT period, line_item_id, resource_id, usage_start, name_tag, instance_tag, cost, outcome FROM triaged
+"""
+
+BASE_NODE_NETWORK_SQL = f"""
+WITH {_BASE}
+SELECT period, line_item_id, resource_id, usage_start, cost, default_key AS cost_key FROM net WHERE outcome = 'base_node'
+"""
+
+ORPHAN_NETWORK_SQL = f"""
+WITH {_BASE}
+SELECT period, line_item_id, resource_id, usage_start, cost, default_key AS cost_key FROM net WHERE outcome = 'orphan'
+"""
+
+_PODS = """
+pods AS (SELECT l.*, j.project_id AS job_project, j.pipeline_id, j.job_id
+         FROM lines l LEFT JOIN rj j ON j.resource_id = l.resource_id AND j.usage_start = l.usage_start AND j.job_rank = 1
+         WHERE l.route = 'fargate')"""
+
+ALLOCATE_PODS_SQL = f"""
+WITH {_BASE}, {_PODS}
+SELECT period, line_item_id, resource_id, usage_start,
+       CASE WHEN job_id IS NULL THEN 'unallocated' ELSE 'job' END AS bucket,
+       CASE WHEN job_id IS NULL THEN resource_key END AS cost_key,
+       job_project AS project_id, pipeline_id, job_id, cost::DECIMAL(38,10) AS amount
+FROM pods
+"""
+
+_NAT = f"""
+pools AS (SELECT period, usage_start, sum(cost) AS pool_cost, min(nat_id) AS nat_id, count(DISTINCT nat_id) AS gateways,
+                 count(*) AS lines FROM lines WHERE route = 'nat' GROUP BY ALL),
+w AS ({_WINDOWS}),
+ips AS ({_POD_IPS}),
+flows AS (SELECT ts, log_stream, CASE WHEN regexp_matches(p[1], '^-?[0-9]{{1,18}}$') THEN p[1]::BIGINT END AS bytes,
+                 nullif(p[2], '-') AS dst_addr, nullif(p[3], '-') AS src_addr
+          FROM (SELECT ts, log_stream, string_split(message, ' ') AS p FROM flow_records)
+          WHERE len(p) = 11 AND NOT list_contains(p, '')),
+transfer AS (SELECT l.lk, l.period, l.line_item_id, l.resource_id, l.usage_start, l.usage_end, l.pod_name, i.pod_ip
+             FROM lines l JOIN w USING (resource_id, usage_start, usage_end)
+             JOIN ips i ON i.pod_name = l.pod_name AND i.window_start = w.clamped_start AND i.window_end = w.window_end
+             WHERE l.route = 'fargate' AND contains(l.usage_type, 'DataTransfer-Regional-Bytes') AND NOT w.expired
+               AND i.pod_ip IS NOT NULL),
+matches AS (SELECT t.*, f.ts AS flow_ts, f.bytes
+            FROM transfer t JOIN pools p ON p.period = t.period AND p.usage_start = t.usage_start
+            JOIN nat_gateways g ON g.nat_id = p.nat_id AND g.eni IS NOT NULL
+            JOIN flows f ON f.log_stream = g.eni || '-accept'
+             AND f.ts BETWEEN t.usage_start - INTERVAL 1 HOUR AND t.usage_end + INTERVAL 1 HOUR
+             AND (f.src_addr = t.pod_ip OR f.dst_addr = t.pod_ip)),
+job_bytes AS (SELECT m.usage_start, j.project_id, j.pipeline_id, j.job_id, sum(m.bytes)::BIGINT AS bytes
+              FROM matches m JOIN rj j ON j.resource_id = m.resource_id AND j.usage_start = m.usage_start AND j.job_rank = 1
+              WHERE m.bytes IS NOT NULL GROUP BY ALL),
+nat_split AS (SELECT p.period, p.usage_start, b.project_id, b.pipeline_id, b.job_id,
+                     CAST(p.pool_cost * 10000000000 AS HUGEINT) AS u, b.bytes,
+                     sum(b.bytes) OVER (PARTITION BY p.period, p.usage_start) AS tb,
+                     row_number() OVER (PARTITION BY p.period, p.usage_start ORDER BY b.job_id, b.project_id, b.pipeline_id) AS rn
+              FROM pools p JOIN job_bytes b ON b.usage_start = p.usage_start),
+nat_shares AS (SELECT *, (u * bytes) // tb AS sh FROM nat_split WHERE tb > 0),
+nat_rows AS (SELECT period, usage_start, 'job' AS bucket, NULL::VARCHAR AS cost_key, project_id, pipeline_id, job_id,
+                    (sh + CASE WHEN rn = 1 THEN u - sum(sh) OVER (PARTITION BY period, usage_start) ELSE 0 END){_TO_AMOUNT} AS amount
+             FROM nat_shares
+             UNION ALL
+             SELECT period, usage_start, 'base', 'NAT traffic', NULL, NULL, NULL, pool_cost::DECIMAL(38,10)
+             FROM pools p WHERE NOT EXISTS (SELECT 1 FROM nat_shares s WHERE s.period = p.period AND s.usage_start = p.usage_start))"""
+
+NAT_HOURLY_POOL_SQL = f"""
+WITH {_LINES},
+pools AS (SELECT period, usage_start, sum(cost) AS pool_cost, min(nat_id) AS nat_id, count(DISTINCT nat_id) AS gateways,
+                 count(*) AS lines FROM lines WHERE route = 'nat' GROUP BY ALL)
+SELECT period, usage_start, pool_cost, nat_id, gateways, gateways > 1 AS extra_gateways, lines FROM pools
+"""
+
+MATCH_NAT_FLOWS_SQL = f"""
+WITH {_BASE}, {_NAT}
+SELECT period, line_item_id, usage_start, pod_name, pod_ip, flow_ts, bytes FROM matches
+"""
+
+JOB_NETWORK_BYTES_SQL = f"WITH {_BASE}, {_NAT} SELECT * FROM job_bytes"
+
+ALLOCATE_NAT_SQL = f"""
+WITH {_BASE}, {_NAT}
+SELECT period, usage_start, bucket, cost_key, project_id, pipeline_id, job_id, amount FROM nat_rows
+"""
+
+_CACHE = """
+inventory AS (SELECT string_split(key, '/')[3] AS project_id, size FROM cache_objects WHERE len(string_split(key, '/')) >= 3),
+sizes AS (SELECT project_id, sum(size)::BIGINT AS bytes FROM inventory GROUP BY ALL),
+cache_lines AS (SELECT *, CAST(cost * 10000000000 AS HUGEINT) AS u, (SELECT sum(bytes) FROM sizes) AS tb FROM lines WHERE route = 'cache'),
+cache_split AS (SELECT c.lk, c.period, c.line_item_id, c.usage_start, s.project_id, c.u, (c.u * s.bytes) // c.tb AS sh,
+                       s.project_id = (SELECT min(project_id) FROM sizes WHERE bytes > 0) AS first
+                FROM cache_lines c, sizes s WHERE c.tb > 0),
+cache_rows AS (SELECT lk, period, line_item_id, usage_start, 'cache' AS bucket, NULL::VARCHAR AS cost_key, project_id,
+                      (sh + CASE WHEN first THEN u - sum(sh) OVER (PARTITION BY lk) ELSE 0 END)::DECIMAL(28,0)
+                        * 0.0000000001::DECIMAL(11,10) AS amount
+               FROM cache_split
+               UNION ALL
+               SELECT lk, period, line_item_id, usage_start, 'unallocated', default_key, NULL, cost::DECIMAL(38,10)
+               FROM cache_lines WHERE coalesce(tb, 0) <= 0)"""
+
+PROJECT_CACHE_USAGE_SQL = f"""
+WITH {_CACHE.split('cache_lines AS')[0].rstrip().rstrip(',')}
+SELECT project_id, bytes, CASE WHEN (SELECT sum(bytes) FROM sizes) > 0 THEN 100.0 * bytes / (SELECT sum(bytes) FROM sizes) END AS share_pct
+FROM sizes
+"""
+
+ALLOCATE_CACHE_SQL = f"""
+WITH {_LINES}, {_CACHE}
+SELECT period, line_item_id, usage_start, bucket, cost_key, project_id, amount FROM cache_rows
+"""
+
+_LEDGER = f"""
+ledger AS (
+  SELECT period, usage_start, route, route AS bucket, CASE WHEN rule IN (10, 13) THEN resource_key ELSE default_key END AS cost_key,
+         NULL::VARCHAR AS project_id, NULL::VARCHAR AS pipeline_id, NULL::VARCHAR AS job_id, cost::DECIMAL(38,10) AS amount, cost AS line_cost
+  FROM lines WHERE route IN ('base', 'unallocated')
+  UNION ALL SELECT period, usage_start, route, outcome, default_key, NULL, NULL, NULL, cost, cost FROM triaged WHERE outcome <> 'pending'
+  UNION ALL SELECT period, usage_start, route, 'base', default_key, NULL, NULL, NULL, cost, cost FROM net WHERE outcome = 'base_node'
+  UNION ALL SELECT period, usage_start, route, 'unallocated', default_key, NULL, NULL, NULL, cost, cost FROM net WHERE outcome = 'orphan'
+  UNION ALL SELECT period, usage_start, route, bucket, cost_key, project_id, pipeline_id, job_id, amount, amount FROM ({_allocated_sql(_INSTANCE_LINES)})
+  UNION ALL SELECT period, usage_start, route, bucket, cost_key, project_id, pipeline_id, job_id, amount, amount FROM ({_allocated_sql(_VOLUME_LINES)})
+  UNION ALL SELECT period, usage_start, route, bucket, cost_key, project_id, pipeline_id, job_id, amount, amount FROM ({_allocated_sql(_NETWORK_LINES)})
+  UNION ALL SELECT period, usage_start, 'fargate', CASE WHEN job_id IS NULL THEN 'unallocated' ELSE 'job' END,
+                   CASE WHEN job_id IS NULL THEN resource_key END, job_project, pipeline_id, job_id, cost, cost FROM pods
+  UNION ALL SELECT n.period, n.usage_start, 'nat', bucket, cost_key, project_id, pipeline_id, job_id, amount, p.pool_cost
+            FROM nat_rows n JOIN pools p USING (period, usage_start)
+  UNION ALL SELECT c.period, c.usage_start, 'cache', c.bucket, c.cost_key, c.project_id, NULL, NULL, c.amount, l.cost
+            FROM cache_rows c JOIN lines l USING (lk)
+)"""
+
+COST_LEDGER_SQL = f"""
+WITH {_BASE}, {_PODS}, {_NAT}, {_CACHE}, {_LEDGER}
+SELECT period, usage_start, route, bucket, cost_key, project_id, pipeline_id, job_id, amount FROM ledger
+"""

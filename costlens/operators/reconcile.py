@@ -166,3 +166,35 @@ def _routed_sql() -> str:
 ROUTE_TOTALS_SQL = f"""
 SELECT period, route, count(*) AS lines, sum(cost) AS cost FROM ({_routed_sql()}) GROUP BY ALL
 """
+
+
+def _ledger_prefix() -> str:
+    from costlens.operators import allocate as a
+
+    return f"WITH {a._BASE}, {a._PODS}, {a._NAT}, {a._CACHE}, {a._LEDGER}"
+
+
+# Reference SQL (DuckDB) for reconcile: nat lines count as consumed when their hour's pool is booked.
+RECONCILE_SQL = f"""
+{_ledger_prefix()},
+t AS (SELECT period, sum(amount) FILTER (WHERE bucket IN ('job', 'cache')) AS project_total,
+             sum(amount) FILTER (WHERE bucket = 'base') AS base_total,
+             sum(amount) FILTER (WHERE bucket = 'unallocated') AS unallocated_total FROM ledger GROUP BY ALL),
+b AS (SELECT period, sum(cost) AS bill_total, count(*) AS rows_read FROM lines GROUP BY ALL),
+x AS (SELECT b.period, b.bill_total, coalesce(t.project_total, 0)::DECIMAL(38,10) AS project_total,
+             coalesce(t.base_total, 0)::DECIMAL(38,10) AS base_total,
+             coalesce(t.unallocated_total, 0)::DECIMAL(38,10) AS unallocated_total,
+             coalesce(t.project_total, 0)::DECIMAL(38,10) AS allocated_total, b.rows_read
+      FROM b LEFT JOIN t USING (period))
+consumed AS (
+  SELECT period, count(*) AS rows_consumed FROM lines l
+  WHERE route IN ('base', 'unallocated', 'instance', 'fargate', 'cache', 'nat')
+     OR (route = 'volume' AND (lk IN (SELECT lk FROM triaged WHERE outcome <> 'pending')
+                               OR EXISTS (SELECT 1 FROM first_hours f WHERE f.period = l.period AND f.jr = l.instance_tag)))
+     OR (route = 'network' AND (lk IN (SELECT lk FROM net WHERE outcome <> 'pending')
+                                OR EXISTS (SELECT 1 FROM first_hours f WHERE f.period = l.period AND f.jr = l.resource_id)))
+  GROUP BY ALL)
+SELECT x.*, coalesce(c.rows_consumed, 0) AS rows_consumed,
+       bill_total = project_total + base_total + unallocated_total AND rows_read = coalesce(c.rows_consumed, 0) AS ok
+FROM x LEFT JOIN consumed c USING (period)
+"""

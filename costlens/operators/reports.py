@@ -205,3 +205,74 @@ def nat_traffic_by_project(job_bytes: DataFrame) -> DataFrame:
     return job_bytes.groupBy(utc_date(F.col("usage_start")).alias("date"), "project_id").agg(
         F.sum("bytes").cast("bigint").alias("bytes")
     )
+
+
+# Reference SQL (DuckDB) for the reports over the ledger.
+def _ledger_prefix() -> str:
+    from costlens.operators import allocate as a
+
+    return f"WITH {a._BASE}, {a._PODS}, {a._NAT}, {a._CACHE}, {a._LEDGER}"
+
+
+JOB_COSTS_SQL = f"""
+{_ledger_prefix()}
+SELECT period, project_id, pipeline_id, job_id, sum(amount) AS cost FROM ledger WHERE bucket = 'job' GROUP BY ALL
+"""
+
+DAILY_COSTS_SQL = f"""
+{_ledger_prefix()}
+SELECT period, bucket, CAST(usage_start AS DATE) AS date, cost_key, sum(amount) AS cost
+FROM ledger WHERE bucket IN ('base', 'unallocated') AND line_cost <> 0 GROUP BY ALL
+"""
+
+PROJECT_PERIOD_COSTS_SQL = f"""
+{_ledger_prefix()}
+SELECT period, project_id,
+       coalesce(sum(amount) FILTER (WHERE bucket = 'job'), 0)::DECIMAL(38,10) AS job_cost,
+       coalesce(sum(amount) FILTER (WHERE bucket = 'cache'), 0)::DECIMAL(38,10) AS cache_cost,
+       sum(amount)::DECIMAL(38,10) AS total
+FROM ledger WHERE bucket IN ('job', 'cache') GROUP BY ALL
+"""
+
+IDLE_MACHINE_COST_SQL = f"""
+{_ledger_prefix()}
+SELECT period, CAST(usage_start AS DATE) AS date, count(*) AS hours, sum(amount) AS cost
+FROM ledger WHERE route = 'instance' AND bucket = 'base' GROUP BY ALL
+"""
+
+CI_RUN_COSTS_SQL = f"""
+{_ledger_prefix()}
+SELECT period, project_id, pipeline_id, sum(amount) AS cost, count(DISTINCT job_id) AS jobs
+FROM ledger WHERE bucket = 'job' GROUP BY ALL
+"""
+
+DAILY_PROJECT_COSTS_SQL = f"""
+{_ledger_prefix()}
+SELECT period, CAST(usage_start AS DATE) AS date, project_id, sum(amount) AS cost FROM ledger WHERE bucket = 'job' GROUP BY ALL
+"""
+
+TOP_JOBS_BY_COST_SQL = f"""
+{_ledger_prefix()},
+jc AS (SELECT period, project_id, pipeline_id, job_id, sum(amount) AS cost FROM ledger WHERE bucket = 'job' GROUP BY ALL)
+SELECT period, rank::INTEGER AS rank, project_id, pipeline_id, job_id, cost FROM (
+  SELECT *, row_number() OVER (PARTITION BY period ORDER BY cost DESC, project_id, pipeline_id, job_id) AS rank FROM jc)
+WHERE rank <= 10
+"""
+
+COST_TOTALS_SQL = f"""
+{_ledger_prefix()},
+d AS (SELECT period, bucket, CAST(usage_start AS DATE) AS date, cost_key, sum(amount) AS cost
+      FROM ledger WHERE bucket IN ('base', 'unallocated') AND line_cost <> 0 GROUP BY ALL)
+SELECT period, bucket, 'key' AS level, date, cost_key, cost AS total FROM d
+UNION ALL SELECT period, bucket, 'day', date, NULL, sum(cost) FROM d GROUP BY ALL
+UNION ALL SELECT period, bucket, 'month', NULL, NULL, sum(cost) FROM d GROUP BY ALL
+UNION ALL SELECT period, 'projects', 'month', NULL, NULL, sum(amount) FROM ledger WHERE bucket IN ('job', 'cache') GROUP BY ALL
+"""
+
+PROJECT_MONTH_CHANGE_SQL = f"""
+{_ledger_prefix()},
+p AS (SELECT period, project_id, sum(amount) AS total, strptime(left(period, 8), '%Y%m%d')::DATE AS start
+      FROM ledger WHERE bucket IN ('job', 'cache') GROUP BY ALL)
+SELECT c.period, c.project_id, c.total, q.total AS previous_total, c.total - q.total AS change
+FROM p c LEFT JOIN p q ON q.project_id = c.project_id AND q.start + INTERVAL 1 MONTH = c.start
+"""
