@@ -185,7 +185,7 @@ x AS (SELECT b.period, b.bill_total, coalesce(t.project_total, 0)::DECIMAL(38,10
              coalesce(t.base_total, 0)::DECIMAL(38,10) AS base_total,
              coalesce(t.unallocated_total, 0)::DECIMAL(38,10) AS unallocated_total,
              coalesce(t.project_total, 0)::DECIMAL(38,10) AS allocated_total, b.rows_read
-      FROM b LEFT JOIN t USING (period))
+      FROM b LEFT JOIN t USING (period)),
 consumed AS (
   SELECT period, count(*) AS rows_consumed FROM lines l
   WHERE route IN ('base', 'unallocated', 'instance', 'fargate', 'cache', 'nat')
