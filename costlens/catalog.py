@@ -6,6 +6,8 @@ each result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,10 @@ from costlens.operators import allocate as A
 from costlens.operators import classify as C
 from costlens.operators import reconcile as V
 from costlens.operators import reports as R
+from costlens.plans import incremental as INC
+from costlens.plans import publish as PUB
 from costlens.plans.attribution import Attribution
+from costlens.plans.staging import checkpoint_root
 from costlens.sources import audit, billing, cache, deliveries, flows, jobs, prior
 from costlens.sources.tables import InputTables
 
@@ -327,6 +332,50 @@ def attribution_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).issues
 
 
+# ---- incremental runs and publication -------------------------------------------------------
+def _output_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for published output under the cluster's shared checkpoint folder (or,
+    when none is configured, under the warehouse folder)."""
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/costlens-{name}-{uuid.uuid4().hex}"
+
+
+def _stale(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = InputTables(spark, data_dir)
+    return INC.stale_periods(t.deliveries, t.published_runs, INC.considered_periods(AttributionConfig().as_of))
+
+
+def stale_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stale(spark, data_dir)
+
+
+def job_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return INC.job_cost_changes(run.job_costs, run.prior_costs, _stale(spark, data_dir))
+
+
+def cache_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return INC.cache_cost_changes(run.project_report, run.prior_costs, _stale(spark, data_dir))
+
+
+def merge_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return INC.merge_resolutions(run.tables.lookup_cache, INC.run_lookups(run))
+
+
+def monthly_cost_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PUB.run_periods(spark, data_dir, _output_root(spark, "daily"))
+
+
+def publish_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PUB.published_periods(PUB.run_periods(spark, data_dir, _output_root(spark, "daily")))
+
+
+def backfill_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PUB.run_periods(spark, data_dir, _output_root(spark, "backfill"), backfill=True)
+
+
 # ---- reference SQL ---------------------------------------------------------------------------
 def reference_sql() -> dict[str, str]:
     """DuckDB SQL stating what each query returns, for the queries whose result SQL can state."""
