@@ -80,11 +80,12 @@ def _parsed(audit_events: DataFrame) -> DataFrame:
     )
 
 
-def parse_audit_events(audit_events: DataFrame) -> DataFrame:
+def parse_audit_events(audit_events: DataFrame, dedupe: bool = True) -> DataFrame:
     """One typed row per distinct event id whose message is a JSON object.
 
     Copies of an event share its id; they collapse in an aggregation with partial
     (map-side) de-duplication, so even a huge group of copies costs one row per task.
+    ``dedupe=False`` keeps copies, for consumers that are insensitive to them.
     """
     parsed = _parsed(audit_events).filter("_ok")
     m = F.col("_m")
@@ -103,7 +104,7 @@ def parse_audit_events(audit_events: DataFrame) -> DataFrame:
         m["requestObject"]["metadata"]["labels"]["pipeline_id"].alias("pipeline_id"),
         m["responseObject"]["metadata"]["name"].alias("response_name"),
     )
-    return typed.dropDuplicates(["event_id"])
+    return typed.dropDuplicates(["event_id"]) if dedupe else typed
 
 
 def quarantined_audit_events(audit_events: DataFrame) -> DataFrame:
