@@ -332,6 +332,28 @@ def attribution_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).issues
 
 
+def approx_distinct_addresses_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.approx_distinct_addresses_daily(flows.parse_flow_records(InputTables(spark, data_dir).flow_records))
+
+
+def approx_job_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.approx_job_cost_quantiles(_run(spark, data_dir).job_costs)
+
+
+def heavy_flow_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = InputTables(spark, data_dir)
+    return R.heavy_flow_addresses(flows.parse_flow_records(t.flow_records), t.nat_gateways)
+
+
+def unlabelled_runners(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return R.unlabelled_runners(run.runners, run.ci_ids, run.classified, run.windows)
+
+
+def float_faithful_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).float_job_costs
+
+
 # ---- incremental runs and publication -------------------------------------------------------
 def _output_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for published output under the cluster's shared checkpoint folder (or,

@@ -180,16 +180,19 @@ def nearest_machine_hours(volumes: DataFrame, classified: DataFrame) -> DataFram
     )
 
 
+def locate_volumes(triaged: DataFrame, classified: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """Pending volume lines with the machine hour (``_jr``, ``_jh``) whose jobs pay for them."""
+    pending = triaged.filter(F.col("outcome") == "pending").drop("outcome")
+    if cfg.volume_hour == "nearest":
+        return nearest_machine_hours(pending, classified)
+    return pending.withColumn("_jr", F.col("instance_tag")).join(first_machine_hours(classified), ["period", "_jr"])
+
+
 def allocate_volumes(
     triaged: DataFrame, classified: DataFrame, jobs: DataFrame, times: DataFrame, cfg: AttributionConfig
 ) -> DataFrame:
     """Pending volume lines take the jobs of their machine's first (or nearest) billed hour."""
-    pending = triaged.filter(F.col("outcome") == "pending").drop("outcome")
-    if cfg.volume_hour == "nearest":
-        located = nearest_machine_hours(pending, classified)
-    else:
-        located = pending.withColumn("_jr", F.col("instance_tag")).join(first_machine_hours(classified), ["period", "_jr"])
-    return allocate_with_jobs(located, jobs, times)
+    return allocate_with_jobs(locate_volumes(triaged, classified, cfg), jobs, times)
 
 
 def _machine_lines(classified: DataFrame, cfg: AttributionConfig) -> DataFrame:
@@ -218,12 +221,75 @@ def network_triage(classified: DataFrame, cfg: AttributionConfig) -> DataFrame:
     ).drop("_is_base", "_first_elastic")
 
 
+def locate_network(net_triaged: DataFrame, classified: DataFrame) -> DataFrame:
+    """Pending network lines with their machine's first billed hour."""
+    pending = net_triaged.filter(F.col("outcome") == "pending").drop("outcome")
+    return pending.withColumn("_jr", F.col("resource_id")).join(first_machine_hours(classified), ["period", "_jr"])
+
+
 def allocate_node_network(
     net_triaged: DataFrame, classified: DataFrame, jobs: DataFrame, times: DataFrame
 ) -> DataFrame:
-    pending = net_triaged.filter(F.col("outcome") == "pending").drop("outcome")
-    located = pending.withColumn("_jr", F.col("resource_id")).join(first_machine_hours(classified), ["period", "_jr"])
-    return allocate_with_jobs(located, jobs, times)
+    return allocate_with_jobs(locate_network(net_triaged, classified), jobs, times)
+
+
+def float_split_by_run_time(lines: DataFrame, jobs: DataFrame, times: DataFrame) -> DataFrame:
+    """The original binary-float split of a line among its jobs.
+
+    One job pays the float cost. With several, each job's time in the line's slot is multiplied
+    by the cost and rounded to whole microseconds (half to even) before being divided by the
+    total time; the first job then also takes the cost minus the sum of the shares. When no job
+    has time in the slot, the first job pays everything.
+    """
+    j = jobs.select(
+        F.col("resource_id").alias("_jr"), F.col("usage_start").alias("_jh"), "job_rank", "project_id", "pipeline_id", "job_id"
+    )
+    w = Window.partitionBy("_jr", "_jh", "line_key")
+    rows = (
+        lines.drop("project_id")
+        .join(j, ["_jr", "_jh"])
+        .join(times, ["job_id", "project_id"], "left")
+        .withColumn("_t", overlap_us(F.col("usage_start"), F.col("usage_end"), F.col("_js"), F.col("_je")).cast("double"))
+        .withColumn("_c", F.col("cost").cast("double"))
+        .withColumn("_n", F.count(F.lit(1)).over(w))
+        .withColumn("_total", F.sum("_t").over(w))
+        .withColumn("_share", F.when(F.col("_total") > 0, F.bround(F.col("_c") * F.col("_t"), 0) / F.col("_total")).otherwise(0.0))
+        .withColumn("_given", F.sum("_share").over(w))
+    )
+    first = F.col("job_rank") == 1
+    amount = (
+        F.when(F.col("_n") == 1, F.col("_c"))
+        .otherwise(F.col("_share") + F.when(first, F.col("_c") - F.col("_given")).otherwise(0.0))
+    )
+    return rows.select("period", "project_id", "pipeline_id", "job_id", amount.alias("amount"))
+
+
+def float_job_costs(
+    located: list[DataFrame], jobs: DataFrame, times: DataFrame, pod_allocations: DataFrame, nat_pools: DataFrame,
+    job_bytes: DataFrame,
+) -> DataFrame:
+    """Job costs as the original computed them in binary floats (for comparison with the exact ledger)."""
+    parts = [float_split_by_run_time(l, jobs, times) for l in located]
+    parts.append(
+        pod_allocations.filter(F.col("bucket") == "job").select(
+            "period", "project_id", "pipeline_id", "job_id", F.col("amount").cast("double").alias("amount")
+        )
+    )
+    totals = job_bytes.groupBy("usage_start").agg(F.sum("bytes").alias("_tb"))
+    parts.append(
+        nat_pools.select("period", "usage_start", "pool_cost")
+        .join(job_bytes, "usage_start")
+        .join(totals, "usage_start")
+        .filter(F.col("_tb") > 0)
+        .select(
+            "period", "project_id", "pipeline_id", "job_id",
+            (F.col("pool_cost").cast("double") * F.col("bytes") / F.col("_tb")).alias("amount"),
+        )
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("period", "project_id", "pipeline_id", "job_id").agg(F.sum("amount").alias("cost"))
 
 
 def allocate_pods(classified: DataFrame, jobs: DataFrame) -> DataFrame:

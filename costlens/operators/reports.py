@@ -276,3 +276,78 @@ p AS (SELECT period, project_id, sum(amount) AS total, strptime(left(period, 8),
 SELECT c.period, c.project_id, c.total, q.total AS previous_total, c.total - q.total AS change
 FROM p c LEFT JOIN p q ON q.project_id = c.project_id AND q.start + INTERVAL 1 MONTH = c.start
 """
+
+
+def approx_distinct_addresses_daily(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct source or destination addresses per interface and UTC day.
+
+    Each flow contributes its two ends in one pass; HyperLogLog sketches merge map-side, so the
+    hot gateway interface is pre-aggregated in every task before the shuffle.
+    """
+    ends = flows.select(
+        utc_date(F.col("ts")).alias("date"),
+        "eni",
+        F.explode(F.array(F.struct(F.col("src_addr").alias("a"), F.lit(1).alias("row")),
+                          F.struct(F.col("dst_addr").alias("a"), F.lit(0).alias("row")))).alias("e"),
+    )
+    return ends.groupBy("date", "eni").agg(
+        F.approx_count_distinct("e.a", rsd).cast("double").alias("addresses"),
+        F.sum("e.row").cast("bigint").alias("exact_rows"),
+    )
+
+
+def approx_job_cost_quantiles(jobs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of job cost per project and period."""
+    q = F.percentile_approx(F.col("cost").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    return (
+        jobs.groupBy("period", "project_id")
+        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+        .select("period", "project_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+    )
+
+
+def heavy_flow_addresses(flows: DataFrame, nat_gateways: DataFrame, share: float = 0.01) -> DataFrame:
+    """Addresses carrying at least ``share`` of a gateway interface's daily accepted bytes.
+
+    Exact sums per (day, interface, address); an address counts once per flow even when it is
+    both ends. The (day, interface, address) key spreads the hot gateway stream over many tasks.
+    """
+    streams = nat_gateways.filter(F.col("eni").isNotNull()).select(
+        F.concat(F.col("eni"), F.lit("-accept")).alias("log_stream")
+    )
+    gw = flows.join(F.broadcast(streams), "log_stream", "left_semi").filter(F.col("bytes").isNotNull())
+    dated = gw.withColumn("date", utc_date(F.col("ts")))
+    per_address = dated.select(
+        "date", "eni", "bytes", F.explode(F.array_distinct(F.array_compact(F.array("src_addr", "dst_addr")))).alias("address")
+    ).groupBy("date", "eni", "address").agg(F.sum("bytes").alias("_b"))
+    totals = dated.groupBy("date", "eni").agg(F.sum("bytes").alias("_total"))
+    return (
+        per_address.join(totals, ["date", "eni"])
+        .filter(F.col("_b") * F.lit(1.0 / share) >= F.col("_total"))
+        .select("date", "eni", "address", F.col("_b").cast("double").alias("est_bytes"))
+    )
+
+
+def unlabelled_runners(runners: DataFrame, ci_ids: DataFrame, classified: DataFrame, windows: DataFrame) -> DataFrame:
+    """Runner pods and billed pods whose CI job could not be identified, per period and project."""
+    missing = ci_ids.filter(F.col("job_id").isNull()).select(
+        "pod_name", F.col("window_start").alias("clamped_start"), "window_end"
+    ).distinct()
+    machine = runners.join(
+        missing.withColumnRenamed("pod_name", "runner_name"), ["runner_name", "clamped_start", "window_end"], "left_semi"
+    ).select(
+        "period", F.col("runner_project_id").alias("project_id"), F.col("runner_name").alias("pod_name"),
+        F.lit(None).cast("string").alias("line_key"), F.lit(0).cast("decimal(28,10)").alias("cost"),
+    )
+    pod_windows = windows.filter(~F.col("expired")).select("resource_id", "usage_start", "usage_end", "clamped_start", "window_end")
+    pods = (
+        classified.filter((F.col("route") == "fargate") & F.col("project_id").isNotNull() & F.col("pod_name").isNotNull())
+        .join(pod_windows, ["resource_id", "usage_start", "usage_end"])
+        .join(missing, ["pod_name", "clamped_start", "window_end"], "left_semi")
+        .select("period", "project_id", "pod_name", "line_key", "cost")
+    )
+    both = machine.unionByName(pods)
+    return both.groupBy("period", "project_id").agg(
+        F.count_distinct("pod_name").alias("runners"),
+        F.coalesce(F.sum("cost"), F.lit(0)).cast(AMOUNT_TYPE).alias("cost"),
+    )

@@ -184,6 +184,15 @@ class Attribution:
     def network_allocations(self) -> DataFrame:
         return A.allocate_node_network(self.net_triaged, self.classified, self.resource_jobs, self.times)
 
+    @cached_property
+    def float_job_costs(self) -> DataFrame:
+        located = [
+            A.instance_lines(self.classified),
+            A.locate_volumes(self.triaged_volumes, self.classified, self.cfg),
+            A.locate_network(self.net_triaged, self.classified),
+        ]
+        return A.float_job_costs(located, self.resource_jobs, self.times, self.pod_allocations, self.pools, self.job_bytes)
+
     @cached_property
     def pod_allocations(self) -> DataFrame:
         return A.allocate_pods(self.classified, self.resource_jobs)
