@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from costlens.config import AttributionConfig
 from costlens.functions.money import AMOUNT_TYPE, to_units, units_to_amount, weighted_split
 from costlens.operators.resolve import overlap_us
+from costlens.plans.staging import broadcast_if_small
 
 ALLOCATION_COLUMNS = (
     "period",
@@ -433,8 +434,8 @@ def allocate_cache(classified: DataFrame, inventory: DataFrame, cfg: Attribution
 
     Built from aggregations only: each project's share is ``units * bytes div total``; one
     ``groupBy(line_key)`` gives what truncation left, which goes to the lowest project id with
-    bytes. Cache storage lines (daily charges of one bucket) are few per period, so they are the
-    broadcast side and the project list stays distributed.
+    bytes. Cache storage lines (daily charges of one bucket) are few per period, so after a count
+    confirms it they are the broadcast side and the project list stays distributed.
     """
     lines = classified.filter(F.col("route") == "cache").drop("project_id").withColumn("_units", to_units(F.col("cost")))
     sizes = inventory.groupBy("project_id").agg(F.sum("size").cast("bigint").alias("_bytes"))
@@ -447,7 +448,7 @@ def allocate_cache(classified: DataFrame, inventory: DataFrame, cfg: Attribution
     payable = priced.filter(F.col("_total") > 0)
     shares = (
         sizes.withColumn("resource_id", F.lit(cfg.cache_bucket))
-        .join(F.broadcast(payable), "resource_id")
+        .join(broadcast_if_small(payable, cfg.broadcast_row_limit), "resource_id")
         .withColumn(
             "_share",
             F.expr("(cast(_units as decimal(38,0)) * cast(_bytes as decimal(38,0))) div cast(_total as decimal(38,0))"),

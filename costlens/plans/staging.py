@@ -13,6 +13,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
@@ -40,3 +41,12 @@ class Stager:
         path = f"{self.folder}/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast only after counting that it has at most ``max_rows`` rows.
+
+    Used where a side is small by the nature of the data (one storage line per bucket and day)
+    but not by a fixed table: beyond the bound the join is left to the optimizer, which shuffles.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
