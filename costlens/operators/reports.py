@@ -278,11 +278,12 @@ FROM p c LEFT JOIN p q ON q.project_id = c.project_id AND q.start + INTERVAL 1 M
 """
 
 
-def approx_distinct_addresses_daily(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_addresses_daily(flows: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct source or destination addresses per interface and UTC day.
 
-    Each flow contributes its two ends in one pass; HyperLogLog sketches merge map-side, so the
-    hot gateway interface is pre-aggregated in every task before the shuffle.
+    Each flow contributes its two ends in one pass. HyperLogLog sketches (DataSketches, exact
+    while a group holds few addresses, about 0.8% relative error at ``lg_k`` 14 beyond) merge
+    map-side, so the hot gateway interface is pre-aggregated in every task before the shuffle.
     """
     ends = flows.select(
         utc_date(F.col("ts")).alias("date"),
@@ -291,7 +292,7 @@ def approx_distinct_addresses_daily(flows: DataFrame, rsd: float = 0.01) -> Data
                           F.struct(F.col("dst_addr").alias("a"), F.lit(0).alias("row")))).alias("e"),
     )
     return ends.groupBy("date", "eni").agg(
-        F.approx_count_distinct("e.a", rsd).cast("double").alias("addresses"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("e.a", lg_k)).cast("double").alias("addresses"),
         F.sum("e.row").cast("bigint").alias("exact_rows"),
     )
 
