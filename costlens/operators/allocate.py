@@ -432,38 +432,30 @@ def project_cache_usage(inventory: DataFrame) -> DataFrame:
 def allocate_cache(classified: DataFrame, inventory: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """Each cache storage line split among the bucket's projects by stored bytes.
 
-    Built from aggregations only: each project's share is ``units * bytes div total``; one
-    ``groupBy(line_key)`` gives what truncation left, which goes to the lowest project id with
-    bytes. Cache storage lines (daily charges of one bucket) are few per period, so after a count
-    confirms it they are the broadcast side and the project list stays distributed.
+    Each project's share is ``units * bytes div total`` and the lowest project id with bytes takes
+    what truncation leaves (the shared exact split, one window per line). The result is one row
+    per (line, project) by definition, so this is a product: cache storage lines (daily charges of
+    one bucket) are few per period, so after a count confirms it they are the broadcast side and
+    the project list is streamed, distributed, against them.
     """
     lines = classified.filter(F.col("route") == "cache").drop("project_id").withColumn("_units", to_units(F.col("cost")))
     sizes = inventory.groupBy("project_id").agg(F.sum("size").cast("bigint").alias("_bytes"))
+    # One aggregate row over the listing: its two values are applied as literals.
     stats = sizes.agg(
-        F.sum("_bytes").alias("_total"), F.min(F.when(F.col("_bytes") > 0, F.col("project_id"))).alias("_first")
-    ).withColumn("resource_id", F.lit(cfg.cache_bucket))
-    priced = lines.join(F.broadcast(stats), "resource_id", "left")
-    empty = priced.filter(F.coalesce(F.col("_total"), F.lit(0)) <= 0)
-    unalloc = _rows(empty, "unallocated", F.col("default_key"), F.col("cost"))
-    payable = priced.filter(F.col("_total") > 0)
-    shares = (
-        sizes.withColumn("resource_id", F.lit(cfg.cache_bucket))
-        .join(broadcast_if_small(payable, cfg.broadcast_row_limit), "resource_id")
-        .withColumn(
-            "_share",
-            F.expr("(cast(_units as decimal(38,0)) * cast(_bytes as decimal(38,0))) div cast(_total as decimal(38,0))"),
-        )
-    )
-    left_over = shares.groupBy("line_key").agg(F.sum("_share").alias("_given"))
-    with_rest = (
-        shares.join(left_over, "line_key")
-        .withColumn(
-            "_amount_units",
-            F.col("_share") + F.when(F.col("project_id") == F.col("_first"), F.col("_units") - F.col("_given")).otherwise(0),
-        )
+        F.sum("_bytes").alias("total"), F.min(F.when(F.col("_bytes") > 0, F.col("project_id"))).alias("first")
+    ).first()
+    total = int(stats["total"] or 0)
+    unalloc = _rows(lines, "unallocated", F.col("default_key"), F.col("cost"))
+    if total <= 0:
+        return unalloc
+    payable = lines.withColumn("_total", F.lit(total)).withColumn("_first", F.lit(stats["first"]))
+    pairs = sizes.withColumn("resource_id", F.lit(cfg.cache_bucket)).join(
+        broadcast_if_small(payable, cfg.broadcast_row_limit), "resource_id"
     )
-    cache_rows = _rows(with_rest, "cache", None, units_to_amount(F.col("_amount_units")), F.col("project_id"))
-    return cache_rows.unionByName(unalloc)
+    # The lowest project id holding bytes takes what truncation leaves.
+    first = [(F.col("project_id") == F.col("_first")).desc(), F.col("project_id")]
+    split = weighted_split(pairs, ["line_key"], "_units", "_bytes", first)
+    return _rows(split, "cache", None, units_to_amount(F.col("amount_units")), F.col("project_id"))
 
 
 def cost_ledger(

@@ -26,37 +26,43 @@ def _as_of(cfg: AttributionConfig) -> Column:
     return F.timestamp_micros(F.lit(cfg.as_of_micros()))
 
 
-def lookup_windows(classified: DataFrame, log_groups: DataFrame, cfg: AttributionConfig) -> DataFrame:
-    """Padded log-search window of each billed machine or pod hour, with expiry and clamping.
+def cluster_log_group(log_groups: DataFrame, name: str) -> tuple[int | None, int | None]:
+    """Creation time (epoch microseconds) and retention days of the named log group.
 
-    The cluster log group is joined by name (its name is unique), so this stays one lazy plan.
+    ``log_groups`` describes the account (a handful of fixed rows, names unique), so its one
+    matching row is read once and applied as literals: the windows stay a pure projection.
     """
+    row = (
+        log_groups.filter(F.col("name") == name)
+        .select(F.unix_micros(F.col("created_at").cast("timestamp")).alias("c"), F.col("retention_days").alias("r"))
+        .first()
+    )
+    return (row["c"], row["r"]) if row else (None, None)
+
+
+def lookup_windows(classified: DataFrame, log_groups: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """Padded log-search window of each billed machine or pod hour, with expiry and clamping."""
     hours = (
         classified.filter(F.col("route").isin("instance", "fargate"))
         .select("period", "route", *LINE_HOUR)
         .distinct()
     )
-    group = log_groups.select(
-        F.col("name").alias("_lg"), F.col("created_at").cast("timestamp").alias("_created"), "retention_days"
-    )
+    created_us, retention = cluster_log_group(log_groups, cfg.cluster_log_group)
     ws = shift_hours(F.col("usage_start"), -cfg.padding_hours)
     we = shift_hours(F.col("usage_end"), cfg.padding_hours)
-    joined = hours.withColumn("_lg", F.lit(cfg.cluster_log_group)).join(F.broadcast(group), "_lg", "left")
-    cutoff = F.timestamp_micros(
-        F.lit(cfg.as_of_micros()) - F.col("retention_days").cast("bigint") * F.lit(24 * HOUR_US)
-    )
-    before_creation = (F.col("window_start") < F.col("_created")) & (F.col("window_end") < F.col("_created"))
-    before_retention = (
-        F.col("retention_days").isNotNull()
-        & (F.col("window_start") < cutoff)
-        & (F.col("window_end") < cutoff)
-    )
-    expired = F.coalesce(before_creation, F.lit(False)) | F.coalesce(before_retention, F.lit(False))
+    created = F.timestamp_micros(F.lit(created_us)) if created_us is not None else None
+    expired = F.lit(False)
+    if created is not None:
+        expired = expired | ((F.col("window_start") < created) & (F.col("window_end") < created))
+    if retention is not None:
+        cutoff = F.timestamp_micros(F.lit(cfg.as_of_micros() - int(retention) * 24 * HOUR_US))
+        expired = expired | ((F.col("window_start") < cutoff) & (F.col("window_end") < cutoff))
+    clamped = F.greatest("window_start", created) if created is not None else F.col("window_start")
     return (
-        joined.withColumn("window_start", ws)
+        hours.withColumn("window_start", ws)
         .withColumn("window_end", we)
         .withColumn("expired", expired)
-        .withColumn("clamped_start", F.when(~F.col("expired"), F.greatest("window_start", "_created")))
+        .withColumn("clamped_start", F.when(~F.col("expired"), clamped))
         .select("period", "route", *LINE_HOUR, "window_start", "window_end", "clamped_start", "expired")
     )
 

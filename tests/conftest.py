@@ -26,7 +26,9 @@ def data_root() -> str:
 def spark():
     # Tests own their session, so they name a scratch checkpoint folder of their own.
     checkpoint = tempfile.mkdtemp(prefix="costlens-test-", dir="/tmp")
-    session = build_session("local[8]", "costlens-tests", 8, **{"spark.checkpoint.dir": checkpoint})
+    session = build_session(
+        "local[8]", "costlens-tests", 8, **{"spark.checkpoint.dir": checkpoint, "spark.driver.memory": "8g"}
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
