@@ -118,12 +118,14 @@ def runner_candidates(hostnames: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("period", *LINE_HOUR, "hostname", "window_start", "window_end", "clamped_start", "runner_name")
         .agg(F.min("_ts").alias("first_seen"))
         .withColumn("runner_project_id", project_from_name(F.col("runner_name")))
+        # Position in a saved runner list (see costlens.plans.cached); searched runners have none.
+        .withColumn("_pos", F.lit(None).cast("int"))
     )
 
 
 def resolve_runners(candidates: DataFrame) -> DataFrame:
     """Runners with a readable project, ranked per machine hour by first placement, then name."""
-    rank = Window.partitionBy(*HOUR_KEYS).orderBy("first_seen", "runner_name")
+    rank = Window.partitionBy(*HOUR_KEYS).orderBy("_pos", "first_seen", "runner_name")
     return candidates.filter(F.col("runner_project_id").isNotNull()).withColumn(
         "runner_rank", F.row_number().over(rank)
     )

@@ -20,6 +20,7 @@ from costlens.operators import reconcile as V
 from costlens.operators import reports as R
 from costlens.operators import resolve as J
 from costlens.sources import audit, billing, cache, deliveries, flows, jobs, prior
+from costlens.plans import cached as CA
 from costlens.plans.staging import Stager
 from costlens.sources.tables import InputTables
 
@@ -86,6 +87,10 @@ class Attribution:
     def prior_costs(self) -> DataFrame:
         return prior.read_project_costs(self.tables.prior_project_costs)
 
+    @cached_property
+    def saved_lookups(self) -> DataFrame:
+        return CA.saved_answers(self.tables.lookup_cache)
+
     # ---- classification ------------------------------------------------------------------
     @cached_property
     def classified(self) -> DataFrame:
@@ -98,11 +103,17 @@ class Attribution:
 
     @cached_property
     def hostnames(self) -> DataFrame:
-        return self._stage(J.resolve_hostnames(self.windows, self.events), "hostnames")
+        found = J.resolve_hostnames(self.windows, self.events)
+        if self.cfg.use_lookup_cache:
+            found = CA.prefer_saved_hostnames(found, self.saved_lookups)
+        return self._stage(found, "hostnames")
 
     @cached_property
     def runner_candidates(self) -> DataFrame:
-        return self._stage(J.runner_candidates(self.hostnames, self.events), "runner_candidates")
+        found = J.runner_candidates(self.hostnames, self.events)
+        if self.cfg.use_lookup_cache:
+            found = CA.prefer_saved_runners(found, self.hostnames, self.saved_lookups)
+        return self._stage(found, "runner_candidates")
 
     @cached_property
     def runners(self) -> DataFrame:
@@ -114,7 +125,10 @@ class Attribution:
 
     @cached_property
     def ci_ids(self) -> DataFrame:
-        return self._stage(J.resolve_ci_ids(self.label_targets, self.events), "ci_ids")
+        found = J.resolve_ci_ids(self.label_targets, self.events)
+        if self.cfg.use_lookup_cache:
+            found = CA.prefer_saved_ids(found, self.saved_lookups)
+        return self._stage(found, "ci_ids")
 
     @cached_property
     def resource_jobs(self) -> DataFrame:
@@ -161,7 +175,10 @@ class Attribution:
 
     @cached_property
     def pod_ips(self) -> DataFrame:
-        return self._stage(J.resolve_pod_ips(self.windows, self.classified, self.events, self.cfg), "pod_ips")
+        found = J.resolve_pod_ips(self.windows, self.classified, self.events, self.cfg)
+        if self.cfg.use_lookup_cache:
+            found = CA.prefer_saved_pod_ips(found, self.saved_lookups)
+        return self._stage(found, "pod_ips")
 
     # ---- allocation ----------------------------------------------------------------------
     @cached_property

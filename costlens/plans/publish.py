@@ -116,10 +116,11 @@ def run_periods(
 
     By default the periods are those of ``considered_periods(cfg.as_of)`` that are stale against
     the given published runs; ``periods`` replaces the considered list, and ``backfill`` takes
-    every delivered period whether stale or not. All periods are attributed in one Spark job
+    every delivered period whether stale or not. Saved log lookups are used before the logs
+    (``use_lookup_cache``), so a period stays attributable after its logs expired. All periods are attributed in one Spark job
     (every join carries the period, so periods never mix); each is then published on its own.
     """
-    cfg = cfg or AttributionConfig()
+    cfg = cfg or AttributionConfig(use_lookup_cache=True)
     tables = InputTables(spark, data_dir)
     manifest = read_manifest(spark, out_root)
     if backfill:
