@@ -5,7 +5,7 @@ event time; to keep them hash joins, each search window is exploded into the hou
 touches and events are keyed by their own hour bucket, so a window meets only the events of
 about three hours of its own resource instead of all of them.
 
-Chain for machines: hostname (J1) -> runner pods on that host (J2) -> CI ids of each runner (J3)
+Chain for machines: hostname -> runner pods on that host -> CI ids of each runner
 -> ordered job list per machine hour. Pods go straight to their CI ids.
 """
 

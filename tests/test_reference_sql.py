@@ -9,7 +9,7 @@ import pytest
 
 from costlens import catalog
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = sorted(catalog.reference_sql().items())
 FOLDERS = ["sf0.01", "odd"]
