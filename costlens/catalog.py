@@ -404,6 +404,7 @@ def reference_sql() -> dict[str, str]:
     from costlens.operators import allocate as al
     from costlens.operators import classify as c
     from costlens.operators import reports as rp
+    from costlens.plans import incremental as inc
     from costlens.operators import reconcile as v
     from costlens.operators import resolve as j
     from costlens.sources import audit as au
@@ -466,4 +467,13 @@ def reference_sql() -> dict[str, str]:
         "cost_totals": rp.COST_TOTALS_SQL,
         "project_month_change": rp.PROJECT_MONTH_CHANGE_SQL,
         "reconcile": v.RECONCILE_SQL,
+        "stale_periods": inc.STALE_PERIODS_SQL,
+        "job_cost_changes": inc.JOB_COST_CHANGES_SQL,
+        "cache_cost_changes": inc.CACHE_COST_CHANGES_SQL,
+        "nat_traffic_by_project": rp.NAT_TRAFFIC_BY_PROJECT_SQL,
+        "job_cost_per_minute": rp.JOB_COST_PER_MINUTE_SQL,
+        "unconsumed_lines": rp.UNCONSUMED_LINES_SQL,
+        "attach_job_times": rp.ATTACH_JOB_TIMES_SQL,
+        "job_overlaps": rp.JOB_OVERLAPS_SQL,
+        "runner_skip_unresolved": j.RUNNER_SKIP_UNRESOLVED_SQL,
     }

@@ -352,3 +352,51 @@ def unlabelled_runners(runners: DataFrame, ci_ids: DataFrame, classified: DataFr
         F.count_distinct("pod_name").alias("runners"),
         F.coalesce(F.sum("cost"), F.lit(0)).cast(AMOUNT_TYPE).alias("cost"),
     )
+
+NAT_TRAFFIC_BY_PROJECT_SQL = f"""
+{_ledger_prefix()}
+SELECT CAST(usage_start AS DATE) AS date, project_id, sum(bytes)::BIGINT AS bytes FROM job_bytes GROUP BY ALL
+"""
+
+JOB_COST_PER_MINUTE_SQL = f"""
+{_ledger_prefix()},
+jc AS (SELECT period, project_id, pipeline_id, job_id, sum(amount) AS cost FROM ledger WHERE bucket = 'job' GROUP BY ALL)
+SELECT jc.period, jc.project_id, jc.pipeline_id, jc.job_id, jc.cost,
+       (epoch_us(c.finished_at) - epoch_us(c.started_at)) / 60000000.0 AS minutes,
+       jc.cost::DOUBLE / ((epoch_us(c.finished_at) - epoch_us(c.started_at)) / 60000000.0) AS cost_per_minute
+FROM jc JOIN cj c ON c.job_id = jc.job_id AND c.project_id = jc.project_id
+WHERE c.started_at IS NOT NULL AND c.finished_at IS NOT NULL AND c.finished_at > c.started_at
+"""
+
+UNCONSUMED_LINES_SQL = f"""
+{_ledger_prefix()}
+SELECT period, line_item_id, product_code, usage_type, resource_id, usage_start, cost, route FROM lines l
+WHERE (route = 'volume' AND lk IN (SELECT lk FROM triaged WHERE outcome = 'pending')
+       AND NOT EXISTS (SELECT 1 FROM first_hours f WHERE f.period = l.period AND f.jr = l.instance_tag))
+   OR (route = 'network' AND lk IN (SELECT lk FROM net WHERE outcome = 'pending')
+       AND NOT EXISTS (SELECT 1 FROM first_hours f WHERE f.period = l.period AND f.jr = l.resource_id))
+"""
+
+_SHARED_JOBS_SQL = """
+shared AS (SELECT rj.* FROM rj
+           WHERE EXISTS (SELECT 1 FROM lines l WHERE l.route = 'instance' AND l.resource_id = rj.resource_id AND l.usage_start = rj.usage_start)
+             AND (SELECT count(*) FROM rj r2 WHERE r2.resource_id = rj.resource_id AND r2.usage_start = rj.usage_start) >= 2)"""
+
+ATTACH_JOB_TIMES_SQL = f"""
+{_ledger_prefix()}, {_SHARED_JOBS_SQL}
+SELECT s.project_id, s.job_id, c.started_at,
+       CASE WHEN c.job_id IS NOT NULL THEN coalesce(c.finished_at, TIMESTAMPTZ '2025-02-04 10:00:00+00') END AS finished_at,
+       c.job_id IS NOT NULL AS found
+FROM (SELECT DISTINCT project_id, job_id FROM shared) s LEFT JOIN cj c ON c.job_id = s.job_id AND c.project_id = s.project_id
+"""
+
+JOB_OVERLAPS_SQL = f"""
+{_ledger_prefix()}, {_SHARED_JOBS_SQL}
+SELECT h.resource_id, h.usage_start, h.usage_end, s.job_rank, s.job_id,
+       CASE WHEN c.job_id IS NULL OR c.started_at IS NULL THEN 0
+            ELSE greatest(0, epoch_us(least(h.usage_end, coalesce(c.finished_at, TIMESTAMPTZ '2025-02-04 10:00:00+00')))
+                           - epoch_us(greatest(h.usage_start, c.started_at))) END::BIGINT AS overlap_us
+FROM shared s JOIN (SELECT DISTINCT resource_id, usage_start, usage_end FROM lines WHERE route = 'instance') h
+  USING (resource_id, usage_start)
+LEFT JOIN cj c ON c.job_id = s.job_id AND c.project_id = s.project_id
+"""

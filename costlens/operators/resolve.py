@@ -420,7 +420,7 @@ SELECT t.pod_name, t.window_start, t.window_end, m.pod_ip
 FROM t LEFT JOIN m ON m.rn = 1 AND m.pod_name = t.pod_name AND m.window_start = t.window_start AND m.window_end = t.window_end
 """
 
-RESOURCE_JOBS_SQL = f"""
+_RESOURCE_JOBS_TEMPLATE = f"""
 WITH ids AS ({RESOLVE_CI_IDS_SQL}),
 mr AS (SELECT r.resource_id, r.usage_start, r.runner_rank, r.runner_project_id AS project_id, i.pipeline_id, i.job_id,
               sum(CASE WHEN i.job_id IS NULL THEN 1 ELSE 0 END) OVER (
@@ -431,7 +431,7 @@ pj AS (SELECT DISTINCT l.resource_id, l.usage_start, 1 AS ord, l.project_id, i.p
        FROM ({_ROUTED_SQL}) l JOIN ({LOOKUP_WINDOWS_SQL}) w USING (resource_id, usage_start, usage_end)
        JOIN ids i ON i.pod_name = l.pod_name AND i.window_start = w.clamped_start AND i.window_end = w.window_end
        WHERE l.route = 'fargate' AND NOT w.expired AND i.job_id IS NOT NULL),
-alljobs AS (SELECT resource_id, usage_start, runner_rank AS ord, project_id, pipeline_id, job_id FROM mr WHERE unresolved = 0
+alljobs AS (SELECT resource_id, usage_start, runner_rank AS ord, project_id, pipeline_id, job_id FROM mr WHERE {{keep}}
             UNION ALL SELECT * FROM pj),
 firsts AS (SELECT resource_id, usage_start, project_id, pipeline_id, job_id, min(ord) AS ord FROM alljobs GROUP BY ALL)
 SELECT resource_id, usage_start,
@@ -439,3 +439,7 @@ SELECT resource_id, usage_start,
        project_id, pipeline_id, job_id
 FROM firsts
 """
+
+# Runners after one without a job id are dropped (the default), or only that runner is dropped.
+RESOURCE_JOBS_SQL = _RESOURCE_JOBS_TEMPLATE.replace("{keep}", "unresolved = 0")
+RUNNER_SKIP_UNRESOLVED_SQL = _RESOURCE_JOBS_TEMPLATE.replace("{keep}", "job_id IS NOT NULL")

@@ -192,3 +192,50 @@ def merge_resolutions(saved: DataFrame, lookups: DataFrame) -> DataFrame:
         *LOOKUP_KEY, "result", F.lit("new").alias("source")
     )
     return kept.unionByName(new)
+
+
+# Reference SQL (DuckDB) for the default considered periods (as_of 2025-02-04: January and
+# February 2025).
+def _sql_parts() -> tuple[str, str]:
+    from costlens.operators.reports import _ledger_prefix
+    from costlens.sources.deliveries import LATEST_DELIVERY_SQL
+
+    return LATEST_DELIVERY_SQL, _ledger_prefix()
+
+
+_LATEST_SQL, _LEDGER_PREFIX = _sql_parts()
+
+STALE_PERIODS_SQL = f"""
+SELECT l.period, l.key, p.key AS published_key
+FROM ({_LATEST_SQL}) l LEFT JOIN published_runs p USING (period)
+WHERE l.period IN ('20250101-20250201', '20250201-20250301') AND (p.key IS NULL OR p.key <> l.key)
+"""
+
+_PRIOR_SQL = """
+SELECT period, project_id, pl.pipeline_id AS pipeline_id, jb.job_id AS job_id,
+       round(jb.cost::DECIMAL(38,12), 10)::DECIMAL(38,10) AS job_cost
+FROM (SELECT period, project_id, unnest(pipelines) AS pl FROM prior_project_costs)
+CROSS JOIN LATERAL (SELECT unnest(pl.jobs) AS jb)
+"""
+
+JOB_COST_CHANGES_SQL = f"""
+{_LEDGER_PREFIX},
+jc AS (SELECT period, project_id, pipeline_id, job_id, sum(amount) AS cost FROM ledger WHERE bucket = 'job' GROUP BY ALL),
+prior AS (SELECT period, project_id, pipeline_id, job_id, max(job_cost) AS prior_cost FROM ({_PRIOR_SQL}) GROUP BY ALL),
+stale AS ({STALE_PERIODS_SQL})
+SELECT jc.period, jc.project_id AS repo_id, jc.pipeline_id, jc.job_id, jc.cost
+FROM jc LEFT JOIN prior USING (period, project_id, pipeline_id, job_id)
+WHERE jc.period IN (SELECT period FROM stale) AND jc.project_id IS NOT NULL AND jc.pipeline_id IS NOT NULL
+  AND jc.job_id IS NOT NULL AND (prior.prior_cost IS NULL OR prior.prior_cost <> jc.cost)
+"""
+
+CACHE_COST_CHANGES_SQL = f"""
+{_LEDGER_PREFIX},
+cc AS (SELECT period, project_id, sum(amount) AS cost FROM ledger WHERE bucket = 'cache' GROUP BY ALL),
+prior AS (SELECT period, project_id, max(round(cache_cost::DECIMAL(38,12), 10)::DECIMAL(38,10)) AS prior_cost
+          FROM prior_project_costs WHERE cache_cost IS NOT NULL GROUP BY ALL),
+stale AS ({STALE_PERIODS_SQL})
+SELECT cc.period, cc.project_id AS repo_id, left(cc.period, 6) AS date, cc.cost
+FROM cc LEFT JOIN prior USING (period, project_id)
+WHERE cc.period IN (SELECT period FROM stale) AND (prior.prior_cost IS NULL OR prior.prior_cost <> cc.cost)
+"""
