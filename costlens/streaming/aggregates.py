@@ -10,7 +10,7 @@ state stays far smaller than the log itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,10 +49,13 @@ def _upserting(root: str):
 
 
 def current_rows(spark: SparkSession, root: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The newest emitted row of every group (the table the stream maintains)."""
-    rows = spark.read.parquet(root)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_rn", F.row_number().over(newest)).filter("_rn = 1").select(*columns)
+    """The newest emitted row of every group (the table the stream maintains).
+
+    An aggregation rather than a window, so emitted rows are reduced map-side before the shuffle.
+    """
+    values = [c for c in columns if c not in keys]
+    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+    return spark.read.parquet(root).groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def hourly_flow_bytes_stream(
