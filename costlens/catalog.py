@@ -21,6 +21,7 @@ from costlens.plans import publish as PUB
 from costlens.plans.attribution import Attribution
 from costlens.plans.staging import checkpoint_root
 from costlens.sources import audit, billing, cache, deliveries, flows, jobs, prior
+from costlens.sources import landing as LAND
 from costlens.sources.tables import InputTables
 
 ALLOC_OUT = ["period", "line_item_id", "resource_id", "usage_start", "bucket", "cost_key", "project_id", "pipeline_id", "job_id", "amount"]
@@ -47,7 +48,10 @@ def latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).lines.select(*billing.LINE_COLUMNS)
+    """Typed current lines, written partitioned by period beside a quarantine of unreadable costs."""
+    t = InputTables(spark, data_dir)
+    latest = deliveries.latest_delivery(t.deliveries)
+    return LAND.write_current_lines(spark, t.table("cur_lines"), latest, _output_root(spark, "lines"))
 
 
 def billing_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +64,13 @@ def duplicate_billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.parse_audit_events(InputTables(spark, data_dir).audit_events)
+    """Parsed audit events, written beside a quarantine of unparseable messages."""
+    return LAND.write_audit_events(spark, InputTables(spark, data_dir).audit_events, _output_root(spark, "events"))
 
 
 def read_flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flows.parse_flow_records(InputTables(spark, data_dir).flow_records)
+    """Typed flow records, written beside a quarantine of malformed lines."""
+    return LAND.write_flow_records(spark, InputTables(spark, data_dir).flow_records, _output_root(spark, "flows"))
 
 
 def read_cache_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +82,8 @@ def read_project_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_ci_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.upsert_ci_jobs(None, InputTables(spark, data_dir).ci_jobs)
+    """The fetched CI job records upserted into a current job table (a new table here)."""
+    return LAND.upsert_job_table(spark, InputTables(spark, data_dir).ci_jobs, _output_root(spark, "ci-jobs"))
 
 
 # ---- classification --------------------------------------------------------------------------
@@ -373,17 +380,20 @@ def stale_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    return INC.job_cost_changes(run.job_costs, run.prior_costs, _stale(spark, data_dir))
+    changes = INC.job_cost_changes(run.job_costs, run.prior_costs, _stale(spark, data_dir))
+    return LAND.write_by_period(spark, changes, _output_root(spark, "job-cost-changes"))
 
 
 def cache_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    return INC.cache_cost_changes(run.project_report, run.prior_costs, _stale(spark, data_dir))
+    changes = INC.cache_cost_changes(run.project_report, run.prior_costs, _stale(spark, data_dir))
+    return LAND.write_by_period(spark, changes, _output_root(spark, "cache-cost-changes"))
 
 
 def merge_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    return INC.merge_resolutions(run.tables.lookup_cache, INC.run_lookups(run))
+    merged = INC.merge_resolutions(run.tables.lookup_cache, INC.run_lookups(run))
+    return LAND.write_table(spark, merged, _output_root(spark, "lookup-cache"))
 
 
 def monthly_cost_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Layout under the output root::
 
     periods/<period>/<version>/project_report      nested job and cache costs
+    periods/<period>/<version>/quarantined_lines   current lines whose cost could not be read
     periods/<period>/<version>/base_costs          date -> cost key -> cost
     periods/<period>/<version>/unallocated_costs
     periods/<period>/<version>/job_cost_changes
@@ -86,6 +87,7 @@ def write_period_outputs(run: Attribution, period: str, folder: str, lookups_mer
     """Write every report of one period into its (not yet visible) version folder."""
     only = F.col("period") == period
     run.project_report.filter(only).write.mode("overwrite").parquet(f"{folder}/project_report")
+    run.quarantine.filter(only).write.mode("overwrite").parquet(f"{folder}/quarantined_lines")
     dated_cost_map(run.daily_costs.filter(only), "base").write.mode("overwrite").json(f"{folder}/base_costs")
     dated_cost_map(run.daily_costs.filter(only), "unallocated").write.mode("overwrite").json(f"{folder}/unallocated_costs")
     prior = run.prior_costs

@@ -244,3 +244,22 @@ def test_volume_nearest_hour_conserves_cost(spark, sf001):
             out[(r["period"], r["line_item_id"], r["resource_id"], r["usage_start"])] += r["amount"]
         return out
     assert per_line(first) == per_line(nearest)
+
+
+def test_job_table_upsert_keeps_latest_and_is_idempotent(spark, sf001):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from costlens.sources.landing import upsert_job_table
+
+    table = tempfile.mkdtemp(prefix="jobs-", dir="/tmp") + "/current"
+    records = spark.read.parquet(f"{sf001}/ci_jobs.parquet")
+    first = sorted(map(repr, upsert_job_table(spark, records, table).collect()))
+    again = sorted(map(repr, upsert_job_table(spark, records, table).collect()))
+    older = records.withColumn("fetched_at", F.col("fetched_at") - F.expr("INTERVAL 30 DAYS")).withColumn("status", F.lit("stale"))
+    after_old = sorted(map(repr, upsert_job_table(spark, older, table).collect()))
+    assert first == again == after_old
+    latest = {r["job_id"]: r["fetched_at"] for r in records.groupBy("job_id").agg(F.max("fetched_at").alias("fetched_at")).collect()}
+    got = {r["job_id"]: r["fetched_at"] for r in spark.read.parquet(f"{table}/v=2").collect()}
+    assert got == latest
