@@ -54,6 +54,14 @@ def read_billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return LAND.write_current_lines(spark, t.table("cur_lines"), latest, _output_root(spark, "lines"))
 
 
+def quarantined_billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines whose cost text cannot be read, with the raw text, kept out of every total."""
+    t = InputTables(spark, data_dir)
+    return billing.quarantined_lines(t.table("cur_lines"), deliveries.latest_delivery(t.deliveries)).select(
+        *billing.QUARANTINE_COLUMNS
+    )
+
+
 def billing_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     t = InputTables(spark, data_dir)
     return billing.billing_line_quality(t.table("cur_lines"), deliveries.latest_delivery(t.deliveries))
@@ -429,6 +437,7 @@ def reference_sql() -> dict[str, str]:
         "latest_delivery": d.LATEST_DELIVERY_SQL,
         "read_billing_lines": b.CURRENT_LINES_SQL,
         "duplicate_billing_lines": b.DUPLICATE_BILLING_LINES_SQL,
+        "quarantined_billing_lines": b.QUARANTINED_BILLING_LINES_SQL,
         "billing_line_quality": b.BILLING_LINE_QUALITY_SQL,
         "product_daily_spend": b.PRODUCT_DAILY_SPEND_SQL,
         "non_usage_charges": b.NON_USAGE_CHARGES_SQL,

@@ -83,6 +83,12 @@ def quarantined_lines(raw_lines: DataFrame, latest: DataFrame) -> DataFrame:
     return current_raw_lines(raw_lines, latest).filter(F.col("cost").isNull()).drop("cost")
 
 
+QUARANTINE_COLUMNS = (
+    "period", "delivery_key", "line_item_id", "line_item_type", "product_code", "usage_type",
+    "resource_id", "usage_start", "unblended_cost",
+)
+
+
 def billing_line_quality(raw_lines: DataFrame, latest: DataFrame) -> DataFrame:
     """Per period and delivery file: rows, unreadable costs, blank ids, repeated rows, currency."""
     content = [c for c in raw_lines.columns if c != "line_key" and not c.startswith("_")]
@@ -182,6 +188,14 @@ JOIN ({_latest_sql()}) l ON c.period = l.period AND regexp_extract(c.delivery_ke
 WHERE TRY_CAST(c.unblended_cost AS DECIMAL(28,10)) IS NOT NULL
 """
 
+QUARANTINED_BILLING_LINES_SQL = f"""
+SELECT c.period, c.delivery_key, c.line_item_id, c.line_item_type, c.product_code, c.usage_type,
+       c.resource_id, c.usage_start, c.unblended_cost
+FROM cur_lines c
+JOIN ({_latest_sql()}) l ON c.period = l.period AND regexp_extract(c.delivery_key, '^(.*)/', 1) = l.folder
+WHERE TRY_CAST(c.unblended_cost AS DECIMAL(28,10)) IS NULL
+"""
+
 DUPLICATE_BILLING_LINES_SQL = f"""
 SELECT period, line_item_id, line_item_type, product_code, usage_type, operation, resource_id,
        usage_start, usage_end, cost, name_tag, instance_tag, count(*) AS copies
