@@ -34,11 +34,15 @@ class Attribution:
         cfg: AttributionConfig | None = None,
         periods: list[str] | None = None,
         stage: bool = True,
+        parsed_events: DataFrame | None = None,
     ):
         self.tables = tables
         self.cfg = cfg or AttributionConfig()
         self.periods = periods
         self.stager = Stager(tables.spark, enabled=stage)
+        # An audit event table already parsed and de-duplicated (for example by the ingestion
+        # stream) replaces parsing the raw log in every run.
+        self.parsed_events = parsed_events
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, cfg: AttributionConfig | None = None, **kw) -> "Attribution":
@@ -46,7 +50,7 @@ class Attribution:
 
     def variant(self, **changes) -> "Attribution":
         """Same inputs, different configuration (for variant allocations)."""
-        return Attribution(self.tables, replace(self.cfg, **changes), self.periods, self.stager.enabled)
+        return Attribution(self.tables, replace(self.cfg, **changes), self.periods, self.stager.enabled, self.parsed_events)
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         return self.stager.stage(df, name)
@@ -69,7 +73,12 @@ class Attribution:
 
     @cached_property
     def events(self) -> DataFrame:
-        return self._stage(audit.parse_audit_events(self.tables.audit_events), "events")
+        if self.parsed_events is not None:
+            return self._stage(audit.resolution_events(self.parsed_events), "events")
+        # Copies of an event are identical, so keeping only the searched kinds before removing
+        # copies gives the same rows and shuffles fewer.
+        parsed = audit.parse_audit_events(self.tables.audit_events, dedupe=False)
+        return self._stage(audit.resolution_events(parsed).dropDuplicates(["event_id"]), "events")
 
     @cached_property
     def flows(self) -> DataFrame:

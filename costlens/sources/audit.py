@@ -129,3 +129,15 @@ SELECT DISTINCT ON (event_id)
 FROM audit_events
 WHERE json_valid(message) AND json_type(message) = 'OBJECT'
 """
+
+
+def resolution_events(events: DataFrame) -> DataFrame:
+    """The parsed events attribution searches: machine joins (a session name), pod bindings and
+    labelled creations (``create``), and address reports (``patch`` with an IP). Everything else
+    in the audit log is dropped before the events are staged."""
+    c = F.col
+    return events.filter(
+        c("session_name").isNotNull()
+        | ((c("verb") == "create") & (c("target_name").isNotNull() | c("response_name").isNotNull()))
+        | ((c("verb") == "patch") & c("pod_ip").isNotNull())
+    )
