@@ -357,7 +357,7 @@ def approx_job_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_flow_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     t = InputTables(spark, data_dir)
-    return R.heavy_flow_addresses(flows.parse_flow_records(t.flow_records), t.nat_gateways)
+    return R.heavy_flow_addresses(flows.gateway_flows(t.flow_records, t.nat_gateways))
 
 
 def unlabelled_runners(spark: SparkSession, data_dir: str) -> DataFrame:

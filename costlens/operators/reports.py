@@ -307,16 +307,15 @@ def approx_job_cost_quantiles(jobs: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def heavy_flow_addresses(flows: DataFrame, nat_gateways: DataFrame, share: float = 0.01) -> DataFrame:
+def heavy_flow_addresses(flows: DataFrame, share: float = 0.01) -> DataFrame:
     """Addresses carrying at least ``share`` of a gateway interface's daily accepted bytes.
 
+    ``flows`` are the parsed records of the gateway accept streams (``sources.flows.gateway_flows``).
+
     Exact sums per (day, interface, address); an address counts once per flow even when it is
     both ends. The (day, interface, address) key spreads the hot gateway stream over many tasks.
     """
-    streams = nat_gateways.filter(F.col("eni").isNotNull()).select(
-        F.concat(F.col("eni"), F.lit("-accept")).alias("log_stream")
-    )
-    gw = flows.join(F.broadcast(streams), "log_stream", "left_semi").filter(F.col("bytes").isNotNull())
+    gw = flows.filter(F.col("bytes").isNotNull())
     dated = gw.withColumn("date", utc_date(F.col("ts")))
     per_address = dated.select(
         "date", "eni", "bytes", F.explode(F.array_distinct(F.array_compact(F.array("src_addr", "dst_addr")))).alias("address")

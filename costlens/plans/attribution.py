@@ -82,7 +82,7 @@ class Attribution:
 
     @cached_property
     def flows(self) -> DataFrame:
-        return flows.parse_flow_records(self.tables.flow_records)
+        return flows.gateway_flows(self.tables.flow_records, self.tables.nat_gateways)
 
     @cached_property
     def current_jobs(self) -> DataFrame:

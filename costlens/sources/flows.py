@@ -50,6 +50,21 @@ def parse_flow_records(flow_records: DataFrame) -> DataFrame:
     )
 
 
+def gateway_streams(nat_gateways: DataFrame) -> list[str]:
+    """Accept-stream names of the gateways' interfaces.
+
+    The gateway table describes the account (a handful of fixed rows), so its names are read once
+    and used as a literal filter that reaches the flow-log scan: only gateway streams are read.
+    """
+    rows = nat_gateways.filter(F.col("eni").isNotNull()).select(F.concat(F.col("eni"), F.lit("-accept")).alias("s")).collect()
+    return sorted({r["s"] for r in rows})
+
+
+def gateway_flows(flow_records: DataFrame, nat_gateways: DataFrame) -> DataFrame:
+    """Parsed flow records of the gateway accept streams only."""
+    return parse_flow_records(flow_records.filter(F.col("log_stream").isin(*gateway_streams(nat_gateways))))
+
+
 def quarantined_flow_records(flow_records: DataFrame) -> DataFrame:
     """Flow lines that do not have exactly eleven single-space-separated fields."""
     return _split(flow_records).filter(~F.col("_ok")).select("ts", "ingested_at", "log_stream", "message")
