@@ -495,4 +495,8 @@ def reference_sql() -> dict[str, str]:
         "attach_job_times": rp.ATTACH_JOB_TIMES_SQL,
         "job_overlaps": rp.JOB_OVERLAPS_SQL,
         "runner_skip_unresolved": j.RUNNER_SKIP_UNRESOLVED_SQL,
+        "machine_busy_share": rp.MACHINE_BUSY_SHARE_SQL,
+        "project_report": rp.PROJECT_REPORT_SQL,
+        "unlabelled_runners": rp.UNLABELLED_RUNNERS_SQL,
+        "volume_nearest_hour_allocation": al.VOLUME_NEAREST_HOUR_ALLOCATION_SQL,
     }

@@ -690,3 +690,14 @@ COST_LEDGER_SQL = f"""
 WITH {_BASE}, {_PODS}, {_NAT}, {_CACHE}, {_LEDGER}
 SELECT period, usage_start, route, bucket, cost_key, project_id, pipeline_id, job_id, amount FROM ledger
 """
+
+_VOLUME_NEAREST_LINES = """SELECT t.*, t.instance_tag AS jr,
+       (SELECT h.usage_start FROM (SELECT DISTINCT usage_start FROM lines i
+                                   WHERE i.route = 'instance' AND i.period = t.period AND i.resource_id = t.instance_tag) h
+        ORDER BY abs(epoch_us(h.usage_start) - epoch_us(t.usage_start)), h.usage_start LIMIT 1) AS jh
+FROM triaged t WHERE t.outcome = 'pending'"""
+
+VOLUME_NEAREST_HOUR_ALLOCATION_SQL = f"""
+WITH {_BASE}, located AS ({_VOLUME_NEAREST_LINES})
+SELECT {_ALLOC_COLS} FROM ({_allocated_sql("SELECT * FROM located WHERE jh IS NOT NULL")})
+"""

@@ -399,3 +399,59 @@ FROM shared s JOIN (SELECT DISTINCT resource_id, usage_start, usage_end FROM lin
   USING (resource_id, usage_start)
 LEFT JOIN cj c ON c.job_id = s.job_id AND c.project_id = s.project_id
 """
+
+MACHINE_BUSY_SHARE_SQL = f"""
+{_ledger_prefix()},
+h AS (SELECT DISTINCT resource_id, usage_start, usage_end FROM lines WHERE route = 'instance'),
+j AS (SELECT h.resource_id, h.usage_start, h.usage_end,
+             CASE WHEN c.job_id IS NOT NULL AND c.started_at IS NOT NULL
+                  THEN greatest(epoch_us(c.started_at), epoch_us(h.usage_start)) END AS s,
+             CASE WHEN c.job_id IS NOT NULL AND c.started_at IS NOT NULL
+                  THEN least(epoch_us(coalesce(c.finished_at, TIMESTAMPTZ '2025-02-04 10:00:00+00')), epoch_us(h.usage_end)) END AS e
+      FROM h JOIN rj USING (resource_id, usage_start) LEFT JOIN cj c ON c.job_id = rj.job_id AND c.project_id = rj.project_id),
+v AS (SELECT *, max(e) OVER (PARTITION BY resource_id, usage_start, usage_end ORDER BY s, e
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+      FROM j WHERE e > s),
+busy AS (SELECT resource_id, usage_start, usage_end, sum(greatest(0, e - greatest(s, coalesce(reach, s)))) AS busy_us
+         FROM v GROUP BY ALL),
+n AS (SELECT resource_id, usage_start, usage_end, count(*) AS jobs FROM j GROUP BY ALL)
+SELECT n.resource_id, n.usage_start, n.usage_end, n.jobs, coalesce(b.busy_us, 0)::BIGINT AS busy_us,
+       CASE WHEN epoch_us(n.usage_end) > epoch_us(n.usage_start)
+            THEN coalesce(b.busy_us, 0) / (epoch_us(n.usage_end) - epoch_us(n.usage_start)) END AS busy_share
+FROM n LEFT JOIN busy b USING (resource_id, usage_start, usage_end)
+"""
+
+PROJECT_REPORT_SQL = f"""
+{_ledger_prefix()},
+jc AS (SELECT period, project_id, pipeline_id, job_id, sum(amount) AS cost FROM ledger WHERE bucket = 'job' GROUP BY ALL),
+pl AS (SELECT period, project_id, pipeline_id, list({{'job_id': job_id, 'cost': cost}} ORDER BY job_id) AS jobs FROM jc GROUP BY ALL),
+pr AS (SELECT period, project_id, list({{'pipeline_id': pipeline_id, 'jobs': jobs}} ORDER BY pipeline_id) AS pipelines FROM pl GROUP BY ALL),
+cc AS (SELECT period, project_id, sum(amount) AS cache_cost FROM ledger WHERE bucket = 'cache' GROUP BY ALL)
+SELECT coalesce(pr.period, cc.period) AS period, coalesce(pr.project_id, cc.project_id) AS project_id,
+       cc.cache_cost, pr.pipelines
+FROM pr FULL JOIN cc ON pr.period = cc.period AND pr.project_id = cc.project_id
+"""
+
+
+def _unlabelled_sql() -> str:
+    from costlens.operators.classify import ROUTED_LINES_SQL
+    from costlens.operators.resolve import LOOKUP_WINDOWS_SQL, RESOLVE_CI_IDS_SQL, RESOLVE_RUNNERS_SQL
+
+    return f"""
+WITH lines AS ({ROUTED_LINES_SQL}),
+w AS ({LOOKUP_WINDOWS_SQL}),
+missing AS (SELECT DISTINCT pod_name, window_start, window_end FROM ({RESOLVE_CI_IDS_SQL}) WHERE job_id IS NULL),
+hours AS (SELECT DISTINCT period, resource_id, usage_start FROM lines WHERE route = 'instance'),
+machine AS (SELECT hr.period, r.runner_project_id AS project_id, r.runner_name AS pod_name, 0::DECIMAL(28,10) AS cost
+            FROM ({RESOLVE_RUNNERS_SQL}) r JOIN w USING (resource_id, usage_start) JOIN hours hr USING (resource_id, usage_start)
+            JOIN missing m ON m.pod_name = r.runner_name AND m.window_start = w.clamped_start AND m.window_end = w.window_end),
+pods AS (SELECT l.period, l.project_id, l.pod_name, l.cost
+         FROM lines l JOIN w USING (resource_id, usage_start, usage_end)
+         JOIN missing m ON m.pod_name = l.pod_name AND m.window_start = w.clamped_start AND m.window_end = w.window_end
+         WHERE l.route = 'fargate' AND l.project_id IS NOT NULL AND l.pod_name IS NOT NULL AND NOT w.expired)
+SELECT period, project_id, count(DISTINCT pod_name) AS runners, sum(cost)::DECIMAL(38,10) AS cost
+FROM (SELECT * FROM machine UNION ALL SELECT * FROM pods) GROUP BY ALL
+"""
+
+
+UNLABELLED_RUNNERS_SQL = _unlabelled_sql()
