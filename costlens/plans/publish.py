@@ -162,6 +162,8 @@ def run_periods(
                 write_period_outputs(run, period, folder, merged, chosen)
                 commit_manifest(spark, out_root, row, version)
             results.append(tuple(row[c] for c in RUN_COLUMNS[:-1]) + (published,))
+        # Every result is collected and every report written: the run's stages are no longer read.
+        run.stager.remove()
     for period, entry in done.items():
         if period not in pending:
             results.append(tuple(entry[c] for c in RUN_COLUMNS[:-1]) + (True,))

@@ -33,6 +33,15 @@ class Stager:
         self.folder = f"{root}/costlens-{uuid.uuid4().hex}" if root else None
         self.enabled = enabled
 
+    def remove(self) -> None:
+        """Delete this run's stage folder (only ever the folder this stager created)."""
+        if self.folder is None:
+            return
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if fs.exists(jpath):
+            fs.delete(jpath, True)
+
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         if not self.enabled:
             return df

@@ -7,8 +7,6 @@ import math
 from collections import defaultdict
 from decimal import Decimal
 
-import pytest
-
 from costlens import catalog
 
 AS_OF = dt.datetime(2025, 2, 4, 10, 0)
@@ -41,10 +39,6 @@ def test_unconsumed_lines_explain_the_row_gap(spark, sf001):
         assert r["rows_read"] - r["rows_consumed"] == gaps[period]
 
 
-def _times():
-    return None
-
-
 def test_job_overlaps_and_busy_share(spark, sf001):
     jobs = {(r["project_id"], r["job_id"]): r for r in rows(catalog.attach_job_times(spark, sf001))}
     overlaps = rows(catalog.job_overlaps(spark, sf001))
