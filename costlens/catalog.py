@@ -82,7 +82,8 @@ def read_flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_cache_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cache.read_cache_inventory(InputTables(spark, data_dir).cache_objects)
+    """Cache objects with their project; keys too short to name one are written to a report."""
+    return LAND.write_cache_inventory(spark, InputTables(spark, data_dir).cache_objects, _output_root(spark, "cache"))
 
 
 def read_project_costs(spark: SparkSession, data_dir: str) -> DataFrame:
