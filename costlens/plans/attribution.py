@@ -103,7 +103,7 @@ class Attribution:
     # ---- classification ------------------------------------------------------------------
     @cached_property
     def classified(self) -> DataFrame:
-        return self._stage(C.classify(self.lines, self.cfg), "classified")
+        return self.stager.stage(C.classify(self.lines, self.cfg), "classified", ["period", "route"])
 
     # ---- resolution ----------------------------------------------------------------------
     @cached_property

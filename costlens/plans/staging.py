@@ -42,14 +42,26 @@ class Stager:
         if fs.exists(jpath):
             fs.delete(jpath, True)
 
-    def stage(self, df: DataFrame, name: str) -> DataFrame:
+    def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as stage ``name`` and read it back with the same columns.
+
+        ``partition_by`` names low-cardinality columns that later steps filter on (period and
+        route of billing lines): those filters then read only the matching folders.
+        """
         if not self.enabled:
             return df
         if self.folder is None:
             return df.persist(StorageLevel.MEMORY_AND_DISK)
         path = f"{self.folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        read = self.spark.read
+        if partition_by:
+            # Partition values are kept as written text, never re-typed by inference.
+            read = read.schema(df.schema)
+        return read.parquet(path).select(*df.columns)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
