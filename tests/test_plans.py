@@ -22,9 +22,9 @@ class RecordingStager(Stager):
         super().__init__(spark)
         self.plans: dict[str, str] = {}
 
-    def stage(self, df, name):
+    def stage(self, df, name, partition_by=None):
         self.plans[name] = plan_text(df)
-        return super().stage(df, name)
+        return super().stage(df, name, partition_by)
 
 
 def test_every_stage_and_report_plan(spark, sf001):
