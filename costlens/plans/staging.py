@@ -53,9 +53,12 @@ class Stager:
         if self.folder is None:
             return df.persist(StorageLevel.MEMORY_AND_DISK)
         path = f"{self.folder}/{name}"
-        writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # Cluster rows by folder so each folder gets few files; adaptive execution still
+            # splits a folder that is too large for one task (rebalance, not repartition).
+            writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        else:
+            writer = df.write.mode("overwrite")
         writer.parquet(path)
         read = self.spark.read
         if partition_by:
