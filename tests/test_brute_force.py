@@ -257,3 +257,18 @@ def test_job_table_upsert_keeps_latest_and_is_idempotent(spark, sf001):
     latest = {r["job_id"]: r["fetched_at"] for r in records.groupBy("job_id").agg(F.max("fetched_at").alias("fetched_at")).collect()}
     got = {r["job_id"]: r["fetched_at"] for r in spark.read.parquet(f"{table}/v=2").collect()}
     assert got == latest
+
+
+def test_route_totals_zero_only_chosen_routes(spark, sf001):
+    from costlens.operators.reconcile import route_totals
+
+    run = catalog._run(spark, sf001)
+    whole = {(r["period"], r["route"]): r for r in rows(route_totals(run.classified))}
+    bill = {r["period"]: r["bill_total"] for r in rows(catalog.reconcile(spark, sf001))}
+    for period, total in bill.items():
+        assert sum(r["cost"] for (p, _), r in whole.items() if p == period) == total
+    for route in {k[1] for k in whole}:
+        zeroed = {(r["period"], r["route"]): r for r in rows(route_totals(run.classified, {route}))}
+        for key, r in zeroed.items():
+            assert r["lines"] == whole[key]["lines"]
+            assert r["cost"] == (0 if key[1] == route else whole[key]["cost"])
