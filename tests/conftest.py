@@ -14,7 +14,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from costlens.session import build_session  # noqa: E402
 
 
 def data_root() -> str:
@@ -26,6 +25,8 @@ def data_root() -> str:
 def spark():
     # Tests own their session, so they name a scratch checkpoint folder of their own.
     checkpoint = tempfile.mkdtemp(prefix="costlens-test-", dir="/tmp")
+    from costlens.session import build_session
+
     session = build_session(
         "local[8]", "costlens-tests", 8, **{"spark.checkpoint.dir": checkpoint, "spark.driver.memory": "8g"}
     )
