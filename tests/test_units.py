@@ -94,3 +94,27 @@ def test_routing_rules_first_match_wins(spark):
     )
     got = [r.rule for r in classify(df, AttributionConfig()).collect()]
     assert got == [rule for _, rule in cases]
+
+
+def test_audit_parsing_quarantine_and_copies(spark):
+    import datetime as dt
+
+    from costlens.sources.audit import parse_audit_events, quarantined_audit_events
+
+    t = dt.datetime(2025, 1, 1, 10)
+    # Made-up audit messages: a node join, its exact copy, a truncated message, a JSON array and
+    # an event whose session list is missing.
+    join = '{"verb":"create","user":{"username":"system:node:host-1","extra":{"sessionName":["i-1"]}}}'
+    rows = [
+        (1, t, t, "kube-apiserver-audit-x", join),
+        (1, t, t, "kube-apiserver-audit-x", join),
+        (2, t, t, "kube-apiserver-audit-x", '{"verb":"patch","requestObject":{"status":{"podIP":"10.0'),
+        (3, t, t, "kube-apiserver-audit-x", '["not", "an", "object"]'),
+        (4, t, t, "kube-apiserver-audit-x", '{"verb":"patch","user":{"username":"u"}}'),
+    ]
+    raw = spark.createDataFrame(rows, "event_id long, ts timestamp, ingested_at timestamp, log_stream string, message string")
+    parsed = {r["event_id"]: r for r in parse_audit_events(raw).collect()}
+    assert sorted(parsed) == [1, 4]
+    assert parsed[1]["session_name"] == "i-1" and parsed[1]["username"] == "system:node:host-1"
+    assert parsed[4]["session_name"] is None and parsed[4]["verb"] == "patch"
+    assert sorted(r["event_id"] for r in quarantined_audit_events(raw).collect()) == [2, 3]
