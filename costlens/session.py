@@ -7,6 +7,8 @@ silent null. Adaptive execution re-plans joins and splits skewed partitions at r
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -17,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Python workers import this library from where it is installed here; on a cluster ship it with --py-files.
+    "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
 }
 
 
