@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlens.llm.benchmark_leaks import find_benchmark_leaks
 from costlens.llm.exact_copies import find_exact_copies
+from costlens.llm.languages import fit_languages, identify_languages
+from costlens.llm.licences import find_licences
 from costlens.llm.near_copies import link_near_copies
 from costlens.llm.packing import pack_documents
+from costlens.llm.quality import fit_quality, score_quality
 from costlens.llm.repeated_lines import drop_repeated_lines
 from costlens.llm.token_counts import count_tokens
+from costlens.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def byte_tokenizer() -> str:
@@ -50,3 +55,39 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document the copy that stays in its place, itself where it has no copy with a larger id."""
     copies = find_exact_copies(read(spark, sf_dir, "documents"))
     return copies.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("text_digest")).alias("text_sha256"))
+
+
+def remainder(modulus: int) -> Column:
+    """A stable number below ``modulus`` for each document, by which rows are held out of fitting."""
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
+def stated_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every place in a document that states a known licence."""
+    return find_licences(read(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item: five-word shingles, similarity of 0.8 or more."""
+    return find_benchmark_leaks(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of each document; a quarter of them is held out of fitting."""
+    docs, held_out = read(spark, sf_dir, "documents"), remainder(4) == 2
+    trees = fit_quality(docs, read(spark, sf_dir, "labels").where(~held_out))
+    scored = score_quality(docs, trees)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of each document; a fifth of them is held out of fitting."""
+    docs, held_out = read(spark, sf_dir, "documents"), remainder(5) == 0
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Expected severity of toxic language in each document."""
+    docs = read(spark, sf_dir, "documents")
+    return score_toxicity(docs, fit_toxicity(docs, read(spark, sf_dir, "labels")))

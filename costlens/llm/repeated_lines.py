@@ -118,25 +118,15 @@ def repeated_lines(docs: DataFrame, min_length: int, min_documents: int, stager:
     return lost.groupBy("id").agg(F.collect_set("key").alias("keys"))
 
 
-def drop_repeated_lines(
-    docs: DataFrame, min_length: int = 40, min_documents: int = 5, id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Remove lines found in at least ``min_documents`` documents, except from the one with the largest id.
-
-    Lines are compared without white space at their ends and with A-Z as a-z; those shorter than
-    ``min_length`` characters always stay. One row per row of ``docs``: its id, ``n_lines`` before
-    dropping, ``n_dropped`` and the remaining ``text``.
-
-    Null and empty texts are one empty line and come back empty. Rows with a null id keep all lines and
-    are not counted. Rows that repeat an id count as documents of their own but lose or keep a line
-    together. Other columns are left out; an empty table gives no rows.
-    """
+def cleaned(docs: DataFrame, min_length: int, min_documents: int, id: str, text: str) -> DataFrame:
+    """``row`` with all columns of ``docs``, its text cleaned, beside ``n_lines`` and ``n_dropped``."""
     stager = Stager(docs.sparkSession)
-    rows = docs.select(docs[id].alias("id"), docs[text].alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    lost = stager.stage(repeated_lines(rows, min_length, min_documents, stager), "lines_to_drop")
+    lost = repeated_lines(docs.select(docs[id].alias("id"), docs[text].alias("text")), min_length, min_documents, stager)
+    rows = docs.select(docs[id].alias("id"), F.struct(*(docs[c] for c in docs.columns if c != text)).alias("others"), docs[text].alias("text"))
+    rows = rows.join(stager.stage(lost, "lines_to_drop"), "id", "left").select("others", "text", "keys")
+    others = rows.schema["others"].dataType.simpleString()
 
-    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dropped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             n_lines, n_dropped, texts = [], [], []
             for value, keys in zip(batch.column("text").to_pylist(), batch.column("keys").to_pylist()):
@@ -150,9 +140,31 @@ def drop_repeated_lines(
                     value = b"\n".join(kept).decode()
                 texts.append(value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64()), pa.array(texts, pa.string())],
-                ["id", "n_lines", "n_dropped", "text"],
+                [batch.column("others"), pa.array(texts, pa.string()), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())],
+                ["others", "text", "n_lines", "n_dropped"],
             )
 
-    result = rows.join(lost, "id", "left").mapInArrow(cleaned, f"id {kind}, n_lines long, n_dropped long, text string")
-    return result.select(F.col("id").alias(id), "n_lines", "n_dropped", F.col("text").alias(text))
+    return rows.mapInArrow(dropped, f"others {others}, text string, n_lines long, n_dropped long")
+
+
+def drop_repeated_lines(
+    docs: DataFrame, min_length: int = 40, min_documents: int = 5, id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Remove lines found in at least ``min_documents`` documents, except from the one with the largest id.
+
+    Lines are compared without white space at their ends and with A-Z as a-z; those shorter than
+    ``min_length`` characters always stay. One row per row of ``docs``: its id, ``n_lines`` before
+    dropping, ``n_dropped`` and the remaining ``text``.
+
+    Null and empty texts are one empty line and come back empty. Rows with a null id keep all lines and
+    are not counted. Rows that repeat an id count as documents of their own but lose or keep a line
+    together. Other columns are left out; an empty table gives no rows.
+    """
+    rows = cleaned(docs.select(id, text), min_length, min_documents, id, text)
+    return rows.select(F.col("others")[id].alias(id), "n_lines", "n_dropped", F.col("text").alias(text))
+
+
+def with_clean_texts(docs: DataFrame, min_length: int = 40, min_documents: int = 5, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with the same columns, texts being without the lines that ``drop_repeated_lines`` removes."""
+    rows = cleaned(docs, min_length, min_documents, id, text)
+    return rows.select(*(F.col("text").alias(text) if c == text else F.col("others")[c].alias(c) for c in docs.columns))
