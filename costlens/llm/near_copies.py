@@ -6,8 +6,8 @@ therefore entered once for every symbol left out of it: documents under the sign
 always meet, by equality alone. Every link is confirmed on the full sets of shingles.
 
 Equal sets are one node. Where many documents meet, they are compared with the one that meets most
-others, since copies tend to surround their origin; whatever is not connected by these comparisons is
-then compared exhaustively by signature, in blocks.
+others, since copies tend to surround their origin; whatever these comparisons leave unconnected is
+then compared exhaustively, in blocks.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from costlens.plans.staging import Stager
 CHUNK_SYMBOLS = 5
 # Chance that two documents just similar enough get signatures too far apart to be promised a meeting.
 MISSED = 1e-5
-# Documents of one meeting that are compared with each other at a time.
-BLOCK_ROWS = 512
+# Documents of one list that are compared with as many others at a time.
+BLOCK_ROWS = 256
 # A large group of equal documents meets its one summary row in this many parts.
 SALTS = 16
 
@@ -109,12 +109,11 @@ def meeting_keys(nodes: DataFrame, chunks: int) -> DataFrame:
     return nodes.select("id", "signature").mapInArrow(keyed, f"key long, id {kind}")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float, stager: Stager, name: str) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose full sets of shingles are similar enough."""
+def full_sets(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``id`` and ``shingles`` (64-bit hashes, ascending) of the documents that ``pairs`` name, and of few others."""
     kind = docs.schema["id"].dataType.simpleString()
     concerned = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(id_hash("id").alias("hash"))
     announced = docs.sparkSession.sparkContext.broadcast(bit_map(concerned))
-    percent = round(similarity * 100, 6)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,6 +122,14 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float, s
                 found = [s.tobytes() for s in shingle_sets(part, size)]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.binary())], ["id", "shingles"])
 
+    return docs.where("id is not null").withColumn("hash", id_hash("id")).mapInArrow(sets, f"id {kind}, shingles binary")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) whose full sets of shingles are similar enough."""
+    kind = sets.schema["id"].dataType.simpleString()
+    percent = round(similarity * 100, 6)
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -136,14 +143,11 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float, s
                 keep.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    full = stager.stage(
-        docs.where("id is not null").withColumn("hash", id_hash("id")).mapInArrow(sets, f"id {kind}, shingles binary"), f"{name}_sets"
-    )
     both = (
-        pairs.join(full.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-        .join(full.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+        pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
+        .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
     )
-    return stager.stage(both.select("a", "b", "set_a", "set_b").mapInArrow(similar, f"a {kind}, b {kind}"), f"{name}_links")
+    return both.select("a", "b", "set_a", "set_b").mapInArrow(similar, f"a {kind}, b {kind}")
 
 
 def pairs_with_centres(meetings: DataFrame) -> DataFrame:
@@ -156,66 +160,90 @@ def pairs_with_centres(meetings: DataFrame) -> DataFrame:
     return meetings.join(centres, "key").where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
 
 
-def pairs_across(meetings: DataFrame, groups: DataFrame, nodes: DataFrame, compared: DataFrame, chunks: int) -> DataFrame:
-    """Pairs that meet, are not yet connected and have signatures within the promised distance.
-
-    Meetings of the same documents count once. Large ones are cut into blocks, and each block is
-    compared with each other in a task of its own; only pairs found near enough become rows.
+def shared_shingles(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every set of ``x`` with every set of ``y``."""
+    sizes = [len(s) for s in (*x, *y)]
+    _, column, counts = np.unique(np.concatenate([*x, *y]), return_inverse=True, return_counts=True)
+    common = np.cumsum(counts > 1) - 1
+    row = np.repeat(np.arange(len(sizes)), sizes)[counts[column] > 1]
+    column = common[column[counts[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(x), len(y)), dtype=np.float32)
+    for first in range(0, int(common[-1]) + 1, 4096):
+        part = slice(*np.searchsorted(column, (first, first + 4096)))
+        held = np.zeros((len(sizes), 4096), dtype=np.float32)
+        held[row[part], column[part] - first] = 1
+        total += held[: len(x)] @ held[len(x) :].T
+    return total
+
+
+def joining_links(rows: pa.Table, percent: float) -> pa.RecordBatch:
+    """Links between the two blocks in ``rows`` that connect groups not connected before."""
+    block, i, j = (rows.column(c).to_numpy() for c in ("block", "i", "j"))
+    left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles").combine_chunks()]
+    sizes = np.array([len(s) for s in sets])
+    shared = shared_shingles([sets[k] for k in left], [sets[k] for k in right])
+    joined = {c: c for c in rows.column("component").to_pylist()}
+    component = rows.column("component").to_pylist()
+
+    def root(c: object) -> object:
+        while joined[c] != c:
+            c = joined[c]
+        return c
+
+    found = []
+    for u, v in np.argwhere(100 * shared >= percent * (sizes[left][:, None] + sizes[right] - shared)).tolist():
+        u, v = left[u], right[v]
+        if component[u] != component[v] and (x := root(component[u])) != (y := root(component[v])):
+            joined[x] = y
+            found.append((u, v))
+    u, v = np.array(found, dtype=np.int64).reshape(-1, 2).T
+    ids = rows.column("id").combine_chunks()
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(u)), ids.take(pa.array(v))], ["a", "b"])
+
+
+def links_across(compared: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between documents that met the same centre and are not connected yet.
+
+    Documents that meet have a centre in common, so its list holds them both. Lists are cut into blocks,
+    and each two blocks are compared on full sets in one task; only links that connect become rows.
     """
-    kind = nodes.schema["id"].dataType.simpleString()
-    placed = meetings.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    kind = sets.schema["id"].dataType.simpleString()
+    percent = round(similarity * 100, 6)
+    placed = (
+        compared.select(F.col("a").alias("centre"), F.col("b").alias("id")).join(groups, "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+    )
     apart = (
-        placed.groupBy("key")
-        .agg(
-            F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"),
-            F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"),
-        )
-        .where("least <> most").groupBy("members", "size").agg(F.min("key").alias("key"))
-        .select("key", F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("blocks"))
+        placed.groupBy("centre").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"))
+        .where("least <> most").select("centre", F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("blocks"))
     )
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     split = (
-        placed.select("key", "id", "component").join(apart, "key").join(nodes.select("id", "signature"), "id")
-        .withColumn("block", F.pmod(F.hash("id"), F.col("blocks"))).withColumn("other", other)
-        .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "component", "signature")
+        placed.join(apart, "centre").withColumn("block", F.pmod(F.hash("id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("centre", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "component")
+        .join(sets, "id").repartition("centre", "i", "j").sortWithinPartitions("centre", "i", "j")
     )
-    within = 2 * chunks - 1
-
-    def near(rows: pa.RecordBatch) -> pa.RecordBatch:
-        component = rows.column("component").to_pylist()
-        _, group = np.unique(np.array(component), return_inverse=True)
-        signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), "<u2").reshape(len(group), -1)
-        block, i, j = (rows.column(c).to_numpy() for c in ("block", "i", "j"))
-        a, b = [], []
-        for row in range(len(group)):
-            # Within one block each pair is met once; across two blocks, from the first of them.
-            if i[row] != j[row] and block[row] != i[row]:
-                continue
-            others = np.arange(row + 1, len(group)) if i[row] == j[row] else np.flatnonzero(block == j[row])
-            others = others[group[others] != group[row]]
-            others = others[(signatures[others] != signatures[row]).sum(axis=1) <= within]
-            a.extend([row] * len(others))
-            b.extend(others.tolist())
-        return pa.RecordBatch.from_arrays([rows.column("id").take(pa.array(x, pa.int64())) for x in (a, b)], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by key and blocks; what may go on in the next batch waits for it."""
+        """Rows come sorted by list and blocks; what may go on in the next batch waits for it."""
         rest = None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            batch = pa.Table.from_batches([b for b in (rest, batch) if b is not None]).combine_chunks().to_batches()[0]
-            labels = np.stack([batch.column(c).to_numpy() for c in ("key", "i", "j")])
-            edges = [0, *(np.flatnonzero((labels[:, 1:] != labels[:, :-1]).any(axis=0)) + 1).tolist()]
+            rows = pa.concat_tables([t for t in (rest, pa.Table.from_batches([batch])) if t is not None])
+            labels = [rows.column(c).to_numpy() for c in ("centre", "i", "j")]
+            changed = np.logical_or.reduce([x[1:] != x[:-1] for x in labels])
+            edges = [0, *(np.flatnonzero(changed) + 1).tolist()]
             for x, y in zip(edges, edges[1:]):
-                yield near(batch.slice(x, y - x))
-            rest = batch.slice(edges[-1])
+                yield joining_links(rows.slice(x, y - x), percent)
+            rest = rows.slice(edges[-1])
         if rest is not None:
-            yield near(rest)
+            yield joining_links(rest, percent)
 
-    found = split.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(compare, f"a {kind}, b {kind}")
-    found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return found.join(compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    return split.select("centre", "i", "j", "block", "id", "component", "shingles").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def link_near_copies(
@@ -242,11 +270,10 @@ def link_near_copies(
     keys = meeting_keys(equal, chunks)
     meetings = stager.stage(keys.join(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key"), "meetings")
     compared = stager.stage(pairs_with_centres(meetings), "centre_pairs")
-    links = confirmed(compared, docs, shingle_words, similarity, stager, "centre")
+    sets = stager.stage(full_sets(compared, docs, shingle_words), "full_sets")
+    links = stager.stage(confirmed(compared, sets, similarity), "links")
     groups = components(links, stager, "first_groups")
-    across = stager.stage(pairs_across(meetings, groups, equal, compared, chunks), "pairs_across")
-    rest = confirmed(across, docs, shingle_words, similarity, stager, "rest")
-    groups = components(links.union(rest), stager, "groups")
+    groups = components(links.union(links_across(compared, groups, sets, similarity)), stager, "groups")
     summary = (
         equal.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         .where("component <> last").select("set_digest", "component")
