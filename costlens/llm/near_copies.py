@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from costlens.llm.bitmaps import bit_map, id_hash, in_map
 from costlens.llm.components import components
-from costlens.llm.texts import hash_spans, mix, shingle_hashes, slices, utf8, word_spans
+from costlens.llm.texts import groups, hash_spans, mix, shingle_hashes, slices, utf8, word_spans
 from costlens.plans.staging import Stager
 
 CHUNK_SYMBOLS = 5
@@ -204,7 +204,7 @@ def joining_links(rows: pa.Table, percent: float) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([ids.take(pa.array(u)), ids.take(pa.array(v))], ["a", "b"])
 
 
-def links_across(compared: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def links_across(compared: DataFrame, connected: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links between documents that met the same centre and are not connected yet.
 
     Documents that meet have a centre in common, so its list holds them both. Lists are cut into blocks,
@@ -213,7 +213,7 @@ def links_across(compared: DataFrame, groups: DataFrame, sets: DataFrame, simila
     kind = sets.schema["id"].dataType.simpleString()
     percent = round(similarity * 100, 6)
     placed = (
-        compared.select(F.col("a").alias("centre"), F.col("b").alias("id")).join(groups, "id", "left")
+        compared.select(F.col("a").alias("centre"), F.col("b").alias("id")).join(connected, "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
     apart = (
@@ -228,20 +228,8 @@ def links_across(compared: DataFrame, groups: DataFrame, sets: DataFrame, simila
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by list and blocks; what may go on in the next batch waits for it."""
-        rest = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            rows = pa.concat_tables([t for t in (rest, pa.Table.from_batches([batch])) if t is not None])
-            labels = [rows.column(c).to_numpy() for c in ("centre", "i", "j")]
-            changed = np.logical_or.reduce([x[1:] != x[:-1] for x in labels])
-            edges = [0, *(np.flatnonzero(changed) + 1).tolist()]
-            for x, y in zip(edges, edges[1:]):
-                yield joining_links(rows.slice(x, y - x), percent)
-            rest = rows.slice(edges[-1])
-        if rest is not None:
-            yield joining_links(rest, percent)
+        for rows in groups(batches, ("centre", "i", "j")):
+            yield joining_links(rows, percent)
 
     return split.select("centre", "i", "j", "block", "id", "component", "shingles").mapInArrow(compare, f"a {kind}, b {kind}")
 
@@ -272,10 +260,10 @@ def link_near_copies(
     compared = stager.stage(pairs_with_centres(meetings), "centre_pairs")
     sets = stager.stage(full_sets(compared, docs, shingle_words), "full_sets")
     links = stager.stage(confirmed(compared, sets, similarity), "links")
-    groups = components(links, stager, "first_groups")
-    groups = components(links.union(links_across(compared, groups, sets, similarity)), stager, "groups")
+    connected = components(links, stager, "first_groups")
+    connected = components(links.union(links_across(compared, connected, sets, similarity)), stager, "groups")
     summary = (
-        equal.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        equal.join(connected, "id", "left").withColumn("component", F.coalesce("component", "id"))
         .where("component <> last").select("set_digest", "component")
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     )

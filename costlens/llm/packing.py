@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.texts import slices, utf8
+from costlens.llm.texts import groups, slices, utf8
 from costlens.llm.tokenizing import token_ids
 
 # Text of the documents packed together. A group is packed in one task's memory, and of some
@@ -84,7 +84,7 @@ def pack_documents(
     rows = docs.select(docs[id].alias("id"), docs[text].alias("text"))
     # A row also counts for its end token, so that very many empty texts still make many groups.
     total = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-    groups = max(1, math.ceil(total / GROUP_BYTES))
+    number_of_groups = max(1, math.ceil(total / GROUP_BYTES))
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -95,22 +95,24 @@ def pack_documents(
             packed = [bytes([wide]) + ids[a:b].tobytes() for a, b in zip(at, at[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("group"), pa.array(packed, pa.binary())], ["id", "group", "packed"])
 
-    def sequences(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        group = group.sort_by([("id", "ascending"), ("packed", "ascending")])  # a repeated task packs alike
+    def sequences(group: pa.Table) -> pa.RecordBatch:
         tokens = [np.frombuffer(p, "<u4" if p[0] else "<u2", offset=1) for p in group.column("packed").to_pylist()]
         sizes = np.array([len(t) + 1 for t in tokens], dtype=np.int64)
         doc, start, length, sequence, offset = pack(sizes, room)
         ends = np.array([end_id], dtype="<u4")
         ids = [np.concatenate([tokens[d][a : a + n].astype("<u4"), ends[: int(a + n == sizes[d])]]).tobytes() for d, a, n in zip(doc, start, length)]
-        return pa.table(
-            {
-                "id": group.column("id").take(pa.array(doc)), "start": start, "length": length, "doc_tokens": sizes[doc],
-                "sequence_id": (key[0].as_py() << 32) + sequence, "offset": offset, "ids": pa.array(ids, pa.binary()),
-            }
+        number = group.column("group")[0].as_py() << 32
+        columns = (start, length, sizes[doc], number + sequence, offset)
+        return pa.RecordBatch.from_arrays(
+            [group.column("id").combine_chunks().take(pa.array(doc)), *map(pa.array, columns), pa.array(ids, pa.binary())],
+            ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
         )
 
-    grouped = rows.withColumn("group", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(groups)))
-    return (
-        grouped.mapInArrow(tokenized, f"id {kind}, group long, packed binary")
-        .groupBy("group").applyInArrow(sequences, f"id {kind}, {PIECES}").withColumnRenamed("id", id)
-    )
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(sequences, groups(batches, ("group",)))
+
+    dealt = rows.withColumn("group", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(number_of_groups)))
+    tokens = dealt.mapInArrow(tokenized, f"id {kind}, group long, packed binary")
+    # Sorted by what the rows hold, so that a repeated task packs them alike.
+    tokens = tokens.repartition("group").sortWithinPartitions("group", "id", F.xxhash64("packed"))
+    return tokens.mapInArrow(packed, f"id {kind}, {PIECES}").withColumnRenamed("id", id)

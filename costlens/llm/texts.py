@@ -39,6 +39,25 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             yield batch.slice(a, b - a)
 
 
+def groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
+    """Rows that agree in the integer columns ``keys``, group by group, from batches sorted by these.
+
+    A group may span batches; of any other group nothing is held.
+    """
+    rest = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        rows = pa.concat_tables([t for t in (rest, pa.Table.from_batches([batch])) if t is not None])
+        labels = [rows.column(k).to_numpy() for k in keys]
+        edges = [0, *(np.flatnonzero(np.logical_or.reduce([x[1:] != x[:-1] for x in labels])) + 1).tolist()]
+        for a, b in zip(edges, edges[1:]):
+            yield rows.slice(a, b - a)
+        rest = rows.slice(edges[-1])
+    if rest is not None:
+        yield rest
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of ``texts`` and the offsets of each text in them; null counts as empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
