@@ -70,37 +70,37 @@ class ContextTrees:
         return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def fit_trees(texts: pa.Array, languages: np.ndarray) -> ContextTrees:
-    """Count contexts in ``texts`` of the given ``languages`` and freeze their code lengths."""
-    names, language = np.unique(languages, return_inverse=True)
-    data, offsets = utf8(texts)
-    lowered = LOWER[data]
-    used = np.union1d(np.unique(lowered), [10])
+def fit_trees(labels: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> ContextTrees:
+    """Freeze code lengths from how often each language (``labels``) has each byte after three others (``grams``)."""
+    names, language = np.unique(labels, return_inverse=True)
+    parts = (grams[:, None] >> np.array([24, 16, 8, 0])) & 255
+    used = np.union1d(np.unique(parts), [10])
     symbol = np.zeros(256, dtype=np.uint8)
     symbol[used] = np.arange(1, len(used) + 1) if len(used) < 256 else np.arange(256)
-    symbols, base = symbol[lowered].astype(np.int64), int(symbol.max()) + 1
-    context = contexts(symbols, offsets, int(symbol[10]), base)
-    spoken = np.repeat(language, np.diff(offsets))
-
-    def counted(keys: np.ndarray, size: int, where: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """Counts by language, context and symbol."""
-        places = (spoken[where] * size + keys) * base + symbols[where]
-        return np.bincount(places, minlength=len(names) * size * base).reshape(len(names), size, base)
-
-    found, occurrences = np.unique(context, return_counts=True)
-    found = found[occurrences >= NODE_OCCURRENCES]
-    place = np.minimum(np.searchsorted(found, context), max(len(found) - 1, 0))
-    long = np.flatnonzero(found[place] == context) if len(found) else np.zeros(0, np.int64)
-
-    bits = code_lengths(counted(np.zeros_like(context), 1), np.full((len(names), 1, base), 8.0))
-    bits = code_lengths(counted(context % base, base), bits)
-    bits = code_lengths(counted(context % base**2, base**2), np.tile(bits, (1, base, 1)))
+    base = int(symbol.max()) + 1
+    parts = symbol[parts].astype(np.int64)
+    context, last = parts[:, :3] @ np.array([base**2, base, 1]), parts[:, 3]
+
+    found, at = np.unique(context, return_inverse=True)
+    often = np.bincount(at, weights=counts, minlength=len(found)) >= NODE_OCCURRENCES
+    row = np.cumsum(often) - 1
+    found = found[often]
     node = np.tile(np.arange(base**2), base)
-    if len(found):
-        longer = code_lengths(counted(place[long], len(found), long), bits[:, found % base**2])
-        node[found] = base**2 + np.arange(len(found))
-        bits = np.concatenate([bits, longer], axis=1)
-    return ContextTrees(names.tolist(), symbol, node.astype(np.int32), np.ascontiguousarray(bits.reshape(len(names), -1).T, dtype=np.float32))
+    node[found] = base**2 + np.arange(len(found))
+
+    bits = np.zeros(((base**2 + len(found)) * base, len(names)), dtype=np.float32)
+    for k in range(len(names)):
+        spoken = language == k
+
+        def counted(keys: np.ndarray, size: int, rows: np.ndarray = spoken) -> np.ndarray:
+            return np.bincount(keys[rows] * base + last[rows], weights=counts[rows], minlength=size * base).reshape(size, base).astype(np.float32)
+
+        shorter = code_lengths(counted(np.zeros_like(context), 1), np.full((1, base), 8, dtype=np.float32))
+        shorter = code_lengths(counted(context % base, base), shorter)
+        shorter = code_lengths(counted(context % base**2, base**2), np.tile(shorter, (base, 1)))
+        longest = code_lengths(counted(row[at], len(found), spoken & often[at]), shorter[found % base**2])
+        bits[:, k] = np.concatenate([shorter, longest]).reshape(-1)
+    return ContextTrees(names.tolist(), symbol, node.astype(np.int32), bits)
 
 
 def fit_languages(
@@ -108,12 +108,25 @@ def fit_languages(
 ) -> ContextTrees:
     """Fit on at most ``rows_per_language`` documents of each language named in ``docs``.
 
-    Rows with a null id, text or language are left out. Without any rows every text is coded alike.
+    Rows with a null id, text or language are left out; without any other rows every text is ``und``. Contexts are
+    counted by tasks, and the driver gets one row for each that occurs.
     """
-    rows = docs.select(docs[id].alias("id"), docs[text].alias("text"), docs[language].alias("label")).where("text is not null")
-    sample = labelled_sample(rows.select("id", "text"), rows.select("id", "label"), rows_per_language, per_label=True).toArrow()
-    sample = sample.sort_by("id").combine_chunks()
-    return fit_trees(pa.array(sample.column("text").to_pylist(), pa.string()), np.array(sample.column("label").to_pylist(), dtype=str))
+    rows = docs.select(docs[id].alias("id"), docs[text].alias("text"), docs[language].cast("string").alias("label")).where("text is not null")
+    sample = labelled_sample(rows.select("id", "text"), rows.select("id", "label"), rows_per_language, per_label=True)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, offsets = utf8(batch.column("text"))
+            lowered = LOWER[data].astype(np.int64)
+            names, spoken = np.unique(batch.column("label").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
+            keys = np.repeat(spoken, np.diff(offsets)) << 32 | contexts(lowered, offsets, 10, 256) << 8 | lowered
+            keys, counts = np.unique(keys, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names[keys >> 32], pa.string()), pa.array(keys & (1 << 32) - 1), pa.array(counts)], ["label", "gram", "count"]
+            )
+
+    grams = sample.mapInArrow(counted, "label string, gram long, count long").groupBy("label", "gram").agg(F.sum("count").alias("count")).toArrow()
+    return fit_trees(np.array(grams.column("label").to_pylist(), dtype=str), *(grams.column(c).to_numpy() for c in ("gram", "count")))
 
 
 def identify_languages(docs: DataFrame, trees: ContextTrees, id: str = "doc_id", text: str = "text") -> DataFrame:
