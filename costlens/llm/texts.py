@@ -21,8 +21,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 # Texts are worked on in slices of about this many bytes, whatever size the batches have.
-SLICE_BYTES = 4 << 20
-_BLOCK = 1 << 20
+SLICE_BYTES = 2 << 20
+_BLOCK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 

@@ -149,8 +149,11 @@ def fit_toxicity(
     rows = chosen.mapInArrow(listed, f"id {kind}, label long, features array<int>").toArrow().sort_by("id").combine_chunks()
     grade = rows.column("label").to_numpy()
     lists = rows.column("features").combine_chunks()
-    feature = lists.flatten().to_numpy().astype(np.int64)
-    text_number = np.repeat(np.arange(len(grade)), lists.value_lengths().to_numpy())
+    feature = lists.flatten().to_numpy()
+    text_number = np.repeat(np.arange(len(grade), dtype=np.int32), lists.value_lengths().to_numpy())
+    # Most features are words of one document: without them little is left to hold in memory.
+    common = np.bincount(feature, minlength=1 << FEATURE_BITS)[feature] >= FEATURE_DOCUMENTS
+    feature, text_number = feature[common], text_number[common]
     return fit_ordinal(grade if graded else severity_grades(grade, text_number, feature), text_number, feature)
 
 
