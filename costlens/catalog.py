@@ -372,10 +372,8 @@ def float_faithful_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- incremental runs and publication -------------------------------------------------------
 def _output_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for published output under the cluster's shared checkpoint folder (or,
-    when none is configured, under the warehouse folder)."""
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{root}/costlens-{name}-{uuid.uuid4().hex}"
+    """A fresh folder for published output under the cluster's shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/costlens-{name}-{uuid.uuid4().hex}"
 
 
 def _stale(spark: SparkSession, data_dir: str) -> DataFrame:

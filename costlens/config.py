@@ -50,7 +50,6 @@ class AttributionConfig:
     # Variants of the reference behaviour, off by default.
     volume_hour: str = "first"  # "first" or "nearest" machine hour for volume lines
     runner_policy: str = "prefix"  # "prefix" drops all runners after an unresolved one; "skip" drops it alone
-    broadcast_row_limit: int = 200_000
     # Use saved log lookups (misses included) instead of searching the logs again.
     use_lookup_cache: bool = False
     extra: dict = field(default_factory=dict)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from costlens.config import AttributionConfig
 from costlens.functions.money import AMOUNT_TYPE, to_units, units_to_amount, weighted_split
 from costlens.operators.resolve import overlap_us
-from costlens.plans.staging import broadcast_if_small
 
 ALLOCATION_COLUMNS = (
     "period",
@@ -429,14 +428,17 @@ def project_cache_usage(inventory: DataFrame) -> DataFrame:
     )
 
 
+# Parts that the lines of one cache bucket are dealt out over to meet the project list.
+CACHE_PARTS = 64
+
+
 def allocate_cache(classified: DataFrame, inventory: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """Each cache storage line split among the bucket's projects by stored bytes.
 
     Each project's share is ``units * bytes div total`` and the lowest project id with bytes takes
     what truncation leaves (the shared exact split, one window per line). The result is one row
-    per (line, project) by definition, so this is a product: cache storage lines (daily charges of
-    one bucket) are few per period, so after a count confirms it they are the broadcast side and
-    the project list is streamed, distributed, against them.
+    per (line, project) by definition. Lines are dealt out over ``CACHE_PARTS`` parts and the project
+    list is repeated for each, so the join is an equality at any size and every task makes its part.
     """
     lines = classified.filter(F.col("route") == "cache").drop("project_id").withColumn("_units", to_units(F.col("cost")))
     sizes = inventory.groupBy("project_id").agg(F.sum("size").cast("bigint").alias("_bytes"))
@@ -449,9 +451,8 @@ def allocate_cache(classified: DataFrame, inventory: DataFrame, cfg: Attribution
     if total <= 0:
         return unalloc
     payable = lines.withColumn("_total", F.lit(total)).withColumn("_first", F.lit(stats["first"]))
-    pairs = sizes.withColumn("resource_id", F.lit(cfg.cache_bucket)).join(
-        broadcast_if_small(payable, cfg.broadcast_row_limit), "resource_id"
-    )
+    parts = F.explode(F.sequence(F.lit(0), F.lit(CACHE_PARTS - 1)))
+    pairs = payable.withColumn("_part", F.pmod(F.hash("line_key"), F.lit(CACHE_PARTS))).join(sizes.withColumn("_part", parts), "_part")
     # The lowest project id holding bytes takes what truncation leaves.
     first = [(F.col("project_id") == F.col("_first")).desc(), F.col("project_id")]
     split = weighted_split(pairs, ["line_key"], "_units", "_bytes", first)
@@ -591,7 +592,7 @@ pools AS (SELECT period, usage_start, sum(cost) AS pool_cost, min(nat_id) AS nat
                  count(*) AS lines FROM lines WHERE route = 'nat' GROUP BY ALL),
 w AS ({_WINDOWS}),
 ips AS ({_POD_IPS}),
-flows AS (SELECT ts, log_stream, CASE WHEN regexp_matches(p[1], '^-?[0-9]{{1,18}}$') THEN p[1]::BIGINT END AS bytes,
+flows AS (SELECT ts, log_stream, CASE WHEN regexp_matches(p[1], '^-?[0-9]+$') THEN TRY_CAST(p[1] AS BIGINT) END AS bytes,
                  nullif(p[2], '-') AS dst_addr, nullif(p[3], '-') AS src_addr
           FROM (SELECT ts, log_stream, string_split(message, ' ') AS p FROM flow_records)
           WHERE len(p) = 11 AND NOT list_contains(p, '')),

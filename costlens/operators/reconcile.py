@@ -121,7 +121,8 @@ def attribution_issues(
     no_ip = pod_ips.filter(F.col("pod_ip").isNull()).select("pod_name", F.col("window_start").alias("clamped_start"), "window_end")
     no_ip_lines = pods.join(pod_windows, hour).join(no_ip, ["pod_name", "clamped_start", "window_end"])
 
-    expired = classified.join(windows.filter(F.col("expired")).select(*hour), hour)
+    # Only machine and pod hours are looked up in the logs; other lines of their hour lose nothing.
+    expired = inst.unionByName(pods).join(windows.filter(F.col("expired")).select(*hour), hour)
 
     extra = classified.filter(F.col("route") == "nat").join(
         pools.filter(F.col("extra_gateways")).select("period", "usage_start"), ["period", "usage_start"]

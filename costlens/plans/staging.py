@@ -3,25 +3,31 @@
 A stage that feeds several branches (parsed events, classified lines, job lists, the ledger) is
 written once as Parquet under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)
 and read back. That cuts the lineage, so a lost executor recomputes from the written table and not
-from the raw logs, and it gives the optimizer real file sizes for its join choices. Without a
-configured folder the stage is only persisted in executor memory and disk.
+from the raw logs, and it gives the optimizer real file sizes for its join choices.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, or the context's checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, or the context's checkpoint folder.
+
+    Where neither is set, a session in one local process gets a temporary folder; on a cluster, whose
+    machines do not share such folders, this is an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/") if root else None
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="costlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    return root.rstrip("/")
 
 
 class Stager:
@@ -30,7 +36,7 @@ class Stager:
     def __init__(self, spark: SparkSession, enabled: bool = True):
         self.spark = spark
         root = checkpoint_root(spark) if enabled else None
-        self.folder = f"{root}/costlens-{uuid.uuid4().hex}" if root else None
+        self.folder = f"{root}/costlens-{uuid.uuid4().hex}" if root else None  
         self.enabled = enabled
 
     def remove(self) -> None:
@@ -50,8 +56,6 @@ class Stager:
         """
         if not self.enabled:
             return df
-        if self.folder is None:
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
         path = f"{self.folder}/{name}"
         if partition_by:
             # Cluster rows by folder so each folder gets few files; adaptive execution still
@@ -66,11 +70,3 @@ class Stager:
             read = read.schema(df.schema)
         return read.parquet(path).select(*df.columns)
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast only after counting that it has at most ``max_rows`` rows.
-
-    Used where a side is small by the nature of the data (one storage line per bucket and day)
-    but not by a fixed table: beyond the bound the join is left to the optimizer, which shuffles.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -4,51 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-S = T.StringType()
-_CORRUPT = "_corrupt"
-
-# Only the paths attribution reads; Spark prunes everything else while parsing.
-MESSAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("verb", S),
-        T.StructField(
-            "user",
-            T.StructType(
-                [
-                    T.StructField("username", S),
-                    T.StructField("extra", T.StructType([T.StructField("sessionName", T.ArrayType(S))])),
-                ]
-            ),
-        ),
-        T.StructField("objectRef", T.StructType([T.StructField("namespace", S), T.StructField("name", S)])),
-        T.StructField(
-            "requestObject",
-            T.StructType(
-                [
-                    T.StructField("target", T.StructType([T.StructField("name", S)])),
-                    T.StructField("status", T.StructType([T.StructField("podIP", S)])),
-                    T.StructField(
-                        "metadata",
-                        T.StructType(
-                            [
-                                T.StructField(
-                                    "labels",
-                                    T.StructType([T.StructField("job_id", S), T.StructField("pipeline_id", S)]),
-                                )
-                            ]
-                        ),
-                    ),
-                ]
-            ),
-        ),
-        T.StructField(
-            "responseObject", T.StructType([T.StructField("metadata", T.StructType([T.StructField("name", S)]))])
-        ),
-        T.StructField(_CORRUPT, S),
-    ]
-)
+# Where each field stands in a message. A path that is absent, or of another shape, gives null.
+FIELD_PATHS = {
+    "verb": "$.verb",
+    "username": "$.user.username",
+    "session_name": "$.user.extra.sessionName[0]",
+    "namespace": "$.objectRef.namespace",
+    "object_name": "$.objectRef.name",
+    "target_name": "$.requestObject.target.name",
+    "pod_ip": "$.requestObject.status.podIP",
+    "job_id": "$.requestObject.metadata.labels.job_id",
+    "pipeline_id": "$.requestObject.metadata.labels.pipeline_id",
+    "response_name": "$.responseObject.metadata.name",
+}
 
 EVENT_COLUMNS = (
     "event_id",
@@ -68,16 +37,11 @@ EVENT_COLUMNS = (
 
 
 def _parsed(audit_events: DataFrame) -> DataFrame:
-    msg = F.from_json(
-        F.col("message"),
-        MESSAGE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
-    trimmed = F.trim(F.col("message"))
-    is_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return audit_events.withColumn("_m", msg).withColumn(
-        "_ok", is_object & F.col("_m").isNotNull() & F.col(f"_m.{_CORRUPT}").isNull()
-    )
+    """Messages with ``_ok``, true where the text is exactly one JSON object, whatever its fields hold."""
+    message = F.col("message")
+    one_value = F.json_array_length(F.concat(F.lit("["), message, F.lit("]"))) == 1
+    is_object = F.btrim(message, F.lit(" \t\r\n")).startswith("{")
+    return audit_events.withColumn("_ok", F.coalesce(is_object & one_value, F.lit(False)))
 
 
 def parse_audit_events(audit_events: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -87,22 +51,12 @@ def parse_audit_events(audit_events: DataFrame, dedupe: bool = True) -> DataFram
     (map-side) de-duplication, so even a huge group of copies costs one row per task.
     ``dedupe=False`` keeps copies, for consumers that are insensitive to them.
     """
-    parsed = _parsed(audit_events).filter("_ok")
-    m = F.col("_m")
+    parsed = _parsed(audit_events).filter("_ok").withColumn("_m", F.try_parse_json("message"))
     typed = parsed.select(
         F.col("event_id").cast("bigint").alias("event_id"),
         F.col("ts").cast("timestamp").alias("ts"),
         "log_stream",
-        m["verb"].alias("verb"),
-        m["user"]["username"].alias("username"),
-        F.get(m["user"]["extra"]["sessionName"], 0).alias("session_name"),
-        m["objectRef"]["namespace"].alias("namespace"),
-        m["objectRef"]["name"].alias("object_name"),
-        m["requestObject"]["target"]["name"].alias("target_name"),
-        m["requestObject"]["status"]["podIP"].alias("pod_ip"),
-        m["requestObject"]["metadata"]["labels"]["job_id"].alias("job_id"),
-        m["requestObject"]["metadata"]["labels"]["pipeline_id"].alias("pipeline_id"),
-        m["responseObject"]["metadata"]["name"].alias("response_name"),
+        *(F.try_variant_get("_m", path, "string").alias(name) for name, path in FIELD_PATHS.items()),
     )
     return typed.dropDuplicates(["event_id"]) if dedupe else typed
 

@@ -37,7 +37,7 @@ def parse_flow_records(flow_records: DataFrame) -> DataFrame:
     """One typed row per well-formed flow line; repeated rows stay separate rows."""
     raw_bytes = _field(0)
     fields = [
-        F.when(raw_bytes.rlike(r"^-?[0-9]{1,18}$"), raw_bytes.cast("bigint")).alias("bytes"),
+        F.when(raw_bytes.rlike(r"^-?[0-9]+$"), raw_bytes.try_cast("bigint")).alias("bytes"),
         *[_field(i).alias(name) for i, name in enumerate(FIELDS) if i > 0],
     ]
     stream = F.col("log_stream")
@@ -76,7 +76,7 @@ WITH s AS (SELECT ts, log_stream, string_split(message, ' ') AS p FROM flow_reco
 SELECT ts, log_stream,
        CASE WHEN contains(log_stream, '-') THEN regexp_extract(log_stream, '^(.*)-', 1) END AS eni,
        CASE WHEN contains(log_stream, '-') THEN regexp_extract(log_stream, '-([^-]*)$', 1) END AS stream_kind,
-       CASE WHEN regexp_matches(p[1], '^-?[0-9]{1,18}$') THEN p[1]::BIGINT END AS bytes,
+       CASE WHEN regexp_matches(p[1], '^-?[0-9]+$') THEN TRY_CAST(p[1] AS BIGINT) END AS bytes,
        nullif(p[2], '-') AS dst_addr, nullif(p[3], '-') AS src_addr, nullif(p[4], '-') AS pkt_dst_addr,
        nullif(p[5], '-') AS pkt_src_addr, nullif(p[6], '-') AS log_status, nullif(p[7], '-') AS instance_id,
        nullif(p[8], '-') AS pkt_src_service, nullif(p[9], '-') AS pkt_dst_service,

@@ -85,7 +85,9 @@ def ingest_audit_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_audit_events(batch).withColumn("event_date", utc_date(F.col("ts")))
         if _exists(spark, table):
-            earlier = spark.read.parquet(table).filter(F.col("batch_id") != batch_id)
+            # A first batch without any valid event leaves no files to infer the columns from.
+            kept = spark.read.schema(parsed.schema.add("batch_id", "long")).parquet(table)
+            earlier = kept.filter(F.col("batch_id") != batch_id)
             dates = parsed.select("event_date").distinct()
             seen = earlier.join(F.broadcast(dates), "event_date", "left_semi").select("event_date", "event_id")
             parsed = parsed.join(seen, ["event_date", "event_id"], "left_anti")

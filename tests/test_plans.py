@@ -36,16 +36,7 @@ def test_every_stage_and_report_plan(spark, sf001):
     }
     plans = {**run.stager.plans, **reports}
     assert {"events", "classified", "windows", "resource_jobs", "nat_matches", "allocations", "ledger"} <= set(plans)
-    # The cache split returns one row per (cache storage line, project) by definition: its product
-    # of the few count-checked daily lines (broadcast) with the streamed project sizes is the one
-    # nested-loop join a run may contain.
-    allowed = {"allocations": 1}
-    bad = [
-        (name, b) for name, text in plans.items() for b in FORBIDDEN
-        if text.count(b) > (allowed.get(name, 0) if b == "BroadcastNestedLoopJoin" else 0)
-    ]
-    assert bad == []
-    assert "BroadcastNestedLoopJoin BuildRight, Inner" in plans["allocations"]
+    assert [(name, b) for name, text in plans.items() for b in FORBIDDEN if b in text] == []
 
 
 def test_audit_scan_reads_only_needed_columns(spark, sf001):
