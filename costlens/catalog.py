@@ -150,13 +150,13 @@ def lookup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_hostnames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).hostnames.select("resource_id", "usage_start", "usage_end", "hostname")
+    return _run(spark, data_dir).hostnames.select("resource_id", "usage_start", "usage_end", "hostname").distinct()
 
 
 def resolve_runners(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).runners.select(
         "resource_id", "usage_start", "hostname", "runner_name", "runner_project_id", "first_seen", F.col("runner_rank").cast("int")
-    )
+    ).distinct()
 
 
 def resolve_ci_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,13 +166,13 @@ def resolve_ci_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def resource_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).resource_jobs.select(
         "resource_id", "usage_start", F.col("job_rank").cast("int"), "project_id", "pipeline_id", "job_id"
-    )
+    ).distinct()
 
 
 def runner_skip_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, runner_policy="skip").resource_jobs.select(
         "resource_id", "usage_start", F.col("job_rank").cast("int"), "project_id", "pipeline_id", "job_id"
-    )
+    ).distinct()
 
 
 def attach_job_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def attach_job_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).job_overlaps.select(
         "resource_id", "usage_start", "usage_end", F.col("job_rank").cast("int"), "job_id", "overlap_us"
-    )
+    ).distinct()
 
 
 def resolve_pod_ips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +253,8 @@ def nat_hourly_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_network_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).job_bytes
+    hours = _run(spark, data_dir).job_bytes.groupBy("usage_start", "project_id", "pipeline_id", "job_id")
+    return hours.agg(F.sum("bytes").cast("bigint").alias("bytes"))
 
 
 def allocate_nat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,7 @@ def split_by_run_time(lines: DataFrame, jobs: DataFrame, times: DataFrame) -> Da
     remainder; if no job overlaps, the first job pays all.
     """
     j = jobs.select(
+        "period",
         F.col("resource_id").alias("_jr"),
         F.col("usage_start").alias("_jh"),
         "job_rank",
@@ -80,7 +81,7 @@ def split_by_run_time(lines: DataFrame, jobs: DataFrame, times: DataFrame) -> Da
         "job_id",
     )
     rows = (
-        lines.drop("project_id").join(j, ["_jr", "_jh"])
+        lines.drop("project_id").join(j, ["period", "_jr", "_jh"])
         .join(times, ["job_id", "project_id"], "left")
         .withColumn("_weight", overlap_us(F.col("usage_start"), F.col("usage_end"), F.col("_js"), F.col("_je")))
         .withColumn("_units", to_units(F.col("cost")))
@@ -90,7 +91,7 @@ def split_by_run_time(lines: DataFrame, jobs: DataFrame, times: DataFrame) -> Da
 
 
 def _hours_with_jobs(jobs: DataFrame) -> DataFrame:
-    return jobs.select(F.col("resource_id").alias("_jr"), F.col("usage_start").alias("_jh")).distinct()
+    return jobs.select("period", F.col("resource_id").alias("_jr"), F.col("usage_start").alias("_jh")).distinct()
 
 
 def allocate_with_jobs(lines: DataFrame, jobs: DataFrame, times: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def allocate_with_jobs(lines: DataFrame, jobs: DataFrame, times: DataFrame) -> D
     job_rows = _rows(
         shared, "job", None, F.col("share"), F.col("project_id"), F.col("pipeline_id"), F.col("job_id")
     )
-    idle = lines.join(_hours_with_jobs(jobs), ["_jr", "_jh"], "left_anti")
+    idle = lines.join(_hours_with_jobs(jobs), ["period", "_jr", "_jh"], "left_anti")
     return job_rows.unionByName(_rows(idle, "base", F.col("default_key"), F.col("cost")))
 
 
@@ -242,12 +243,13 @@ def float_split_by_run_time(lines: DataFrame, jobs: DataFrame, times: DataFrame)
     has time in the slot, the first job pays everything.
     """
     j = jobs.select(
-        F.col("resource_id").alias("_jr"), F.col("usage_start").alias("_jh"), "job_rank", "project_id", "pipeline_id", "job_id"
+        "period",
+        "period", F.col("resource_id").alias("_jr"), F.col("usage_start").alias("_jh"), "job_rank", "project_id", "pipeline_id", "job_id"
     )
     w = Window.partitionBy("_jr", "_jh", "line_key")
     rows = (
         lines.drop("project_id")
-        .join(j, ["_jr", "_jh"])
+        .join(j, ["period", "_jr", "_jh"])
         .join(times, ["job_id", "project_id"], "left")
         .withColumn("_t", overlap_us(F.col("usage_start"), F.col("usage_end"), F.col("_js"), F.col("_je")).cast("double"))
         .withColumn("_c", F.col("cost").cast("double"))
@@ -275,11 +277,11 @@ def float_job_costs(
             "period", "project_id", "pipeline_id", "job_id", F.col("amount").cast("double").alias("amount")
         )
     )
-    totals = job_bytes.groupBy("usage_start").agg(F.sum("bytes").alias("_tb"))
+    totals = job_bytes.groupBy("period", "usage_start").agg(F.sum("bytes").alias("_tb"))
     parts.append(
         nat_pools.select("period", "usage_start", "pool_cost")
-        .join(job_bytes, "usage_start")
-        .join(totals, "usage_start")
+        .join(job_bytes, ["period", "usage_start"])
+        .join(totals, ["period", "usage_start"])
         .filter(F.col("_tb") > 0)
         .select(
             "period", "project_id", "pipeline_id", "job_id",
@@ -295,10 +297,10 @@ def float_job_costs(
 def allocate_pods(classified: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each pod line wholly to its pod's job; without a job, unallocated under its resource key."""
     pod_jobs = jobs.filter(F.col("job_rank") == 1).select(
-        "resource_id", "usage_start", "project_id", "pipeline_id", "job_id", F.lit(True).alias("_has_job")
+        "period", "resource_id", "usage_start", "project_id", "pipeline_id", "job_id", F.lit(True).alias("_has_job")
     )
     pods = classified.filter(F.col("route") == "fargate").drop("project_id")
-    joined = pods.join(pod_jobs, ["resource_id", "usage_start"], "left")
+    joined = pods.join(pod_jobs, ["period", "resource_id", "usage_start"], "left")
     has = F.coalesce(F.col("_has_job"), F.lit(False))
     return joined.select(
         "period",
@@ -342,8 +344,8 @@ def transfer_lines(classified: DataFrame, pod_ips: DataFrame, windows: DataFrame
         classified.filter((F.col("route") == "fargate") & F.col("usage_type").contains(cfg.transfer_usage_marker))
         .select("period", "line_key", "line_item_id", "resource_id", "usage_start", "usage_end", "pod_name")
         .join(
-            windows.filter(~F.col("expired")).select("resource_id", "usage_start", "usage_end", "clamped_start", "window_end"),
-            ["resource_id", "usage_start", "usage_end"],
+            windows.filter(~F.col("expired")).select("period", "resource_id", "usage_start", "usage_end", "clamped_start", "window_end"),
+            ["period", "resource_id", "usage_start", "usage_end"],
         )
         .join(addr, ["pod_name", "clamped_start", "window_end"])
         .drop("clamped_start", "window_end")
@@ -352,26 +354,26 @@ def transfer_lines(classified: DataFrame, pod_ips: DataFrame, windows: DataFrame
 
 def job_network_bytes(matches: DataFrame, jobs: DataFrame) -> DataFrame:
     """Gateway bytes per job and hour, counted once per transfer line that matched them."""
-    pod_jobs = jobs.filter(F.col("job_rank") == 1).select("resource_id", "usage_start", "project_id", "pipeline_id", "job_id")
+    pod_jobs = jobs.filter(F.col("job_rank") == 1).select("period", "resource_id", "usage_start", "project_id", "pipeline_id", "job_id")
     return (
         matches.filter(F.col("bytes").isNotNull())
-        .join(pod_jobs, ["resource_id", "usage_start"])
-        .groupBy("usage_start", "project_id", "pipeline_id", "job_id")
+        .join(pod_jobs, ["period", "resource_id", "usage_start"])
+        .groupBy("period", "usage_start", "project_id", "pipeline_id", "job_id")
         .agg(F.sum("bytes").cast("bigint").alias("bytes"))
     )
 
 
 def allocate_nat(pools: DataFrame, job_bytes: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """Each hour's pool split among pod jobs by gateway bytes; otherwise to base as NAT traffic."""
-    totals = job_bytes.groupBy("usage_start").agg(F.sum("bytes").alias("_total")).filter(F.col("_total") > 0)
+    totals = job_bytes.groupBy("period", "usage_start").agg(F.sum("bytes").alias("_total")).filter(F.col("_total") > 0)
     pool = pools.select(
         "period",
         "usage_start",
         "pool_cost",
         F.concat(F.lit("nat:"), F.col("period"), F.lit(":"), F.unix_micros("usage_start").cast("string")).alias("line_key"),
     )
-    shared_pools = pool.join(totals.select("usage_start"), "usage_start", "left_semi")
-    rows = shared_pools.join(job_bytes, "usage_start").withColumn("_units", to_units(F.col("pool_cost")))
+    shared_pools = pool.join(totals.select("period", "usage_start"), ["period", "usage_start"], "left_semi")
+    rows = shared_pools.join(job_bytes, ["period", "usage_start"]).withColumn("_units", to_units(F.col("pool_cost")))
     split = weighted_split(
         rows,
         ["period", "usage_start"],
@@ -394,7 +396,7 @@ def allocate_nat(pools: DataFrame, job_bytes: DataFrame, cfg: AttributionConfig)
         units_to_amount(F.col("amount_units")).alias("amount"),
         F.col("pool_cost").cast("decimal(28,10)").alias("line_cost"),
     )
-    base_rows = pool.join(totals.select("usage_start"), "usage_start", "left_anti").select(
+    base_rows = pool.join(totals.select("period", "usage_start"), ["period", "usage_start"], "left_anti").select(
         "period",
         "line_key",
         null_str().alias("line_item_id"),

@@ -100,7 +100,7 @@ def attribution_issues(
     unconsumed: DataFrame,
 ) -> DataFrame:
     """Count, by reason, the subjects whose attribution fell back or failed, with the cost concerned."""
-    hour = ["resource_id", "usage_start", "usage_end"]
+    hour = ["period", "resource_id", "usage_start", "usage_end"]
     hour_id = F.concat_ws("|", "resource_id", F.unix_micros("usage_start").cast("string"), F.unix_micros("usage_end").cast("string"))
     inst = classified.filter(F.col("route") == "instance")
     pods = classified.filter(F.col("route") == "fargate")

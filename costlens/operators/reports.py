@@ -133,7 +133,7 @@ def machine_busy_share(classified: DataFrame, jobs: DataFrame, times: DataFrame)
         .select("resource_id", "usage_start", "usage_end")
         .distinct()
     )
-    rows = hours.join(jobs.select("resource_id", "usage_start", "job_id", "project_id"), ["resource_id", "usage_start"]).join(
+    rows = hours.join(jobs.select("resource_id", "usage_start", "job_id", "project_id").distinct(), ["resource_id", "usage_start"]).join(
         times, ["job_id", "project_id"], "left"
     )
     start_us, end_us = micros(F.col("usage_start")), micros(F.col("usage_end"))
@@ -339,10 +339,10 @@ def unlabelled_runners(runners: DataFrame, ci_ids: DataFrame, classified: DataFr
         "period", F.col("runner_project_id").alias("project_id"), F.col("runner_name").alias("pod_name"),
         F.lit(None).cast("string").alias("line_key"), F.lit(0).cast("decimal(28,10)").alias("cost"),
     )
-    pod_windows = windows.filter(~F.col("expired")).select("resource_id", "usage_start", "usage_end", "clamped_start", "window_end")
+    pod_windows = windows.filter(~F.col("expired")).select("period", "resource_id", "usage_start", "usage_end", "clamped_start", "window_end")
     pods = (
         classified.filter((F.col("route") == "fargate") & F.col("project_id").isNotNull() & F.col("pod_name").isNotNull())
-        .join(pod_windows, ["resource_id", "usage_start", "usage_end"])
+        .join(pod_windows, ["period", "resource_id", "usage_start", "usage_end"])
         .join(missing, ["pod_name", "clamped_start", "window_end"], "left_semi")
         .select("period", "project_id", "pod_name", "line_key", "cost")
     )

@@ -18,8 +18,8 @@ from costlens.config import AttributionConfig
 from costlens.functions.text import project_from_name
 from costlens.functions.timeutil import HOUR_US, hour_bucket, hour_buckets, micros, shift_hours
 
-HOUR_KEYS = ["resource_id", "usage_start"]
-LINE_HOUR = ["resource_id", "usage_start", "usage_end"]
+HOUR_KEYS = ["period", "resource_id", "usage_start"]
+LINE_HOUR = ["period", "resource_id", "usage_start", "usage_end"]
 
 
 def _as_of(cfg: AttributionConfig) -> Column:
@@ -44,7 +44,7 @@ def lookup_windows(classified: DataFrame, log_groups: DataFrame, cfg: Attributio
     """Padded log-search window of each billed machine or pod hour, with expiry and clamping."""
     hours = (
         classified.filter(F.col("route").isin("instance", "fargate"))
-        .select("period", "route", *LINE_HOUR)
+        .select("route", *LINE_HOUR)
         .distinct()
     )
     created_us, retention = cluster_log_group(log_groups, cfg.cluster_log_group)
@@ -63,7 +63,7 @@ def lookup_windows(classified: DataFrame, log_groups: DataFrame, cfg: Attributio
         .withColumn("window_end", we)
         .withColumn("expired", expired)
         .withColumn("clamped_start", F.when(~F.col("expired"), clamped))
-        .select("period", "route", *LINE_HOUR, "window_start", "window_end", "clamped_start", "expired")
+        .select("route", *LINE_HOUR, "window_start", "window_end", "clamped_start", "expired")
     )
 
 
@@ -85,7 +85,7 @@ def resolve_hostnames(windows: DataFrame, events: DataFrame) -> DataFrame:
         hour_bucket(F.col("ts")).alias("_hb"),
     )
     found = (
-        _explode_window(inst.select("period", *LINE_HOUR, "window_start", "window_end"), "window_start", "window_end")
+        _explode_window(inst.select(*LINE_HOUR, "window_start", "window_end"), "window_start", "window_end")
         .join(node_events, ["resource_id", "_hb"])
         .filter(F.col("_ts").between(F.col("window_start"), F.col("window_end")))
         .groupBy(*LINE_HOUR)
@@ -93,7 +93,7 @@ def resolve_hostnames(windows: DataFrame, events: DataFrame) -> DataFrame:
     )
     parts = F.split(F.col("_user"), ":", -1)
     return (
-        inst.select("period", *LINE_HOUR, "window_start", "window_end", "clamped_start", "expired")
+        inst.select(*LINE_HOUR, "window_start", "window_end", "clamped_start", "expired")
         .join(found, LINE_HOUR, "left")
         .withColumn("hostname", F.when(F.size(parts) >= 3, F.get(parts, 2)))
         .drop("_user")
@@ -115,7 +115,7 @@ def runner_candidates(hostnames: DataFrame, events: DataFrame) -> DataFrame:
         _explode_window(hosts, "clamped_start", "window_end")
         .join(binds, ["hostname", "_hb"])
         .filter(F.col("_ts").between(F.col("clamped_start"), F.col("window_end")))
-        .groupBy("period", *LINE_HOUR, "hostname", "window_start", "window_end", "clamped_start", "runner_name")
+        .groupBy(*LINE_HOUR, "hostname", "window_start", "window_end", "clamped_start", "runner_name")
         .agg(F.min("_ts").alias("first_seen"))
         .withColumn("runner_project_id", project_from_name(F.col("runner_name")))
         # Position in a saved runner list (see costlens.plans.cached); searched runners have none.
@@ -209,7 +209,6 @@ def resource_jobs(
         unresolved = F.sum(F.when(F.col("job_id").isNull(), 1).otherwise(0)).over(by_rank)
         machine = machine.withColumn("_unresolved", unresolved).filter(F.col("_unresolved") == 0)
     machine_jobs = machine.select(
-        "period",
         *HOUR_KEYS,
         F.col("runner_rank").cast("bigint").alias("_order"),
         F.col("runner_project_id").alias("project_id"),
@@ -218,16 +217,16 @@ def resource_jobs(
     )
     pods = (
         classified.filter((F.col("route") == "fargate") & F.col("pod_name").isNotNull())
-        .select("period", *LINE_HOUR, "pod_name", "project_id")
+        .select(*LINE_HOUR, "pod_name", "project_id")
         .distinct()
         .join(windows.filter(~F.col("expired")).select(*LINE_HOUR, "clamped_start", "window_end"), LINE_HOUR)
         .join(ids.withColumnRenamed("window_start", "clamped_start"), ["pod_name", "clamped_start", "window_end"])
         .filter(F.col("job_id").isNotNull() & F.col("pipeline_id").isNotNull())
-        .select("period", *HOUR_KEYS, F.lit(1).cast("bigint").alias("_order"), "project_id", "pipeline_id", "job_id")
+        .select(*HOUR_KEYS, F.lit(1).cast("bigint").alias("_order"), "project_id", "pipeline_id", "job_id")
     )
     jobs = machine_jobs.unionByName(pods)
     first_seen = (
-        jobs.groupBy("period", *HOUR_KEYS, "project_id", "pipeline_id", "job_id").agg(F.min("_order").alias("_order"))
+        jobs.groupBy(*HOUR_KEYS, "project_id", "pipeline_id", "job_id").agg(F.min("_order").alias("_order"))
     )
     rank = Window.partitionBy(*HOUR_KEYS).orderBy("_order", "project_id", "pipeline_id", "job_id")
     return first_seen.withColumn("job_rank", F.row_number().over(rank)).drop("_order")

@@ -152,15 +152,15 @@ class Attribution:
     @cached_property
     def shared_jobs(self) -> DataFrame:
         """Jobs of elastic machine hours that have two or more jobs."""
-        inst = self.classified.filter(F.col("route") == "instance").select("resource_id", "usage_start").distinct()
+        inst = self.classified.filter(F.col("route") == "instance").select(*J.HOUR_KEYS).distinct()
         multi = (
-            self.resource_jobs.join(inst, ["resource_id", "usage_start"], "left_semi")
-            .groupBy("resource_id", "usage_start")
+            self.resource_jobs.join(inst, J.HOUR_KEYS, "left_semi")
+            .groupBy(*J.HOUR_KEYS)
             .agg(F.count(F.lit(1)).alias("_n"))
             .filter(F.col("_n") >= 2)
             .drop("_n")
         )
-        return self.resource_jobs.join(multi, ["resource_id", "usage_start"], "left_semi")
+        return self.resource_jobs.join(multi, J.HOUR_KEYS, "left_semi")
 
     @cached_property
     def job_times_attached(self) -> DataFrame:
@@ -170,7 +170,7 @@ class Attribution:
     @cached_property
     def job_overlaps(self) -> DataFrame:
         inst = self.classified.filter(F.col("route") == "instance").select(*J.LINE_HOUR).distinct()
-        rows = self.shared_jobs.join(inst, ["resource_id", "usage_start"]).join(
+        rows = self.shared_jobs.join(inst, J.HOUR_KEYS).join(
             self.times, ["job_id", "project_id"], "left"
         )
         return rows.select(
