@@ -160,7 +160,7 @@ def resolve_runners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_ci_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).ci_ids.select("pod_name", "window_start", "window_end", "pipeline_id", "job_id")
+    return _run(spark, data_dir).ci_ids.select("pod_name", "window_start", "window_end", "pipeline_id", "job_id").distinct()
 
 
 def resource_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def job_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_pod_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).pod_ips.select("pod_name", "window_start", "window_end", "pod_ip")
+    return _run(spark, data_dir).pod_ips.select("pod_name", "window_start", "window_end", "pod_ip").distinct()
 
 
 def match_nat_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,5 +32,16 @@ def hour_buckets(start: Column, end: Column) -> Column:
     return F.sequence(hour_bucket(start), hour_bucket(end))
 
 
+def within_spans(ts: Column, spans: list[tuple[int, int]]) -> Column:
+    """Whether ``ts`` lies in one of the closed spans, given in microseconds.
+
+    The bounds are literals, so a scan of a log skips the files and row groups outside them.
+    """
+    inside = F.lit(False)
+    for start, end in spans:
+        inside = inside | ts.between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
+    return inside
+
+
 def shift_hours(ts: Column, hours: int) -> Column:
     return F.timestamp_micros(micros(ts) + F.lit(hours * HOUR_US))

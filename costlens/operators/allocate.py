@@ -200,7 +200,7 @@ def _machine_lines(classified: DataFrame, cfg: AttributionConfig) -> DataFrame:
     marker = F.lit(False)
     for m in cfg.machine_markers:
         marker = marker | F.col("usage_type").contains(m)
-    return classified.filter(marker & (F.col("resource_id") != ""))
+    return classified.filter(marker)
 
 
 def network_triage(classified: DataFrame, cfg: AttributionConfig) -> DataFrame:
@@ -339,7 +339,7 @@ def transfer_lines(classified: DataFrame, pod_ips: DataFrame, windows: DataFrame
     """Pod network-transfer lines whose pod has a known address in its window."""
     addr = pod_ips.filter(F.col("pod_ip").isNotNull()).select(
         "pod_name", F.col("window_start").alias("clamped_start"), "window_end", "pod_ip"
-    )
+    ).distinct()
     return (
         classified.filter((F.col("route") == "fargate") & F.col("usage_type").contains(cfg.transfer_usage_marker))
         .select("period", "line_key", "line_item_id", "resource_id", "usage_start", "usage_end", "pod_name")

@@ -1,8 +1,8 @@
 """One attribution run over one set of input tables, as a single lazy Spark plan.
 
 Each stage is built once per ``Attribution`` and shared by every report that needs it, so a
-report is a short chain of ``groupBy``/``join`` over the same intermediates. Nothing is
-collected: the driver only plans.
+report is a short chain of ``groupBy``/``join`` over the same intermediates. The driver only plans;
+all it collects is one time span per billing month, which bounds the log scans.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.config import AttributionConfig
+from costlens.functions.timeutil import within_spans
 from costlens.operators import allocate as A
 from costlens.operators import classify as C
 from costlens.operators import reconcile as V
@@ -75,14 +76,16 @@ class Attribution:
     def events(self) -> DataFrame:
         if self.parsed_events is not None:
             return self._stage(audit.resolution_events(self.parsed_events), "events")
+        searched = self.tables.audit_events.filter(within_spans(F.col("ts"), self.log_spans))
         # Copies of an event are identical, so keeping only the searched kinds before removing
         # copies gives the same rows and shuffles fewer.
-        parsed = audit.parse_audit_events(self.tables.audit_events, dedupe=False)
+        parsed = audit.parse_audit_events(searched, dedupe=False)
         return self._stage(audit.resolution_events(parsed).dropDuplicates(["event_id"]), "events")
 
     @cached_property
     def flows(self) -> DataFrame:
-        return flows.gateway_flows(self.tables.flow_records, self.tables.nat_gateways)
+        searched = self.tables.flow_records.filter(within_spans(F.col("ts"), self.log_spans))
+        return flows.gateway_flows(searched, self.tables.nat_gateways)
 
     @cached_property
     def current_jobs(self) -> DataFrame:
@@ -110,6 +113,14 @@ class Attribution:
     def windows(self) -> DataFrame:
         return self._stage(J.lookup_windows(self.classified, self.tables.log_groups, self.cfg), "windows")
 
+    @cached_property
+    def log_spans(self) -> list[tuple[int, int]]:
+        """First and last moment that each period's log searches reach, in microseconds: a row per billing month."""
+        spans = self.windows.groupBy("period").agg(
+            F.min(F.unix_micros("window_start")).alias("first"), F.max(F.unix_micros("window_end")).alias("last")
+        )
+        return sorted((r["first"], r["last"]) for r in spans.collect())
+
     @cached_property
     def hostnames(self) -> DataFrame:
         found = J.resolve_hostnames(self.windows, self.events)

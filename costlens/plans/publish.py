@@ -2,25 +2,28 @@
 
 Layout under the output root::
 
-    periods/<period>/<version>/project_report      nested job and cache costs
-    periods/<period>/<version>/quarantined_lines   current lines whose cost could not be read
-    periods/<period>/<version>/base_costs          date -> cost key -> cost
-    periods/<period>/<version>/unallocated_costs
-    periods/<period>/<version>/job_cost_changes
-    periods/<period>/<version>/cache_cost_changes
-    periods/<period>/<version>/lookup_cache        merged lookup cache after this run
-    manifest/<period>-<version>                    one row: written last, makes the version visible
-
-A version folder without its manifest entry is invisible: a run that stops half-way leaves
-nothing a reader or the next run would take for published, and the next run recomputes the period
-in a new version folder. The manifest entry also records the run's totals, so a rerun reports a
-period it finds already published exactly as the uninterrupted run did.
+    runs/<version>/project_report/period=<period>      nested job and cache costs
+    runs/<version>/quarantined_lines/period=<period>   current lines whose cost could not be read
+    runs/<version>/base_costs/period=<period>/date=<date>         cost per cost key
+    runs/<version>/unallocated_costs/period=<period>/date=<date>
+    runs/<version>/job_cost_changes/period=<period>
+    runs/<version>/cache_cost_changes/period=<period>
+    runs/<version>/lookup_cache                        merged lookup cache after this run
+    manifest/<period>-<version>                        one row: written last, makes the period visible
+
+A run writes the reports of all its balanced periods together, then one manifest entry for each. Reports
+without an entry are invisible: a run that stops half-way leaves nothing a reader or the next run would
+take for published, and the next run recomputes what is missing in a new version folder. The entry also
+records the run's totals, so a rerun reports a period it finds already published exactly as the
+uninterrupted run did. The next run measures changes against the reports published last and goes on
+with the lookup cache written last.
 """
 
 from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,7 @@ from pyspark.sql import types as T
 from costlens.config import AttributionConfig
 from costlens.plans.attribution import Attribution
 from costlens.plans.incremental import (
+    LOOKUP_KEY,
     cache_cost_changes,
     considered_periods,
     job_cost_changes,
@@ -55,6 +59,13 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
+REPORT_COLUMNS = {
+    "period": "string",
+    "project_id": "string",
+    "cache_cost": "decimal(38,10)",
+    "pipelines": "array<struct<pipeline_id: string, jobs: array<struct<job_id: string, cost: decimal(38,10)>>>>",
+}
+
 
 def read_manifest(spark: SparkSession, out_root: str) -> DataFrame:
     """Committed manifest entries (an entry folder counts once Spark marked it complete)."""
@@ -71,31 +82,55 @@ def read_manifest(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).parquet(*done)
 
 
-def dated_cost_map(daily: DataFrame, bucket: str) -> DataFrame:
-    """Daily costs of one bucket shaped as the published report: date -> cost key -> cost."""
-    per_day = (
-        daily.filter(F.col("bucket") == bucket)
-        .groupBy("period", "date")
-        .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("cost_key", "cost")))).alias("costs"))
-    )
-    return per_day.groupBy("period").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("date").cast("string"), "costs"))).alias("report")
-    )
-
-
-def write_period_outputs(run: Attribution, period: str, folder: str, lookups_merged: DataFrame, stale: DataFrame) -> None:
-    """Write every report of one period into its (not yet visible) version folder."""
-    only = F.col("period") == period
-    run.project_report.filter(only).write.mode("overwrite").parquet(f"{folder}/project_report")
-    run.quarantine.filter(only).write.mode("overwrite").parquet(f"{folder}/quarantined_lines")
-    dated_cost_map(run.daily_costs.filter(only), "base").write.mode("overwrite").json(f"{folder}/base_costs")
-    dated_cost_map(run.daily_costs.filter(only), "unallocated").write.mode("overwrite").json(f"{folder}/unallocated_costs")
+class ContinuedTables(InputTables):
+    """The raw tables, with prior costs and saved lookups as the runs published under ``out_root`` left them."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_root: str, manifest: DataFrame):
+        super().__init__(spark, data_dir)
+        self.runs = f"{out_root}/runs"
+        last = manifest.groupBy("period").agg(F.max_by("version", F.struct("published_at", "version")).alias("version"))
+        # One row per billing month.
+        self.versions = {r["period"]: r["version"] for r in last.collect()}
+
+    @cached_property
+    def prior_project_costs(self) -> DataFrame:
+        """Each period's last published report; the given one for periods not published here."""
+        given = self.table("prior_project_costs").filter(~F.col("period").isin(*self.versions))
+        costs = given.select(*(F.col(name).cast(kind) for name, kind in REPORT_COLUMNS.items()))
+        schema = ", ".join(f"{name} {kind}" for name, kind in REPORT_COLUMNS.items())
+        for period, version in sorted(self.versions.items()):
+            report = self.spark.read.schema(schema).parquet(f"{self.runs}/{version}/project_report")
+            costs = costs.unionByName(report.filter(F.col("period") == period))
+        return costs
+
+    @cached_property
+    def lookup_cache(self) -> DataFrame:
+        """Saved lookups, with those that the last published run added."""
+        saved = self.table("lookup_cache").select(*LOOKUP_KEY, "result", "written_at")
+        if not self.versions:
+            return saved
+        added = self.spark.read.parquet(f"{self.runs}/{max(self.versions.values())}/lookup_cache")
+        return saved.unionByName(added.select(*saved.columns))
+
+
+def write_reports(run: Attribution, periods: list[str], folder: str, stale: DataFrame) -> None:
+    """Write every report of ``periods`` into a version folder that is not yet visible."""
+    only = F.col("period").isin(*periods)
     prior = run.prior_costs
-    job_cost_changes(run.job_costs, prior, stale).filter(only).write.mode("overwrite").parquet(f"{folder}/job_cost_changes")
-    cache_cost_changes(run.project_report, prior, stale).filter(only).write.mode("overwrite").parquet(
-        f"{folder}/cache_cost_changes"
-    )
-    lookups_merged.write.mode("overwrite").parquet(f"{folder}/lookup_cache")
+    daily = run.daily_costs.filter(only).select("period", "date", "bucket", "cost_key", "cost")
+    merged = merge_resolutions(run.tables.lookup_cache, run_lookups(run))
+    reports = {
+        "project_report": run.project_report,
+        "quarantined_lines": run.quarantine,
+        "job_cost_changes": job_cost_changes(run.job_costs, prior, stale),
+        "cache_cost_changes": cache_cost_changes(run.project_report, prior, stale),
+    }
+    for name, report in reports.items():
+        report.filter(only).write.mode("overwrite").partitionBy("period").parquet(f"{folder}/{name}")
+    for bucket in ("base", "unallocated"):
+        dated = daily.filter(F.col("bucket") == bucket).drop("bucket").hint("rebalance", "period", "date")
+        dated.write.mode("overwrite").partitionBy("period", "date").json(f"{folder}/{bucket}_costs")
+    merged.withColumn("written_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{folder}/lookup_cache")
 
 
 def commit_manifest(spark: SparkSession, out_root: str, row: dict, version: str) -> None:
@@ -118,13 +153,14 @@ def run_periods(
 
     By default the periods are those of ``considered_periods(cfg.as_of)`` that are stale against
     the given published runs; ``periods`` replaces the considered list, and ``backfill`` takes
-    every delivered period whether stale or not. Saved log lookups are used before the logs
-    (``use_lookup_cache``), so a period stays attributable after its logs expired. All periods are attributed in one Spark job
-    (every join carries the period, so periods never mix); each is then published on its own.
+    every delivered period whether stale or not. All periods are attributed and written together
+    (every join carries the period, so periods never mix); those that do not reconcile are left out.
+    With ``AttributionConfig(use_lookup_cache=True)`` saved log lookups, misses included, are used
+    before the logs, so a period stays attributable after its logs expired.
     """
-    cfg = cfg or AttributionConfig(use_lookup_cache=True)
-    tables = InputTables(spark, data_dir)
+    cfg = cfg or AttributionConfig()
     manifest = read_manifest(spark, out_root)
+    tables = ContinuedTables(spark, data_dir, out_root, manifest)
     if backfill:
         chosen = latest_delivery(tables.deliveries).select("period", "key", F.lit(None).cast("string").alias("published_key"))
         if periods is not None:
@@ -143,7 +179,10 @@ def run_periods(
     if pending:
         run = Attribution(tables, cfg, periods=pending)
         verdicts = {r["period"]: r.asDict() for r in run.reconcile.collect()}
-        merged = merge_resolutions(tables.lookup_cache, run_lookups(run))
+        balanced = [period for period in pending if period in verdicts and verdicts[period]["ok"]]
+        version = f"v-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        if balanced:
+            write_reports(run, balanced, f"{out_root}/runs/{version}", chosen)
         for period in pending:
             v = verdicts.get(period)
             row = {
@@ -155,13 +194,9 @@ def run_periods(
                 "unallocated_total": v["unallocated_total"] if v else None,
                 "rows_read": v["rows_read"] if v else 0,
             }
-            published = bool(v and v["ok"])
-            if published:
-                version = f"v-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-                folder = f"{out_root}/periods/{period}/{version}"
-                write_period_outputs(run, period, folder, merged, chosen)
+            if period in balanced:
                 commit_manifest(spark, out_root, row, version)
-            results.append(tuple(row[c] for c in RUN_COLUMNS[:-1]) + (published,))
+            results.append(tuple(row[c] for c in RUN_COLUMNS[:-1]) + (period in balanced,))
         # Every result is collected and every report written: the run's stages are no longer read.
         run.stager.remove()
     for period, entry in done.items():
@@ -174,6 +209,17 @@ def run_periods(
     return spark.createDataFrame(results, ordered)
 
 
+def recompute_changed(spark: SparkSession, data_dir: str, out_root: str):
+    """A callback for the delivery watch: runs and publishes the periods it is handed."""
+
+    def recompute(changed: DataFrame) -> None:
+        periods = sorted(r["period"] for r in changed.select("period").collect())
+        if periods:
+            run_periods(spark, data_dir, out_root, periods=periods)
+
+    return recompute
+
+
 def published_periods(run_rows: DataFrame) -> DataFrame:
     """The publish_period view of a run: period, key and whether it was published."""
     return run_rows.select("period", "key", "published")

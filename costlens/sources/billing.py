@@ -152,9 +152,13 @@ def restated_costs(raw_lines: DataFrame, latest: DataFrame) -> DataFrame:
     folders = typed.select("period", "folder").distinct()
     older = (
         folders.join(F.broadcast(cur), "period")
-        .filter(F.col("folder") != F.col("new_folder"))
         .groupBy("period", "new_folder")
-        .agg(F.max("folder").alias("old_folder"))
+        .agg(
+            F.max(F.when(F.col("folder") != F.col("new_folder"), F.col("folder"))).alias("old_folder"),
+            F.count("folder").alias("_folders"),
+        )
+        .filter("_folders > 1")
+        .drop("_folders")
     )
     picked = typed.join(F.broadcast(older), "period").filter(
         (F.col("folder") == F.col("new_folder")) | (F.col("folder") == F.col("old_folder"))
@@ -232,9 +236,9 @@ RESTATED_COSTS_SQL = f"""
 WITH l AS ({_latest_sql()}),
 raw AS (SELECT period, product_code, usage_type, regexp_extract(delivery_key, '^(.*)/', 1) AS folder,
                TRY_CAST(unblended_cost AS DECIMAL(28,10)) AS cost FROM cur_lines),
-pick AS (SELECT l.period, l.folder AS new_folder, max(r.folder) AS old_folder
-         FROM l JOIN (SELECT DISTINCT period, folder FROM raw) r ON r.period = l.period AND r.folder <> l.folder
-         GROUP BY ALL)
+pick AS (SELECT l.period, l.folder AS new_folder, max(r.folder) FILTER (r.folder <> l.folder) AS old_folder
+         FROM l JOIN (SELECT DISTINCT period, folder FROM raw) r ON r.period = l.period
+         GROUP BY ALL HAVING count(*) > 1)
 SELECT r.period, r.product_code, r.usage_type,
        coalesce(sum(CASE WHEN r.folder = p.old_folder THEN r.cost END), 0)::DECIMAL(38,10) AS old_cost,
        coalesce(sum(CASE WHEN r.folder = p.new_folder THEN r.cost END), 0)::DECIMAL(38,10) AS new_cost,

@@ -12,6 +12,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What earlier runs leave behind: a first run has none of it.
+EARLIER_RUN_TABLES = {
+    "prior_project_costs": "period string, project_id string, cache_cost double, "
+    "pipelines array<struct<pipeline_id: string, jobs: array<struct<job_id: string, cost: double>>>>",
+    "lookup_cache": "kind string, id string, start_time timestamp, end_time timestamp, result string, written_at timestamp",
+    "published_runs": "period string, key string, published_at timestamp",
+}
+
 TABLE_NAMES = (
     "cur_lines",
     "audit_events",
@@ -31,8 +39,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """The table ``name``; one that only an earlier run would have left is empty where it is missing."""
+    path = table_path(data_dir, name)
+    if name in EARLIER_RUN_TABLES and not path_exists(spark, path):
+        return spark.createDataFrame([], EARLIER_RUN_TABLES[name])
+    return spark.read.parquet(path)
 
 
 def with_line_key(raw_lines: DataFrame) -> DataFrame:

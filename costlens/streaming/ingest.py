@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from costlens.functions.timeutil import utc_date
 from costlens.sources.audit import EVENT_COLUMNS, parse_audit_events, quarantined_audit_events
 from costlens.sources.flows import FLOW_COLUMNS, parse_flow_records, quarantined_flow_records
+from costlens.sources.tables import path_exists
 
 AUDIT_RAW_SCHEMA = T.StructType(
     [
@@ -42,11 +43,6 @@ FLOW_RAW_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
@@ -84,7 +80,7 @@ def ingest_audit_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_audit_events(batch).withColumn("event_date", utc_date(F.col("ts")))
-        if _exists(spark, table):
+        if path_exists(spark, table):
             # A first batch without any valid event leaves no files to infer the columns from.
             kept = spark.read.schema(parsed.schema.add("batch_id", "long")).parquet(table)
             earlier = kept.filter(F.col("batch_id") != batch_id)
