@@ -106,7 +106,9 @@ def meeting_keys(nodes: DataFrame, chunks: int) -> DataFrame:
                 ids = part.column("id").take(pa.array(np.repeat(np.arange(part.num_rows), chunks * CHUNK_SYMBOLS)))
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids], ["key", "id"])
 
-    return nodes.select("id", "signature").mapInArrow(keyed, f"key long, id {kind}")
+    # A small table of signatures becomes a large one of keys: spread it first, so that no task holds many keys at once.
+    spread = nodes.select("id", "signature").repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.mapInArrow(keyed, f"key long, id {kind}")
 
 
 def full_sets(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
