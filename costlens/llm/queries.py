@@ -24,7 +24,14 @@ def byte_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+# Size of the batches in which Spark hands texts to Python workers; its default of 64 MB counts several times in memory.
+BATCH_BYTES = "4m"
+
+
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
+    """A table of texts. Unless the session names a size of its own, its batches for Python workers become small."""
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
 
 

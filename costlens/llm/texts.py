@@ -22,7 +22,7 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 
 # Texts are worked on in slices of about this many bytes, whatever size the batches have.
 SLICE_BYTES = 2 << 20
-_BLOCK = 1 << 19
+_BLOCK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
