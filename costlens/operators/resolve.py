@@ -293,14 +293,18 @@ def resolve_pod_ips(windows: DataFrame, classified: DataFrame, events: DataFrame
     return pods.join(latest, keys, "left")
 
 
+# The gateway's own address is one end of most of its flows; each hour of an address is split this many ways.
+FLOW_SALTS = 16
+
+
 def match_nat_flows(
     transfer_lines: DataFrame, pools: DataFrame, nat_gateways: DataFrame, flows: DataFrame, cfg: AttributionConfig
 ) -> DataFrame:
     """Gateway flows whose source or destination is a transfer line's pod address.
 
     The disjunction becomes an equi-join: each flow is exploded to its distinct endpoint
-    addresses, and the key (gateway stream, address, hour bucket) also splits the hot gateway
-    stream into many small keys.
+    addresses, and the key (gateway stream, address, hour bucket, salt) also splits the hot gateway
+    stream and its own address into many small keys. The few transfer lines are repeated per salt.
     """
     gw = nat_gateways.filter(F.col("eni").isNotNull()).select(
         "nat_id", F.concat(F.col("eni"), F.lit("-accept")).alias("log_stream")
@@ -319,15 +323,17 @@ def match_nat_flows(
             "log_stream",
             F.col("ts").alias("flow_ts"),
             "bytes",
+            F.pmod(F.hash("ts", "src_addr", "dst_addr", "bytes"), F.lit(FLOW_SALTS)).alias("_salt"),
             F.explode(F.array_distinct(F.array_compact(F.array("src_addr", "dst_addr")))).alias("pod_ip"),
         )
         .withColumn("_hb", hour_bucket(F.col("flow_ts")))
     )
     return (
         _explode_window(lines, "_ws", "_we")
-        .join(ends, ["log_stream", "pod_ip", "_hb"])
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FLOW_SALTS - 1))))
+        .join(ends, ["log_stream", "pod_ip", "_hb", "_salt"])
         .filter(F.col("flow_ts").between(F.col("_ws"), F.col("_we")))
-        .drop("_hb", "_ws", "_we")
+        .drop("_hb", "_ws", "_we", "_salt")
     )
 
 
