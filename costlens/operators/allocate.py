@@ -285,7 +285,8 @@ def float_job_costs(
         .filter(F.col("_tb") > 0)
         .select(
             "period", "project_id", "pipeline_id", "job_id",
-            (F.col("pool_cost").cast("double") * F.col("bytes") / F.col("_tb")).alias("amount"),
+            # A percentage first, as the original rounds it.
+            (F.col("pool_cost").cast("double") * (F.col("bytes") * F.lit(100.0) / F.col("_tb")) / F.lit(100.0)).alias("amount"),
         )
     )
     out = parts[0]
