@@ -1,13 +1,15 @@
 """Recognising licences in texts by their sentences, with DataFrame functions alone.
 
-Sentences are normalised and looked up among the known sentences of licence notices and texts. The
-identifiers found in a text, in order, are then matched against rules: a rule is an ordered list of
-sentences that together state one licence.
+Texts are normalised and searched for the known sentences of licence notices and texts. Those found in
+a text, in order, are then matched against rules: a rule is an ordered list of sentences that together
+state one licence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Sentences that state licences, as published by their authors or in common use.
@@ -96,11 +98,36 @@ RULES = [
 # A sentence ends at a stop, colon or semicolon before white space. Line ends inside running text do not
 # end it, but an empty line does, and so does a line end before a capital, a digit or a list mark.
 SENTENCE_END = r"(?<=[.;:!?])\s+|\n(?=\s*[\nA-Z0-9*#/-])"
+# Stands where a sentence begins, once a text is normalised.
+BEGIN = "\x01"
+# The start of a text (announced by a zero character) or of a later sentence, with a list mark like "a)".
+SENTENCE_BEGIN = rf"(?:\A\x00|{SENTENCE_END})(?:[ \t*#/-]*\(?[0-9A-Za-z]\)[ \t]+)?"
 
 
-def normalised(sentence: Column) -> Column:
+def normalised(wording: str) -> str:
     """Lower case, with one space for anything between letters and digits, and no list number in front."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(sentence), r"^\s*\(?[0-9a-z][.)]\s+", ""), "[^a-z0-9]+", " "))
+    return re.sub("[^a-z0-9]+", " ", re.sub(r"^\s*\(?[0-9a-z][.)]\s+", "", wording.lower())).strip()
+
+
+def normalised_text(text: Column) -> Column:
+    """A text like a known wording, with ``BEGIN`` before each of its sentences."""
+    begun = F.regexp_replace(F.concat(F.lit("\x00"), F.translate(text, BEGIN, "_")), SENTENCE_BEGIN, BEGIN)
+    return F.regexp_replace(F.lower(begun), f"[^a-z0-9{BEGIN}]+", " ")
+
+
+def any_of(wordings: list[str]) -> str:
+    """A pattern for whole known sentences in a normalised text, the longest first.
+
+    A known sentence may hold stops and colons, and be wrapped before capitals or comment marks. So ends
+    of sentences may lie inside it, but it begins and ends with one.
+    """
+    known = sorted({w for w in wordings if w}, key=lambda w: (-len(w), w))
+    return f"{BEGIN} ?(?:{'|'.join(w.replace(' ', f'[ {BEGIN}]+') for w in known)})(?= ?(?:{BEGIN}|\\z))"
+
+
+def begins_in(part: Column) -> Column:
+    """How many sentences begin in a part of a normalised text."""
+    return F.length(part) - F.length(F.translate(part, BEGIN, ""))
 
 
 def find_licences(
@@ -111,31 +138,38 @@ def find_licences(
 
     Columns: the document's id, ``licence``, ``first_sentence`` (number from 0 of the sentence where the
     statement begins) and ``n_sentences``. Where several rules begin at one place, the longest wins. Unknown
-    sentences between those of a rule, such as copyright lines, do not matter.
+    sentences between those of a rule, such as copyright lines, do not matter, nor do line ends and
+    comment marks inside a sentence.
 
     Null and empty texts and texts without known sentences give no rows. Equal rows count once, and other
     rows that repeat an id are read on their own. Null ids come back as null. Other columns are left out.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(list(sentences.items()), "sentence_id string, wording string")
-    known = known.select("sentence_id", normalised(F.col("wording")).alias("sentence"))
-    ruled = spark.createDataFrame(rules, "licence string, rule array<string>").withColumn("begins", F.col("rule")[0])
-    # Both tables are the fixed lists given above, not data.
-    known, ruled = F.broadcast(known), F.broadcast(ruled)
-    split = docs.select(
-        docs[id].alias("id"), F.xxhash64(docs[text]).alias("which"), F.posexplode(F.split(docs[text], SENTENCE_END)).alias("place", "sentence")
+    wordings = {name: normalised(wording) for name, wording in sentences.items()}
+    ruled = docs.sparkSession.createDataFrame(
+        [(licence, [wordings[name] for name in rule]) for licence, rule in rules], "licence string, rule array<string>"
+    )
+    known = any_of(list(wordings.values()))
+    read = docs.select(docs[id].alias("id"), F.xxhash64(docs[text]).alias("which"), normalised_text(docs[text]).alias("text"))
+    # Known sentences, each with the number of sentences that begin in it and between it and the one before.
+    hits = F.zip_with(
+        F.split("text", known), F.regexp_extract_all("text", F.lit(known), F.lit(0)),
+        lambda between, hit: F.struct(
+            begins_in(between).alias("between"), begins_in(hit).alias("inside"),
+            F.trim(F.regexp_replace(hit, f"[ {BEGIN}]+", " ")).alias("sentence"),
+        ),
     )
-    # The longest known wording bounds what needs normalising.
-    longest = 2 * max(map(len, sentences.values()))
-    found = (
-        split.where(F.length("sentence").between(8, longest)).withColumn("sentence", normalised(F.col("sentence")))
-        .join(known, "sentence").select("id", "which", F.struct("place", "sentence_id").alias("hit"))
+    found = read.where(F.rlike("text", F.lit(known))).select("id", "which", hits.alias("hits"))
+    each = found.groupBy("id", "which").agg(F.first("hits").alias("hits")).select("id", "which", F.posexplode("hits").alias("at", "hit"))
+    before = Window.partitionBy("id", "which").orderBy("at")
+    after = before.rowsBetween(0, max(len(rule) for _, rule in rules) - 1)
+    placed = each.where("hit.sentence is not null").select(
+        "id", "which", (F.sum(F.col("hit.between") + F.col("hit.inside")).over(before) - F.col("hit.inside")).alias("place"),
+        F.col("hit.sentence").alias("begins"), F.collect_list("hit.sentence").over(after).alias("sequence"),
     )
-    lists = found.groupBy("id", "which").agg(F.array_sort(F.collect_set("hit")).alias("hits"))
-    begun = lists.select("id", "which", F.col("hits.sentence_id").alias("sequence"), F.posexplode("hits").alias("at", "hit"))
-    stated = begun.join(ruled, F.col("hit.sentence_id") == F.col("begins")).where("slice(sequence, at + 1, size(rule)) = rule")
+    # The rules are the fixed list given above, not data.
+    stated = placed.join(F.broadcast(ruled.withColumn("begins", F.col("rule")[0])), "begins").where("slice(sequence, 1, size(rule)) = rule")
     return (
-        stated.groupBy("id", "which", F.col("hit.place").alias("first_sentence"))
+        stated.groupBy("id", "which", F.col("place").alias("first_sentence"))
         .agg(F.max(F.struct(F.size("rule").alias("n_sentences"), "licence")).alias("best"))
         .select(F.col("id").alias(id), "best.licence", F.col("first_sentence").cast("long").alias("first_sentence"), F.col("best.n_sentences").cast("long").alias("n_sentences"))
     )

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,7 +16,7 @@ import pytest
 from costlens.llm.benchmark_leaks import find_benchmark_leaks
 from costlens.llm.exact_copies import find_exact_copies
 from costlens.llm.languages import fit_languages, identify_languages
-from costlens.llm.licences import find_licences
+from costlens.llm.licences import RULES, SENTENCES, find_licences
 from costlens.llm.near_copies import link_near_copies
 from costlens.llm.packing import pack_documents
 from costlens.llm.quality import fit_quality, score_quality
@@ -162,6 +163,26 @@ def test_licences(spark):
     )
 
 
+def test_every_licence_is_found_wrapped_and_in_comments(spark):
+    rows, want = [], set()
+    for n, (licence, rule) in enumerate(RULES):
+        for k, (mark, width) in enumerate([("", 2000), ("", 40), ("# ", 60), (" * ", 72), ("// ", 31), ("-- ", 50)]):
+            lines = [x for name in rule for x in [*textwrap.wrap(f"{SENTENCES[name]}.", width, break_long_words=False, break_on_hyphens=False), ""]]
+            rows.append((10 * n + k, "\n".join(f"{mark}{x}" for x in ["Some heading", *lines, "Other text"])))
+            want.add((10 * n + k, licence, len(rule)))
+    # An identifier that is not known, and a known one further on that does not belong to it.
+    rows += [(-1, "SPDX-License-Identifier: Other\nMIT"), (-2, "This is not released under the MIT License.")]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence, r.n_sentences) for r in found} == want and len(found) == len(want)
+    assert {name for _, rule in RULES for name in rule} == set(SENTENCES)
+
+
+def test_place_of_a_licence(spark):
+    rows = [(1, "\nOne. Two: three;\n\nFour\nMIT\n# Released under the\n# MIT License\nLicensed under CC BY 4.0"), (2, "a) Licensed under CC BY 4.0"), (3, "\n\n\x01Licensed under CC BY 4.0")]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence, r.first_sentence) for r in found} == {(1, "MIT", 6), (1, "CC-BY-4.0", 8), (2, "CC-BY-4.0", 0), (3, "CC-BY-4.0", 1)}
+
+
 def test_classifiers_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
