@@ -14,6 +14,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from itertools import combinations
+from math import acos, comb, pi
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,10 @@ from costlens.plans.staging import Stager
 
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
-BLOCK_ERRORS = 3
-# Fingerprints that differ in no more bits than this have a block with at most BLOCK_ERRORS of them.
-RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
+# Chance that a passage just similar enough gets a fingerprint too far from its item's to be compared.
+MISSED = 1e-3
+# Items whose variants a task holds at a time.
+ITEM_ROWS = 64
 
 # Window lengths grow by this factor, so one is within 2 % of any item's length.
 LENGTH_STEP = 1.03
@@ -57,6 +59,17 @@ def fingerprints(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndar
     return np.packbits(2 * (ones[starts + size] - ones[starts]) > size, axis=1).view("<u8").reshape(-1)
 
 
+def fingerprint_radius(similarity: float) -> int:
+    """Fewest bits in which all but ``MISSED`` of the fingerprints of such pairs differ at most.
+
+    A bit differs as often as a random plane parts the two vectors of shingle counts. Their angle is widest
+    where both have the same length.
+    """
+    apart = acos(2 * similarity / (1 + similarity)) / pi
+    near = np.cumsum([comb(64, d) * apart**d * (1 - apart) ** (64 - d) for d in range(65)])
+    return int(np.argmax(near >= 1 - MISSED))
+
+
 def weighted_similarity(x: np.ndarray, y: np.ndarray) -> float:
     """Jaccard similarity of two collections of shingles, each counting as often as it occurs."""
     _, at = np.unique(np.concatenate([x, y]), return_inverse=True)
@@ -65,9 +78,8 @@ def weighted_similarity(x: np.ndarray, y: np.ndarray) -> float:
 
 
 def item_profiles(items: DataFrame, size: int) -> DataFrame:
-    """Length, shingles, fingerprint and all near variants of its blocks, of each item with at least ``size`` words."""
+    """Length, shingles and fingerprint of each item with at least ``size`` words."""
     kind = items.schema["item"].dataType.simpleString()
-    errors = np.array([sum(1 << b for b in bits) for n in range(BLOCK_ERRORS + 1) for bits in combinations(range(BLOCK_BITS), n)])
 
     def profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -75,17 +87,34 @@ def item_profiles(items: DataFrame, size: int) -> DataFrame:
             rows = np.flatnonzero(np.diff(first) >= size)
             sets = [shingle_hashes(words[first[r] : first[r + 1]], size) for r in rows]
             marks = [int(fingerprints(s, np.array([0]), len(s)).view(np.int64)[0]) for s in sets]
-            blocks = [[mark >> BLOCK_BITS * k & (1 << BLOCK_BITS) - 1 | k << BLOCK_BITS for k in range(BLOCKS)] for mark in marks]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("item").take(pa.array(rows)), pa.array(np.diff(first)[rows], pa.int64()),
                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(marks, pa.int64()),
-                    pa.array([(np.array(b)[:, None] ^ errors).reshape(-1) for b in blocks], pa.list_(pa.int64())),
                 ],
-                ["item", "words", "item_shingles", "item_mark", "variants"],
+                ["item", "words", "item_shingles", "item_mark"],
             )
 
-    return items.mapInArrow(profiled, f"item {kind}, words long, item_shingles array<long>, item_mark long, variants array<long>")
+    return items.mapInArrow(profiled, f"item {kind}, words long, item_shingles array<long>, item_mark long")
+
+
+def block_variants(marks: DataFrame, radius: int) -> DataFrame:
+    """``item_mark`` and ``block``: each block of each fingerprint with every few bits of it changed.
+
+    Of two fingerprints that differ in ``radius`` bits at most, one block differs in a ``BLOCKS``-th of them at most.
+    """
+    errors = np.array([sum(1 << b for b in bits) for n in range(radius // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)])
+
+    def varied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ITEM_ROWS):
+                part = batch.column("item_mark").slice(at, ITEM_ROWS).to_numpy()
+                blocks = np.ascontiguousarray(part, "<i8").view("<u2").reshape(-1, BLOCKS).astype(np.int64) | np.arange(BLOCKS) << BLOCK_BITS
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(part, BLOCKS * len(errors))), pa.array((blocks[:, :, None] ^ errors).reshape(-1))], ["item_mark", "block"]
+                )
+
+    return marks.mapInArrow(varied, "item_mark long, block long")
 
 
 def windows(docs: DataFrame, known: np.ndarray, lengths: list[int], size: int, similarity: float) -> DataFrame:
@@ -147,7 +176,8 @@ def find_benchmark_leaks(
     """Documents that hold a passage whose weighted shingles resemble a benchmark item's by ``similarity``.
 
     Case and punctuation are left out of account. One row per document and item: both ids, the best window's ``similarity``, its ``first_word`` (from 0) and
-    its length in ``words``. Fingerprints within ``RADIUS`` bits are guaranteed to be compared.
+    its length in ``words``. A passage just similar enough is missed with a chance of ``MISSED``, more similar ones
+    far less often and exact copies never.
 
     Items with fewer than ``shingle_words`` words say too little to be found and are left out, as are null
     texts and texts without words on either side. Repeated items are reported each under its id, repeated
@@ -163,11 +193,13 @@ def find_benchmark_leaks(
     lengths = sorted({round(shingle_words * LENGTH_STEP ** r[0]) for r in profiled.select(step.cast("long")).distinct().collect()})
     found = stager.stage(windows(docs, known, lengths, shingle_words, similarity), "windows")
 
-    variants = profiled.select("item", "item_mark", F.explode("variants").alias("block"))
+    # Few items have very many variants, which the size of their table does not tell: they are not to be broadcast.
+    radius = fingerprint_radius(similarity)
+    variants = block_variants(profiled.select("item_mark").distinct(), radius).hint("merge")
     marks = found.select("mark").distinct().select("mark", F.explode(block_values("mark")).alias("block"))
     near = (
-        marks.join(variants, (marks["block"] == variants["block"]) & (F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS))
-        .select("mark", "item").distinct()
+        marks.join(variants, (marks["block"] == variants["block"]) & (F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= radius))
+        .select("mark", "item_mark").distinct()
     )
 
     kind = items.schema["item"].dataType.simpleString()
@@ -180,7 +212,7 @@ def find_benchmark_leaks(
             yield rows.filter(pa.array([v >= similarity for v in values], pa.bool_()))
 
     contents = found.select("window", "mark", "shingles").dropDuplicates(["window"])
-    candidates = contents.join(near, "mark").join(profiled.select("item", "item_shingles"), "item")
+    candidates = contents.join(near, "mark").join(profiled.select("item", "item_mark", "item_shingles"), "item_mark")
     verified = candidates.select("window", "item", "shingles", "item_shingles").mapInArrow(compared, f"window binary, item {kind}, similarity double")
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("at"), "words")).alias("best")
     return (

@@ -11,9 +11,10 @@ import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from costlens.llm.benchmark_leaks import find_benchmark_leaks
+from costlens.llm.benchmark_leaks import find_benchmark_leaks, fingerprint_radius, fingerprints, hashed_words, weighted_similarity
 from costlens.llm.exact_copies import find_exact_copies
 from costlens.llm.languages import fit_languages, identify_languages
 from costlens.llm.licences import RULES, SENTENCES, find_licences
@@ -21,6 +22,7 @@ from costlens.llm.near_copies import link_near_copies
 from costlens.llm.packing import pack_documents
 from costlens.llm.quality import fit_quality, score_quality
 from costlens.llm.repeated_lines import drop_repeated_lines, with_clean_texts
+from costlens.llm.texts import shingle_hashes
 from costlens.llm.token_counts import count_tokens
 from costlens.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 
@@ -145,6 +147,22 @@ def test_benchmark_leaks(spark, docs):
     assert {r.doc_id: r.first_word for r in found}[102] == 3
 
 
+def test_altered_passages_with_distant_fingerprints(spark):
+    rng = random.Random(11)
+    items, held = [], []
+    for k in range(1500):
+        item = words(rng, 60).split(" ")
+        changed = [*item[:30], "other", "words", *item[32:]]
+        x, y = (shingle_hashes(hashed_words(pa.array([" ".join(t)]))[0], 5) for t in (item, changed))
+        a, b = (int(fingerprints(s, np.array([0]), len(s))[0]) for s in (x, y))
+        if weighted_similarity(x, y) >= 0.8 and 15 < (a ^ b).bit_count() <= fingerprint_radius(0.8):
+            items.append((k, " ".join(item)))
+            held.append((k, " ".join(changed)))
+    assert len(items) > 5
+    found = find_benchmark_leaks(spark.createDataFrame(held, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in items}
+
+
 def test_licences(spark):
     mit = (
         "Copyright (c) Nobody.\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and associated\n"
