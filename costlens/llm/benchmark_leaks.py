@@ -118,7 +118,10 @@ def block_variants(marks: DataFrame, radius: int) -> DataFrame:
 
 
 def windows(docs: DataFrame, known: np.ndarray, lengths: list[int], size: int, similarity: float) -> DataFrame:
-    """Windows of the given ``lengths`` in words that the benchmark's shingles fill enough to match an item."""
+    """Windows of the given ``lengths`` in words that the benchmark's shingles fill enough to match an item.
+
+    A document shorter than the longest of them is also one window as a whole: it may be all of an item, or most of it.
+    """
     kind = docs.schema["id"].dataType.simpleString()
     announced = docs.sparkSession.sparkContext.broadcast(known)
 
@@ -134,10 +137,11 @@ def windows(docs: DataFrame, known: np.ndarray, lengths: list[int], size: int, s
             rows, begins, sizes, marks, digests, contents = [], [], [], [], [], []
             for row in np.flatnonzero(hits[np.maximum(first[1:] - size + 1, first[:-1])] > hits[first[:-1]]):
                 a, b = int(first[row]), int(first[row + 1])
-                for length in lengths:
+                fitting = [length for length in lengths if length <= b - a]
+                if len(fitting) < len(lengths) and b - a not in fitting:
+                    fitting.append(b - a)
+                for length in fitting:
                     count = length - size + 1
-                    if a + length > b:
-                        break
                     held = hits[a + count : b - size + 2] - hits[a : b - length + 1]
                     at = np.flatnonzero(held >= similarity * count)
                     if len(at) == 0:

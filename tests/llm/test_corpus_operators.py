@@ -163,6 +163,14 @@ def test_altered_passages_with_distant_fingerprints(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in items}
 
 
+@pytest.mark.parametrize("length", [44, 120])
+def test_documents_that_are_all_or_most_of_an_item(spark, length):
+    item = words(random.Random(length), length).split(" ")
+    held = [(1, " ".join(item)), (2, " ".join(item[3:])), (3, " ".join(item[: length // 2]))]
+    found = find_benchmark_leaks(spark.createDataFrame(held, "doc_id long, text string"), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {(r.doc_id, r.first_word, r.words) for r in found.collect()} == {(1, 0, length), (2, 0, length - 3)}
+
+
 def test_licences(spark):
     mit = (
         "Copyright (c) Nobody.\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and associated\n"
