@@ -4,6 +4,9 @@ Toxic documents go, lines that many documents share stay in one of them, one doc
 copies stays, documents that hold benchmark items go, and the rest is packed into sequences of tokens. Every
 stage reads all that the one before it has kept, from a written table: a lost executor repeats one stage's
 tasks at most.
+
+The first stage numbers the rows. Later stages decide about rows by that number, as documents may lack an id
+or share one.
 """
 
 from __future__ import annotations
@@ -20,9 +23,18 @@ from costlens.llm.toxicity import fit_toxicity, without_toxic
 from costlens.plans.staging import Stager
 
 
+# Numbers each row; written with the first stage's table, so it stays the same from then on.
+ROW = "row_number"
+
+
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """The same rows, each with a number of its own. Only a written table holds them fast."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose expected severity of toxic language stays below the first grade."""
-    return without_toxic(docs, fit_toxicity(docs, read(spark, sf_dir, "labels")))
+    return with_row_numbers(without_toxic(docs, fit_toxicity(docs, read(spark, sf_dir, "labels"))))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,15 +44,24 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles overlap by 80 % or more."""
-    copies = link_near_copies(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group whose five-word shingles overlap by 80 % or more: the one with the smallest id.
+
+    Of rows without words, which are like no others, one stays of those with equal id and text.
+    """
+    copies = Stager(spark).stage(link_near_copies(docs, id=ROW).where("not kept").select(ROW, "component_id"), "copies")
+    members = copies.union(copies.select(F.col("component_id").alias(ROW), "component_id").distinct())
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW))[ROW].alias(ROW)
+    kept = members.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first)
+    blank = docs.where(~F.coalesce(F.rlike("text", F.lit(r"[^ \t\n\x0B\f\r]")), F.lit(False))).select(ROW, "doc_id", "text")
+    kept_blank = blank.groupBy("doc_id", "text").agg(F.min(ROW).alias(ROW))
+    surplus = members.select(ROW).union(blank.select(ROW)).join(kept.select(ROW).union(kept_blank.select(ROW)), ROW, "left_anti")
+    return docs.join(surplus, ROW, "left_anti").select(*docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, altered ones included."""
-    leaks = find_benchmark_leaks(docs, read(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = find_benchmark_leaks(docs, read(spark, sf_dir, "benchmark"), id=ROW).select(ROW)
+    return docs.join(leaks, ROW, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

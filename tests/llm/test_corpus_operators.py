@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import remove_benchmark_leaks, remove_near_copies, with_row_numbers
 from costlens.llm.benchmark_leaks import find_benchmark_leaks, fingerprint_radius, fingerprints, hashed_words, weighted_similarity
 from costlens.llm.exact_copies import find_exact_copies
 from costlens.llm.languages import fit_languages, identify_languages
@@ -25,6 +26,7 @@ from costlens.llm.repeated_lines import drop_repeated_lines, with_clean_texts
 from costlens.llm.texts import shingle_hashes
 from costlens.llm.token_counts import count_tokens
 from costlens.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
+from costlens.plans.staging import Stager
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, lang string, size int, keys string, component string"
@@ -171,6 +173,23 @@ def test_documents_that_are_all_or_most_of_an_item(spark, length):
     assert {(r.doc_id, r.first_word, r.words) for r in found.collect()} == {(1, 0, length), (2, 0, length - 3)}
 
 
+def test_rows_without_an_id_of_their_own_are_removed_singly(spark, tmp_path):
+    rng = random.Random(5)
+    copied, clean, other, item = (words(rng, 40) for _ in range(4))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [
+        (None, copied), (None, copied), (3, copied), (2, copied), (2, clean), (5, other), (5, other), (None, item), (6, item), (6, words(rng, 30)),
+        (7, ""), (7, ""), (8, ""), (None, None), (None, None),
+    ]
+    docs = Stager(spark).stage(with_row_numbers(spark.createDataFrame(rows, "doc_id long, text string")), "docs")
+    single = Stager(spark).stage(remove_near_copies(spark, docs, str(tmp_path)), "single")
+    want = Counter([(2, copied), (2, clean), (5, other), (6, item), rows[9], (7, ""), (8, ""), (None, None)])
+    assert Counter((r.doc_id, r.text) for r in single.collect()) == want
+    left = Counter((r.doc_id, r.text) for r in remove_benchmark_leaks(spark, single, str(tmp_path)).collect())
+    assert left == want - Counter([(6, item)])
+    assert (None, item) not in {(r.doc_id, r.text) for r in remove_benchmark_leaks(spark, docs, str(tmp_path)).collect()}
+
+
 def test_licences(spark):
     mit = (
         "Copyright (c) Nobody.\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and associated\n"
