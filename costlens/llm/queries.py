@@ -13,8 +13,11 @@ from costlens.llm.languages import fit_languages, identify_languages
 from costlens.llm.licences import find_licences
 from costlens.llm.near_copies import link_near_copies
 from costlens.llm.packing import pack_documents
+from costlens.llm.periodic_runs import find_periodic_runs
+from costlens.llm.phrases import mine_phrases
 from costlens.llm.quality import fit_quality, score_quality
 from costlens.llm.repeated_lines import drop_repeated_lines
+from costlens.llm.sharding import ROW_BYTES, shard_documents
 from costlens.llm.token_counts import count_tokens
 from costlens.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -98,3 +101,30 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expected severity of toxic language in each document."""
     docs = read(spark, sf_dir, "documents")
     return score_toxicity(docs, fit_toxicity(docs, read(spark, sf_dir, "labels")))
+
+
+def even_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal size, with the place of each in its shard."""
+    text = F.coalesce("text", F.lit(""))
+    return shard_documents(read(spark, sf_dir, "documents"), 40).select(
+        "doc_id", (F.octet_length(text) + F.lit(ROW_BYTES).cast("long")).alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the longest one, and digests of all runs and of the collapsed text."""
+    # The longest run; of equally long ones that with the smallest start, then period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    start, length, period = -longest["col2"], longest["length"], -longest["col3"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return find_periodic_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(length * 1000 / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language that hold together most."""
+    return mine_phrases(read(spark, sf_dir, "documents"))

@@ -67,9 +67,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat, at - at[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the index of its first word (one more at the end)."""
-    inside = ~SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the index of its first word (one more at the end).
+
+    ``space`` tells for each byte whether it separates words.
+    """
+    inside = ~space[data]
     before = np.zeros(len(data), dtype=bool)
     before[1:] = inside[:-1]
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
@@ -98,8 +101,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the lower-cased bytes between ``starts`` and ``ends`` (starts ascending).
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray = LOWER) -> np.ndarray:
+    """64-bit hashes of the bytes between ``starts`` and ``ends`` (starts ascending), lower-cased by ``letters``.
 
     Differences of a running polynomial sum give each span's value without touching its bytes again.
     """
@@ -111,7 +114,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         size = _BLOCK * 2 if b - a < _BLOCK * 2 else 1 << (b - a).bit_length()
         up, down = _powers(size)
         sums = np.zeros(b - a + 1, dtype=np.uint64)
-        np.cumsum((LOWER[data[a:b]].astype(np.uint64) + np.uint64(1)) * up[: b - a], out=sums[1:])
+        np.cumsum((letters[data[a:b]].astype(np.uint64) + np.uint64(1)) * up[: b - a], out=sums[1:])
         at = starts[i:j] - a
         out[i:j] = (sums[ends[i:j] - a] - sums[at]) * down[at] + (ends[i:j] - starts[i:j]).astype(np.uint64)
         i = j
