@@ -129,7 +129,7 @@ def brute_phrases(rows, max_words, min_count, percent, top):
 def test_phrases(spark, monkeypatch, max_words):
     monkeypatch.setattr(phrases, "PAIR_GROUP_BYTES", 4000)
     rng = random.Random(3)
-    words = ["the", "The", "of", "new", "york", "city", "hall", "é", "ü-x", "a b", *(f"w{k}" for k in range(60))]
+    words = ["the", "The", "of", "new", "york", "city", "hall", "é", "ü-x", "a b", *(f"w{k}" for k in range(25))]
     texts = [None, "", " .,; ", "york"]
     for _ in range(300):
         said = rng.choices(words, k=rng.randint(1, 40)) + rng.choice([[], ["New", "York", "City"], ["in", "new", "york", "city", "hall", "again"]])
