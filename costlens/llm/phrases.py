@@ -120,9 +120,10 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_pairs(rows: DataFrame, min_count: int) -> DataFrame:
-    """``hash`` of every pair of neighbouring words that occurs ``min_count`` times in a language."""
+    """``hash``, to its first five bytes, of every pair of neighbouring words that occurs ``min_count`` times in a language."""
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, math.ceil(total / PAIR_GROUP_BYTES))
+    count_type = np.min_scalar_type(min_count)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
@@ -131,16 +132,18 @@ def frequent_pairs(rows: DataFrame, min_count: int) -> DataFrame:
             at, counts = counted(index.extended(index.single_words()))
             place = index.suffixes[at]
             found = pair_hashes(hashes, words[place], words[place + 1])
-            # Hashes of one part travel together, as plain bytes.
             part = (found % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
+            order = np.lexsort((found, part))
             edges = np.searchsorted(part[order], np.arange(parts + 1))
-            found, counts = found[order], np.minimum(counts[order], min_count).astype(np.uint32)
+            counts = np.minimum(counts[order], min_count).astype(count_type)
+            # The first five bytes of a hash tell the pairs of a part well enough apart. Sorted, and each byte
+            # with its like, they take little room.
+            found = found[order].view(np.uint8).reshape(-1, 8)[:, 3:]
             filled = np.flatnonzero(np.diff(edges))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(filled),
-                    pa.array([found[edges[p] : edges[p + 1]].tobytes() for p in filled], pa.binary()),
+                    pa.array([found[edges[p] : edges[p + 1]].T.tobytes() for p in filled], pa.binary()),
                     pa.array([counts[edges[p] : edges[p + 1]].tobytes() for p in filled], pa.binary()),
                 ],
                 ["part", "hashes", "counts"],
@@ -148,9 +151,11 @@ def frequent_pairs(rows: DataFrame, min_count: int) -> DataFrame:
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ("part",)):
-            found = np.frombuffer(b"".join(group.column("hashes").to_pylist()), dtype=np.uint64)
-            counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), dtype=np.uint32)
-            hashes, at = np.unique(found, return_inverse=True)
+            sent = [np.frombuffer(b, dtype=np.uint8).reshape(5, -1) for b in group.column("hashes").to_pylist()]
+            counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), dtype=count_type)
+            found = np.zeros((len(counts), 8), dtype=np.uint8)
+            found[:, 3:] = np.concatenate(sent, axis=1).T
+            hashes, at = np.unique(found.view(np.uint64)[:, 0], return_inverse=True)
             frequent = np.bincount(at, weights=counts) >= min_count
             yield pa.RecordBatch.from_arrays([pa.array(hashes[frequent].view(np.int64))], ["hash"])
 
