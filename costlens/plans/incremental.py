@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.money import AMOUNT_TYPE
+from costlens.operators.resolve import label_targets
 from costlens.sources.deliveries import latest_delivery
 
 
@@ -110,21 +111,25 @@ def _json_text(c: Column) -> Column:
     return F.when(c.isNotNull(), F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1))
 
 
-def run_lookups(run) -> DataFrame:
+def run_lookups(run, periods: list[str] | None = None) -> DataFrame:
     """This run's log lookups keyed on their unclamped padded window, results as JSON text.
 
-    ``run`` is an :class:`~costlens.plans.attribution.Attribution`.
+    ``run`` is an :class:`~costlens.plans.attribution.Attribution`; ``periods`` keeps the lookups that the lines
+    of these periods needed.
     """
-    hosts = run.hostnames.select(
+    wanted = F.lit(True) if periods is None else F.col("period").isin(*periods)
+    hostnames = run.hostnames.filter(wanted)
+    hosts = hostnames.select(
         F.lit("ec2_hostname").alias("kind"),
         F.col("resource_id").alias("id"),
         F.col("window_start").alias("start_time"),
         F.col("window_end").alias("end_time"),
         _json_text(F.col("hostname")).alias("result"),
     )
-    searched = run.hostnames.filter(F.col("hostname").isNotNull() & ~F.col("expired"))
-    names = run.runner_candidates.groupBy("hostname", "window_start", "window_end").agg(
-        F.array_sort(F.collect_list(F.struct("first_seen", "runner_name"))).alias("_r")
+    searched = hostnames.filter(F.col("hostname").isNotNull() & ~F.col("expired"))
+    # A machine hour billed in two periods has its runners in both.
+    names = run.runner_candidates.filter(wanted).groupBy("hostname", "window_start", "window_end").agg(
+        F.array_sort(F.collect_set(F.struct("_pos", "first_seen", "runner_name"))).alias("_r")
     )
     runner_lists = (
         searched.select("hostname", "window_start", "window_end")
@@ -140,14 +145,21 @@ def run_lookups(run) -> DataFrame:
             ),
         )
     )
-    ids = run.ci_ids.select(
+    ci_ids, pod_ips = run.ci_ids, run.pod_ips
+    if periods is not None:
+        # Pods carry no period: theirs are the searches that the lines of these periods lead to.
+        pod_window = ["pod_name", "window_start", "window_end"]
+        targets = label_targets(run.runners.filter(wanted), run.windows.filter(wanted), run.classified.filter(wanted))
+        ci_ids = ci_ids.join(targets.select(*pod_window), pod_window, "left_semi")
+        pod_ips = pod_ips.join(targets.select(*pod_window), pod_window, "left_semi")
+    ids = ci_ids.select(
         F.lit("ci_ids").alias("kind"),
         F.col("pod_name").alias("id"),
         F.col("padded_start").alias("start_time"),
         F.col("window_end").alias("end_time"),
         F.when(F.col("job_id").isNotNull(), F.to_json(F.struct("pipeline_id", "job_id"))).alias("result"),
     )
-    ips = run.pod_ips.select(
+    ips = pod_ips.select(
         F.lit("pod_ip").alias("kind"),
         F.col("pod_name").alias("id"),
         F.col("padded_start").alias("start_time"),
@@ -155,8 +167,8 @@ def run_lookups(run) -> DataFrame:
         _json_text(F.col("pod_ip")).alias("result"),
     )
     iso = "yyyy-MM-dd'T'HH:mm:ssXXX"
-    shared = run.shared_jobs.join(
-        run.windows.select("resource_id", "usage_start", "window_start", "window_end"), ["resource_id", "usage_start"]
+    shared = run.shared_jobs.filter(wanted).join(
+        run.windows.filter(wanted).select("resource_id", "usage_start", "window_start", "window_end"), ["resource_id", "usage_start"]
     )
     job_times = shared.join(run.job_times_attached, ["project_id", "job_id"]).select(
         F.lit("gitlab_jobs").alias("kind"),

@@ -2,11 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.functions.money import AMOUNT_TYPE
 
+REPORT_FILE = "project_costs.json"
+# Amounts take the digits of the file, rounded half-up to ten decimals; they never pass through binary floats.
+REPORT_FIELDS = (
+    f"project_id string, cache_cost {AMOUNT_TYPE}, "
+    f"pipelines array<struct<pipeline_id: string, jobs: array<struct<job_id: string, cost: {AMOUNT_TYPE}>>>>"
+)
+
+
+def read_json_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Project reports published as ``<folder>/<period>/project_costs.json``, one row per project and period.
+
+    A file holds one JSON array of projects; fields may stand in any order, and absent ones are null. Periods
+    without a file have no rows, and without any file the table is empty.
+    """
+    files = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/{REPORT_FILE}")
+    if not files.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(files):
+        return spark.createDataFrame([], f"period string, {REPORT_FIELDS}")
+    reports = spark.read.json(f"{folder}/*/{REPORT_FILE}", schema=REPORT_FIELDS, multiLine=True, mode="FAILFAST")
+    period = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return reports.select(period.alias("period"), "project_id", "cache_cost", "pipelines")
+
 
 def read_project_costs(prior_project_costs: DataFrame) -> DataFrame:
     """One row per job entry of each (period, project); empty levels give one row of nulls."""

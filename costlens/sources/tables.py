@@ -44,9 +44,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``; one that only an earlier run would have left is empty where it is missing."""
-    path = table_path(data_dir, name)
+def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> DataFrame:
+    """The table ``name``, at ``path`` if given; one that only an earlier run would have left is empty where it is missing."""
+    path = path or table_path(data_dir, name)
     if name in EARLIER_RUN_TABLES and not path_exists(spark, path):
         return spark.createDataFrame([], EARLIER_RUN_TABLES[name])
     return spark.read.parquet(path)
@@ -65,14 +65,18 @@ def with_line_key(raw_lines: DataFrame) -> DataFrame:
 
 
 class InputTables:
-    """The raw tables of one data folder, loaded on first use."""
+    """The raw tables of one data folder, loaded on first use.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``elsewhere`` gives the paths of tables that do not lie in the folder, such as landed report files.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, elsewhere: dict[str, str] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.elsewhere = elsewhere or {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self.data_dir, name, self.elsewhere.get(name))
 
     @cached_property
     def cur_lines(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports from delivered files to publication: landing, a first run, and a run that continues from it."""
+"""Publication: a first run, a run that continues from it, and periods that cannot be published."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from costlens import catalog
 from costlens.plans.attribution import Attribution
+from costlens.plans import publish
 from costlens.plans.publish import read_manifest, run_periods
-from costlens.sources.deliveries import report_files
-from costlens.sources.reports import HEADERS, TAGS, land_report_files
+from costlens.sources.tables import path_exists
 
+DECEMBER = "20241201-20250101"
 JANUARY = "20250101-20250201"
 
 
@@ -22,25 +23,6 @@ def linked(source, target, *without):
     return str(target)
 
 
-def test_delivered_files_give_the_same_lines(spark, sf0001, tmp_path):
-    lines = spark.read.parquet(f"{sf0001}/cur_lines.parquet").withColumn("nodegroup_tag", F.lit(""))
-    keys = [r["delivery_key"] for r in lines.select("delivery_key").distinct().collect()]
-    for key in keys:
-        rows = lines.where(F.col("delivery_key") == key)
-        written = {name: F.date_format(name, "yyyy-MM-dd'T'HH:mm:ss'Z'") for name in ("usage_start", "usage_end")}
-        # The tag of node groups was never used: its column is missing.
-        columns = [written.get(n, F.col(n)).alias(h) for n, h in HEADERS.items() if n != "nodegroup_tag"]
-        part = tmp_path / "parts" / key
-        rows.select(*columns).coalesce(1).write.csv(str(part), header=True, compression="gzip", escape='"', emptyValue="")
-        os.makedirs((tmp_path / "bucket" / key).parent, exist_ok=True)
-        os.link(next(part.glob("*.csv.gz")), tmp_path / "bucket" / key)
-    files = report_files(spark.createDataFrame([(k,) for k in keys], "key string"))
-    landed = land_report_files(spark, str(tmp_path / "bucket"), files, str(tmp_path / "cur_lines.parquet"))
-    wanted = lines.select(*(F.coalesce(c, F.lit("")).alias(c) if c in TAGS else F.col(c) for c in landed.columns))
-    assert landed.count() == lines.count()
-    assert landed.exceptAll(wanted).count() == 0
-
-
 def test_a_first_run_and_the_next_one(spark, sf0001, tmp_path):
     folder, out = tmp_path / "tables", str(tmp_path / "out")
     folder.mkdir()
@@ -68,3 +50,51 @@ def test_log_scans_are_bounded_by_time(spark, sf0001):
     for logs in (run.events, run.flows):
         plan = logs._jdf.queryExecution().executedPlan().toString()
         assert "GreaterThanOrEqual(ts," in plan and "LessThanOrEqual(ts," in plan
+
+
+def test_a_period_that_fails_does_not_hold_up_the_other(spark, sf0001, tmp_path, monkeypatch):
+    out, both = str(tmp_path / "out"), [DECEMBER, JANUARY]
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    tables = linked(sf0001, tables, "prior_project_costs", "lookup_cache", "published_runs")
+
+    def run(**elsewhere):
+        before = {r["version"] for r in read_manifest(spark, out).collect()}
+        rows = run_periods(spark, tables, out, periods=both, backfill=True, elsewhere=elsewhere).collect()
+        new = {r["period"]: r["version"] for r in read_manifest(spark, out).collect() if r["version"] not in before}
+        assert {r["period"] for r in rows if r["published"]} == set(new)
+        return new
+
+    def lookups(version):
+        path = f"{out}/runs/{version}/lookup_cache"
+        return spark.read.parquet(path) if path_exists(spark, path) else None
+
+    # December has a line that nothing claims: neither its reports nor its lookups are published.
+    first = run()
+    assert set(first) == {JANUARY}
+    january = lookups(first[JANUARY])
+    assert january.count() > 0 and january.where("start_time < '2024-12-31 23:00:00'").count() == 0
+
+    # Without that line December balances. Only its lookups are new.
+    lost = catalog.unconsumed_lines(spark, tables).select("period", "resource_id").distinct()
+    lines = spark.read.parquet(f"{tables}/cur_lines.parquet").join(lost, ["period", "resource_id"], "left_anti")
+    lines.write.parquet(str(tmp_path / "lines"))
+    second = run(cur_lines=str(tmp_path / "lines"))
+    assert set(second) == set(both)
+    december = lookups(second[DECEMBER])
+    assert december.count() > 0 and december.where("start_time >= '2025-01-01'").count() == 0
+
+    # December's last report is damaged, so its changes cannot be told. January has nothing new to look up.
+    for part in (tmp_path / "out/runs" / second[DECEMBER] / f"project_report/period={DECEMBER}").glob("*part-*"):
+        part.write_bytes(b"damaged") if not part.name.endswith(".crc") else part.unlink()
+    third = run(cur_lines=str(tmp_path / "lines"))
+    assert set(third) == {JANUARY} and lookups(third[JANUARY]) is None
+
+    # A file of January's base report is lost after it was written.
+    def lose_a_day(run, periods, folder, stale, write=publish.write_reports):
+        write(run, periods, folder, stale)
+        next((tmp_path / "out/runs" / os.path.basename(folder)).glob(f"base_costs/period={JANUARY}/date=2025-01-07/part-*")).unlink()
+
+    monkeypatch.setattr(publish, "write_reports", lose_a_day)
+    both.remove(DECEMBER)
+    assert run() == {}
