@@ -76,6 +76,11 @@ def read_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return LAND.write_audit_events(spark, InputTables(spark, data_dir).audit_events, _output_root(spark, "events"))
 
 
+def quarantined_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many audit messages of each log stream and day cannot be read, where there are any."""
+    return audit.unreadable_events_by_day(InputTables(spark, data_dir).audit_events)
+
+
 def read_flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed flow records, written beside a quarantine of malformed lines."""
     return LAND.write_flow_records(spark, InputTables(spark, data_dir).flow_records, _output_root(spark, "flows"))
@@ -284,6 +289,17 @@ def job_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).job_costs
 
 
+def job_cost_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's cost by where it comes from: machines, volumes, machine network, pods and gateway traffic."""
+    return R.job_cost_sources(_run(spark, data_dir).ledger)
+
+
+def job_outcome_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each project spends on jobs that failed or were cancelled, beside those that succeeded."""
+    run = _run(spark, data_dir)
+    return R.job_outcome_costs(run.job_costs, run.current_jobs)
+
+
 def daily_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).daily_costs
 
@@ -454,6 +470,7 @@ def reference_sql() -> dict[str, str]:
         "upsert_ci_jobs": jb.UPSERT_CI_JOBS_SQL,
         "read_project_costs": pr.READ_PROJECT_COSTS_SQL,
         "read_audit_events": au.READ_AUDIT_EVENTS_SQL,
+        "quarantined_audit_events": au.QUARANTINED_AUDIT_EVENTS_SQL,
         "read_flow_records": fl.READ_FLOW_RECORDS_SQL,
         "lookup_windows": j.LOOKUP_WINDOWS_SQL,
         "resolve_hostnames": j.RESOLVE_HOSTNAMES_SQL,
@@ -477,6 +494,8 @@ def reference_sql() -> dict[str, str]:
         "allocate_cache": al.ALLOCATE_CACHE_SQL,
         "cost_ledger": al.COST_LEDGER_SQL,
         "job_costs": rp.JOB_COSTS_SQL,
+        "job_cost_sources": rp.JOB_COST_SOURCES_SQL,
+        "job_outcome_costs": rp.JOB_OUTCOME_COSTS_SQL,
         "daily_costs": rp.DAILY_COSTS_SQL,
         "project_period_costs": rp.PROJECT_PERIOD_COSTS_SQL,
         "idle_machine_cost": rp.IDLE_MACHINE_COST_SQL,

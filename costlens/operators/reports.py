@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.money import AMOUNT_TYPE, exact_diff, exact_sum
 from costlens.functions.timeutil import micros, utc_date
+from costlens.sources.jobs import UPSERT_CI_JOBS_SQL
 
 JOB_KEYS = ["period", "project_id", "pipeline_id", "job_id"]
 
@@ -20,6 +21,19 @@ def job_costs(ledger: DataFrame) -> DataFrame:
     return ledger.filter(F.col("bucket") == "job").groupBy(*JOB_KEYS).agg(_sum("amount", "cost"))
 
 
+def job_cost_sources(ledger: DataFrame) -> DataFrame:
+    """What each CI job's cost is made of: one sum for each route that gave it a share; gateway traffic is 'nat'."""
+    return ledger.filter(F.col("bucket") == "job").groupBy(*JOB_KEYS, "route").agg(_sum("amount", "cost"))
+
+
+def job_outcome_costs(jobs: DataFrame, current_jobs: DataFrame) -> DataFrame:
+    """What each project spends on jobs of each outcome, by their current CI record; null where there is none."""
+    status = current_jobs.select("project_id", "job_id", "status")
+    return jobs.join(status, ["project_id", "job_id"], "left").groupBy("period", "project_id", "status").agg(
+        F.count(F.lit(1)).alias("jobs"), _sum("cost", "cost")
+    )
+
+
 def daily_costs(ledger: DataFrame) -> DataFrame:
     """Base and unallocated cost per day and key; lines costing exactly 0 are left out."""
     return (
@@ -219,6 +233,18 @@ JOB_COSTS_SQL = f"""
 SELECT period, project_id, pipeline_id, job_id, sum(amount) AS cost FROM ledger WHERE bucket = 'job' GROUP BY ALL
 """
 
+JOB_COST_SOURCES_SQL = f"""
+{_ledger_prefix()}
+SELECT period, project_id, pipeline_id, job_id, route, sum(amount) AS cost FROM ledger WHERE bucket = 'job' GROUP BY ALL
+"""
+
+JOB_OUTCOME_COSTS_SQL = f"""
+{_ledger_prefix()},
+jc AS (SELECT period, project_id, pipeline_id, job_id, sum(amount) AS cost FROM ledger WHERE bucket = 'job' GROUP BY ALL)
+SELECT jc.period, jc.project_id, c.status, count(*) AS jobs, sum(jc.cost) AS cost
+FROM jc LEFT JOIN ({UPSERT_CI_JOBS_SQL}) c ON c.project_id = jc.project_id AND c.job_id = jc.job_id GROUP BY ALL
+"""
+
 DAILY_COSTS_SQL = f"""
 {_ledger_prefix()}
 SELECT period, bucket, CAST(usage_start AS DATE) AS date, cost_key, sum(amount) AS cost
