@@ -34,10 +34,6 @@ MISSED = 1e-3
 # Items whose variants a task holds at a time.
 ITEM_ROWS = 64
 
-# Window lengths grow by this factor, so one is within 2 % of any item's length.
-LENGTH_STEP = 1.03
-
-
 # Case and ASCII punctuation do not matter: words are what stands between white space and such marks.
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[[*map(ord, string.punctuation)]] = ord(" ")
@@ -192,9 +188,9 @@ def find_benchmark_leaks(
     items = items.where(items[item_id].isNotNull()).select(items[item_id].alias("item"), items[item_text].alias("text"))
     profiled = stager.stage(item_profiles(items, shingle_words), "items")
     known = bit_map(profiled.select(F.explode("item_shingles").alias("hash")))
-    # Distinct lengths after rounding number a few hundred at most, however long items are.
-    step = F.rint(F.log(F.col("words") / shingle_words) / float(np.log(LENGTH_STEP)))
-    lengths = sorted({round(shingle_words * LENGTH_STEP ** r[0]) for r in profiled.select(step.cast("long")).distinct().collect()})
+    # Each item meets windows of exactly its length: in one a little longer or shorter, an altered passage may fall
+    # below the similarity. Benchmarks have few lengths, whatever the number of documents.
+    lengths = sorted(r["words"] for r in profiled.select("words").distinct().collect())
     found = stager.stage(windows(docs, known, lengths, shingle_words, similarity), "windows")
 
     # Few items have very many variants, which the size of their table does not tell: they are not to be broadcast.

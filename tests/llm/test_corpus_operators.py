@@ -165,6 +165,24 @@ def test_altered_passages_with_distant_fingerprints(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in items}
 
 
+@pytest.mark.parametrize("lengths", [range(15, 131), (15, 24, 39, 51, 79, 112)])
+def test_altered_passages_of_every_length(spark, lengths):
+    rng = random.Random(13)
+    items, held = [], []
+    # Few lengths far apart must do as well as many, where an item's neighbours help out.
+    for k, length in zip(range(350), itertools.cycle(lengths)):
+        item = words(rng, length).split(" ")
+        # Another word in this place costs as many shingles as a similarity of 0.8 allows, five at most.
+        changed = list(item)
+        changed[min(5, (length - 4) // 9) - 1] = "other"
+        items.append((k, " ".join(item)))
+        held.append((k, f"{words(rng, 30)} {' '.join(changed)} {words(rng, 30)}"))
+    found = find_benchmark_leaks(spark.createDataFrame(held, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    rows = found.collect()
+    assert {(r.doc_id, r.item_id) for r in rows} <= {(k, k) for k, _ in items}
+    assert len(rows) >= 0.99 * len(items)
+
+
 @pytest.mark.parametrize("length", [44, 120])
 def test_documents_that_are_all_or_most_of_an_item(spark, length):
     item = words(random.Random(length), length).split(" ")
