@@ -5,8 +5,9 @@ are sorted by their first few words. Each suffix's preceding word is the index's
 column once gives the step from a suffix to the one that starts a word earlier. All sequences of one length are
 intervals of suffixes, and one such step extends all of them by a word at once, giving the next length.
 
-Counts are summed across shards. Most pairs of words are rare, and a phrase cannot be frequent if a pair in it
-is not: a first pass counts hashes of pairs alone, and the second extends only intervals of frequent pairs.
+Counts are summed across shards. Most sequences are rare, and one cannot be frequent if a shorter one in it is
+not. So each length has a pass that only sums hashes, extending intervals of sequences found frequent before. The
+last pass spells out the frequent ones.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ BETWEEN[[9, 32]] = True
 # Text of one index. Larger shards sum up more before the shuffle and take more memory, some 30 times this.
 SHARD_BYTES = 8 << 20
 
-# Text whose pairs of words are summed in one group, in one task's memory.
-PAIR_GROUP_BYTES = 32 << 20
+# Text whose phrases of one length are summed in one group, in one task's memory.
+GROUP_BYTES = 32 << 20
 
 # A language's phrases are ranked in this many parts before the best of each part are ranked together.
 SALTS = 64
@@ -74,10 +75,10 @@ class PhraseIndex:
 
 
 def counted(intervals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A row in each interval, and how many suffixes the interval holds."""
+    """The first row of each interval, and how many suffixes the interval holds."""
     rows = np.flatnonzero(intervals)
-    _, at, counts = np.unique(intervals[rows], return_index=True, return_counts=True)
-    return rows[at], counts
+    new = np.flatnonzero(np.diff(intervals[rows], prepend=0))
+    return rows[new], np.diff(new, append=len(rows))
 
 
 def numbered_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -101,9 +102,37 @@ def numbered_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nd
     return words, distinct, data, starts[example], ends[example], row[example]
 
 
-def pair_hashes(hashes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Hash of pairs of words, given by number."""
-    return mix(hashes[first - 1] * np.uint64(0x9E3779B97F4A7C15) + hashes[second - 1])
+def phrase_hashes(hashes: np.ndarray, words: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the ``size`` words from each ``place`` on."""
+    found = hashes[words[place] - 1]
+    for k in range(1, size):
+        found = mix(found * np.uint64(0x9E3779B97F4A7C15) + hashes[words[place + k] - 1])
+    return found
+
+
+def likely_phrases(
+    words: np.ndarray, hashes: np.ndarray, longest: int, known: np.ndarray | None, known_words: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length up to ``longest``: where an example of each phrase begins, and how often the phrase occurs.
+
+    ``known`` maps the hashes of frequent phrases of 2 to ``known_words`` words. A phrase of these lengths must be
+    among them, and only such phrases are extended.
+    """
+    index = PhraseIndex(words, longest)
+    intervals = index.single_words()
+    for size in range(1, longest + 1):
+        if size > 1:
+            intervals = index.extended(intervals)
+        at, counts = counted(intervals)
+        # A phrase too long to be known at least begins with a known one. What follows its first word has passed before.
+        part = min(size, known_words)
+        if part > 1:
+            kept = in_map(known, phrase_hashes(hashes, words, index.suffixes[at], part))
+            at, counts = at[kept], counts[kept]
+        frequent = np.zeros(len(words) + 1, dtype=bool)
+        frequent[intervals[at]] = True
+        intervals = np.where(frequent[intervals], intervals, 0)
+        yield size, index.suffixes[at], counts
 
 
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,24 +148,24 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
-def frequent_pairs(rows: DataFrame, min_count: int) -> DataFrame:
-    """``hash``, to its first five bytes, of every pair of neighbouring words that occurs ``min_count`` times in a language."""
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, math.ceil(total / PAIR_GROUP_BYTES))
+def frequent_phrases(rows: DataFrame, size: int, min_count: int, parts: int, known: np.ndarray | None) -> DataFrame:
+    """``hash``, to its first five bytes, of every phrase of ``size`` words that occurs ``min_count`` times in a language.
+
+    ``known`` maps the hashes of shorter ones. The phrases are summed in ``parts`` groups.
+    """
+    announced = rows.sparkSession.sparkContext.broadcast(known)
     count_type = np.min_scalar_type(min_count)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
             words, hashes, *_ = numbered_words(shard)
-            index = PhraseIndex(words, 2)
-            at, counts = counted(index.extended(index.single_words()))
-            place = index.suffixes[at]
-            found = pair_hashes(hashes, words[place], words[place + 1])
+            *_, (_, place, counts) = likely_phrases(words, hashes, size, announced.value, size - 1)
+            found = phrase_hashes(hashes, words, place, size)
             part = (found % np.uint64(parts)).astype(np.int64)
             order = np.lexsort((found, part))
             edges = np.searchsorted(part[order], np.arange(parts + 1))
             counts = np.minimum(counts[order], min_count).astype(count_type)
-            # The first five bytes of a hash tell the pairs of a part well enough apart. Sorted, and each byte
+            # The first five bytes of a hash tell the phrases of a part well enough apart. Sorted, and each byte
             # with its like, they take little room.
             found = found[order].view(np.uint8).reshape(-1, 8)[:, 3:]
             filled = np.flatnonzero(np.diff(edges))
@@ -151,16 +180,16 @@ def frequent_pairs(rows: DataFrame, min_count: int) -> DataFrame:
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ("part",)):
-            sent = [np.frombuffer(b, dtype=np.uint8).reshape(5, -1) for b in group.column("hashes").to_pylist()]
+            pieces = [np.frombuffer(b, dtype=np.uint8).reshape(5, -1) for b in group.column("hashes").to_pylist()]
             counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), dtype=count_type)
             found = np.zeros((len(counts), 8), dtype=np.uint8)
-            found[:, 3:] = np.concatenate(sent, axis=1).T
+            found[:, 3:] = np.concatenate(pieces, axis=1).T
             hashes, at = np.unique(found.view(np.uint64)[:, 0], return_inverse=True)
             frequent = np.bincount(at, weights=counts) >= min_count
             yield pa.RecordBatch.from_arrays([pa.array(hashes[frequent].view(np.int64))], ["hash"])
 
-    sent = rows.mapInArrow(pairs, "part long, hashes binary, counts binary").repartition("part")
-    return sent.sortWithinPartitions("part").mapInArrow(summed, "hash long")
+    dealt = rows.mapInArrow(sent, "part long, hashes binary, counts binary").repartition("part")
+    return dealt.sortWithinPartitions("part").mapInArrow(summed, "hash long")
 
 
 def phrase_counts(rows: DataFrame, max_words: int, min_count: int) -> DataFrame:
@@ -169,7 +198,13 @@ def phrase_counts(rows: DataFrame, max_words: int, min_count: int) -> DataFrame:
     All words are there, and all phrases of up to ``max_words`` words that may occur ``min_count`` times. A row
     with 0 words gives the number of all words.
     """
-    announced = rows.sparkSession.sparkContext.broadcast(bit_map(frequent_pairs(rows, min_count)))
+    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, math.ceil(total / GROUP_BYTES))
+    known = None
+    for size in range(2, max_words + 1):
+        found = bit_map(frequent_phrases(rows, size, min_count, parts, known))
+        known = found if known is None else known | found
+    announced = rows.sparkSession.sparkContext.broadcast(known)
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
@@ -179,23 +214,10 @@ def phrase_counts(rows: DataFrame, max_words: int, min_count: int) -> DataFrame:
             language = shard.column("language").take(pa.array(row))
             lowered = LOWER[data]
             spelled = pa.array([lowered[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
-            index = PhraseIndex(words, max_words)
-            intervals = index.single_words()
             totals = pa.table({"language": language, "n": np.bincount(words, minlength=len(hashes) + 1)[1:]}).group_by("language").aggregate([("n", "sum")])
             yield rows_of(totals.column("language").combine_chunks(), pa.array([b""] * len(totals), pa.binary()), 0, totals.column("n_sum").to_numpy())
-            for size in range(1, max_words + 1):
-                if size > 1:
-                    intervals = index.extended(intervals)
-                if size == 2:
-                    # A longer phrase is only reached through frequent pairs.
-                    at = np.flatnonzero(intervals)
-                    place = index.suffixes[at]
-                    likely = np.zeros(len(words), dtype=bool)
-                    likely[at[in_map(announced.value, pair_hashes(hashes, words[place], words[place + 1]))]] = True
-                if size > 1:
-                    intervals = np.where(likely, intervals, 0)
-                at, counts = counted(intervals)
-                numbers = [pa.array(words[index.suffixes[at] + k] - 1) for k in range(size)]
+            for size, place, counts in likely_phrases(words, hashes, max_words, announced.value, max_words):
+                numbers = [pa.array(words[place + k] - 1) for k in range(size)]
                 text = pc.binary_join_element_wise(*(spelled.take(k) for k in numbers), b" ")
                 yield rows_of(language.take(numbers[0]), text, size, counts)
 

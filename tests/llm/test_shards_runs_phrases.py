@@ -127,7 +127,7 @@ def brute_phrases(rows, max_words, min_count, percent, top):
 
 @pytest.mark.parametrize("max_words", [2, 3, 5])
 def test_phrases(spark, monkeypatch, max_words):
-    monkeypatch.setattr(phrases, "PAIR_GROUP_BYTES", 4000)
+    monkeypatch.setattr(phrases, "GROUP_BYTES", 4000)
     rng = random.Random(3)
     words = ["the", "The", "of", "new", "york", "city", "hall", "é", "ü-x", "a b", *(f"w{k}" for k in range(25))]
     texts = [None, "", " .,; ", "york"]
