@@ -34,6 +34,10 @@ MISSED = 1e-3
 # Items whose variants a task holds at a time.
 ITEM_ROWS = 64
 
+# Shingles travel with their windows as this many bytes of each hash, enough to tell those of two short passages apart.
+SHINGLE_BYTES = 6
+
+
 # Case and ASCII punctuation do not matter: words are what stands between white space and such marks.
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[[*map(ord, string.punctuation)]] = ord(" ")
@@ -73,6 +77,17 @@ def weighted_similarity(x: np.ndarray, y: np.ndarray) -> float:
     return float(np.minimum(a, b).sum() / np.maximum(a, b).sum())
 
 
+def packed(shingles: np.ndarray) -> np.ndarray:
+    """The last ``SHINGLE_BYTES`` bytes of each hash, a row each."""
+    return np.ascontiguousarray(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES])
+
+
+def unpacked(content: bytes) -> np.ndarray:
+    """Packed shingles as numbers again."""
+    rows = np.frombuffer(content, dtype=np.uint8).reshape(-1, SHINGLE_BYTES)
+    return np.pad(rows, ((0, 0), (0, 8 - SHINGLE_BYTES))).view("<u8")[:, 0]
+
+
 def item_profiles(items: DataFrame, size: int) -> DataFrame:
     """Length, shingles and fingerprint of each item with at least ``size`` words."""
     kind = items.schema["item"].dataType.simpleString()
@@ -127,6 +142,7 @@ def windows(docs: DataFrame, known: np.ndarray, lengths: list[int], size: int, s
             if len(words) < size:
                 continue
             shingles = shingle_hashes(words, size)
+            short = packed(shingles)
             hits = np.zeros(len(words) + 1, dtype=np.int64)
             hits[1 + in_map(announced.value, shingles)] = 1
             hits = np.cumsum(hits)
@@ -145,7 +161,7 @@ def windows(docs: DataFrame, known: np.ndarray, lengths: list[int], size: int, s
                     low, high = int(at[0]), int(at[-1]) + count
                     found = fingerprints(shingles[a + low : a + high], at - low, count)
                     for place, mark in zip(at.tolist(), found.view(np.int64).tolist()):
-                        content = shingles[a + place : a + place + count].tobytes()
+                        content = short[a + place : a + place + count].tobytes()
                         rows.append(row)
                         begins.append(place)
                         sizes.append(length)
@@ -207,7 +223,7 @@ def find_benchmark_leaks(
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch.column("shingles").to_pylist(), batch.column("item_shingles"))
-            values = [weighted_similarity(np.frombuffer(x, np.uint64), y.values.to_numpy().view(np.uint64)) for x, y in pairs]
+            values = [weighted_similarity(unpacked(x), unpacked(packed(y.values.to_numpy().view(np.uint64)).tobytes())) for x, y in pairs]
             rows = pa.RecordBatch.from_arrays([batch.column("window"), batch.column("item"), pa.array(values, pa.float64())], ["window", "item", "similarity"])
             yield rows.filter(pa.array([v >= similarity for v in values], pa.bool_()))
 
