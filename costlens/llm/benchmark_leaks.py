@@ -82,10 +82,13 @@ def packed(shingles: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES])
 
 
-def unpacked(content: bytes) -> np.ndarray:
-    """Packed shingles as numbers again."""
-    rows = np.frombuffer(content, dtype=np.uint8).reshape(-1, SHINGLE_BYTES)
-    return np.pad(rows, ((0, 0), (0, 8 - SHINGLE_BYTES))).view("<u8")[:, 0]
+def unpacked(contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Packed shingles of many windows as numbers again, and where each window's begin."""
+    sizes = pc.binary_length(contents).to_numpy() // SHINGLE_BYTES
+    rows = np.frombuffer(b"".join(contents.to_pylist()), dtype=np.uint8).reshape(-1, SHINGLE_BYTES)
+    whole = np.zeros((len(rows), 8), dtype=np.uint8)
+    whole[:, :SHINGLE_BYTES] = rows
+    return whole.view("<u8")[:, 0], np.concatenate([[0], np.cumsum(sizes)])
 
 
 def item_profiles(items: DataFrame, size: int) -> DataFrame:
@@ -222,8 +225,14 @@ def find_benchmark_leaks(
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column("shingles").to_pylist(), batch.column("item_shingles"))
-            values = [weighted_similarity(unpacked(x), unpacked(packed(y.values.to_numpy().view(np.uint64)).tobytes())) for x, y in pairs]
+            if batch.num_rows == 0:
+                continue
+            held, edges = unpacked(batch.column("shingles"))
+            wanted = batch.column("item_shingles")
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(wanted).to_numpy())])
+            wanted = wanted.flatten().to_numpy().view(np.uint64) & np.uint64((1 << 8 * SHINGLE_BYTES) - 1)
+            pairs = zip(edges.tolist(), edges[1:].tolist(), ends.tolist(), ends[1:].tolist())
+            values = [weighted_similarity(held[a:b], wanted[c:d]) for a, b, c, d in pairs]
             rows = pa.RecordBatch.from_arrays([batch.column("window"), batch.column("item"), pa.array(values, pa.float64())], ["window", "item", "similarity"])
             yield rows.filter(pa.array([v >= similarity for v in values], pa.bool_()))
 
