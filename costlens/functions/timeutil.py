@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,5 +45,17 @@ def within_spans(ts: Column, spans: list[tuple[int, int]]) -> Column:
     return inside
 
 
+def dates_within_spans(day: Column, spans: list[tuple[int, int]]) -> Column:
+    """Whether the UTC date ``day`` has a moment in one of the closed spans, given in microseconds.
+
+    The bounds are literals, so a table partitioned by date is read only where it needs to be.
+    """
+    inside = F.lit(False)
+    for start, end in spans:
+        first, last = (date(1970, 1, 1) + timedelta(days=us // DAY_US) for us in (start, end))
+        inside = inside | day.between(F.lit(first), F.lit(last))
+    return inside
+
+
 def shift_hours(ts: Column, hours: int) -> Column:
     return F.timestamp_micros(micros(ts) + F.lit(hours * HOUR_US))

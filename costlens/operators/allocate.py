@@ -353,11 +353,13 @@ def transfer_lines(classified: DataFrame, pod_ips: DataFrame, windows: DataFrame
     )
 
 
-def job_network_bytes(matches: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Gateway bytes per job and hour, counted once per transfer line that matched them."""
+def job_network_bytes(line_bytes: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Gateway bytes per job and hour, counted once per transfer line that matched them.
+
+    ``line_bytes`` holds the bytes of transfer lines, one row a flow or sums of several."""
     pod_jobs = jobs.filter(F.col("job_rank") == 1).select("period", "resource_id", "usage_start", "project_id", "pipeline_id", "job_id")
     return (
-        matches.filter(F.col("bytes").isNotNull())
+        line_bytes.filter(F.col("bytes").isNotNull())
         .join(pod_jobs, ["period", "resource_id", "usage_start"])
         .groupBy("period", "usage_start", "project_id", "pipeline_id", "job_id")
         .agg(F.sum("bytes").cast("bigint").alias("bytes"))

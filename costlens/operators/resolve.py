@@ -293,50 +293,116 @@ def resolve_pod_ips(windows: DataFrame, classified: DataFrame, events: DataFrame
     return pods.join(latest, keys, "left")
 
 
-# The gateway's own address is one end of most of its flows; each hour of an address is split this many ways.
+# A busy pod's flows of one hour are split this many ways where single flows are matched.
 FLOW_SALTS = 16
 
+# Positions in the map of pod addresses. Full, it has 2,048 parts of 4 KB: 8 MB, whatever the number of pods.
+ADDRESS_POSITIONS = 1 << 26
+
+
+def address_map(addresses: DataFrame) -> DataFrame:
+    """The ``pod_ip`` values as bits of a map, small enough to announce to every task that reads flows."""
+    position = _map_position("pod_ip")
+    return addresses.select("pod_ip").distinct().groupBy(F.bitmap_bucket_number(position).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("_bits")
+    )
+
+
+def _map_position(address: str) -> Column:
+    return F.pmod(F.xxhash64(address), F.lit(ADDRESS_POSITIONS)) + 1
 
-def match_nat_flows(
-    transfer_lines: DataFrame, pools: DataFrame, nat_gateways: DataFrame, flows: DataFrame, cfg: AttributionConfig
-) -> DataFrame:
-    """Gateway flows whose source or destination is a transfer line's pod address.
 
-    The disjunction becomes an equi-join: each flow is exploded to its distinct endpoint
-    addresses, and the key (gateway stream, address, hour bucket, salt) also splits the hot gateway
-    stream and its own address into many small keys. The few transfer lines are repeated per salt.
+def pod_flow_ends(flows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Flows by the hour and address of each end that may be an address of ``lines``; two equal ends count once.
+
+    The map drops other addresses, the gateway's own among them, while flows are read, so they are never shuffled.
+    It lets an address pass by chance now and then; the joins that follow compare addresses themselves.
     """
-    gw = nat_gateways.filter(F.col("eni").isNotNull()).select(
+    position = _map_position("pod_ip")
+    bit = F.bitmap_bit_position(position)
+    ends = flows.select(
+        "log_stream",
+        F.col("ts").alias("flow_ts"),
+        hour_bucket(F.col("ts")).alias("_hb"),
+        "bytes",
+        F.pmod(F.hash("ts", "src_addr", "dst_addr", "bytes"), F.lit(FLOW_SALTS)).alias("_salt"),
+        F.explode(F.array_distinct(F.array_compact(F.array("src_addr", "dst_addr")))).alias("pod_ip"),
+    ).select("*", F.bitmap_bucket_number(position).alias("_part"), bit.alias("_bit"))
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    is_set = F.expr("shiftleft(1, cast(_bit % 8 as int))").bitwiseAND(byte) != 0
+    known = F.broadcast(address_map(lines)).withColumnRenamed("_part", "_map_part")
+    return ends.join(known, (F.col("_part") == F.col("_map_part")) & is_set, "left_semi").drop("_part", "_bit")
+
+
+def _gateway_hours(transfer_lines: DataFrame, pools: DataFrame, nat_gateways: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """Transfer lines with their gateway's stream and padded window, once for each hour that the window touches."""
+    gateways = nat_gateways.filter(F.col("eni").isNotNull()).select(
         "nat_id", F.concat(F.col("eni"), F.lit("-accept")).alias("log_stream")
     )
     lines = (
         transfer_lines.join(pools.select("period", "usage_start", "nat_id"), ["period", "usage_start"])
         # nat_gateways is a fixed description of the account: a handful of rows.
-        .join(F.broadcast(gw), "nat_id")
+        .join(F.broadcast(gateways), "nat_id")
         .withColumn("_ws", shift_hours(F.col("usage_start"), -cfg.padding_hours))
         .withColumn("_we", shift_hours(F.col("usage_end"), cfg.padding_hours))
     )
-    streams = F.broadcast(gw.select("log_stream").distinct())
-    ends = (
-        flows.join(streams, "log_stream", "left_semi")
-        .select(
-            "log_stream",
-            F.col("ts").alias("flow_ts"),
-            "bytes",
-            F.pmod(F.hash("ts", "src_addr", "dst_addr", "bytes"), F.lit(FLOW_SALTS)).alias("_salt"),
-            F.explode(F.array_distinct(F.array_compact(F.array("src_addr", "dst_addr")))).alias("pod_ip"),
-        )
-        .withColumn("_hb", hour_bucket(F.col("flow_ts")))
-    )
+    return _explode_window(lines, "_ws", "_we")
+
+
+def _flows_of(line_hours: DataFrame, flows: DataFrame) -> DataFrame:
+    """Single flows at an address of a line within the line's window. The few lines are repeated per salt."""
     return (
-        _explode_window(lines, "_ws", "_we")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FLOW_SALTS - 1))))
-        .join(ends, ["log_stream", "pod_ip", "_hb", "_salt"])
+        line_hours.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FLOW_SALTS - 1))))
+        .join(pod_flow_ends(flows, line_hours), ["log_stream", "pod_ip", "_hb", "_salt"])
         .filter(F.col("flow_ts").between(F.col("_ws"), F.col("_we")))
-        .drop("_hb", "_ws", "_we", "_salt")
     )
 
 
+def match_nat_flows(
+    transfer_lines: DataFrame, pools: DataFrame, nat_gateways: DataFrame, flows: DataFrame, cfg: AttributionConfig
+) -> DataFrame:
+    """Gateway flows whose source or destination is a transfer line's pod address: a row for each line and flow.
+
+    The disjunction becomes an equi-join, as each flow is keyed by both of its addresses.
+    """
+    hours = _gateway_hours(transfer_lines, pools, nat_gateways, cfg)
+    return _flows_of(hours, flows).drop("_hb", "_ws", "_we", "_salt")
+
+
+def line_flow_bytes(
+    transfer_lines: DataFrame, pools: DataFrame, nat_gateways: DataFrame, flows: DataFrame, cfg: AttributionConfig
+) -> DataFrame:
+    """Bytes of the flows that ``match_nat_flows`` pairs with each transfer line, in parts whose sum is exact.
+
+    Flows are added up per address and hour before they are shuffled, the first moment of an hour apart from its
+    rest: a window of whole hours includes the moment at which it ends. Where a window cuts through an hour, the
+    single flows of that hour are compared instead. Flows without a byte count add nothing.
+    """
+    counted = flows.filter(F.col("bytes").isNotNull())
+    hour = F.col("_hb") * F.lit(HOUR_US)
+    first, last = micros(F.col("_ws")), micros(F.col("_we"))
+    cut = (first > hour + 1) | (last < hour + HOUR_US - 1)
+    moment = F.when(first <= hour, F.struct(F.lit(False).alias("rest"), F.lit(False).alias("cut")))
+    rest = F.when(last > hour, F.struct(F.lit(True).alias("rest"), cut.alias("cut")))
+    hours = (
+        _gateway_hours(transfer_lines, pools, nat_gateways, cfg)
+        .withColumn("_part", F.explode(F.array_compact(F.array(moment, rest))))
+        .select("*", F.col("_part.rest").alias("_rest"), F.col("_part.cut").alias("_cut"))
+        .drop("_part")
+    )
+    whole, partial = hours.filter(~F.col("_cut")), hours.filter("_cut")
+    # Byte counts reach the largest long, so sums need more digits.
+    size = F.col("bytes").cast("decimal(19,0)")
+    sums = (
+        pod_flow_ends(counted, whole)
+        .groupBy("log_stream", "pod_ip", "_hb", (micros(F.col("flow_ts")) > hour).alias("_rest"))
+        .agg(F.sum(size).alias("bytes"))
+    )
+    single = _flows_of(partial, counted).filter(micros(F.col("flow_ts")) > hour).withColumn("bytes", size.cast("decimal(29,0)"))
+    columns = [*transfer_lines.columns, "bytes"]
+    return whole.join(sums, ["log_stream", "pod_ip", "_hb", "_rest"]).select(*columns).unionByName(single.select(*columns))
+
+
 # Reference SQL (DuckDB) for the resolution chain, stated directly from its definitions. The
 # default as_of is 2025-02-04T10:00:00Z.
 def _sql_inputs() -> tuple[str, str]:

@@ -35,15 +35,15 @@ class Attribution:
         cfg: AttributionConfig | None = None,
         periods: list[str] | None = None,
         stage: bool = True,
-        parsed_events: DataFrame | None = None,
+        events_table: str | None = None,
     ):
         self.tables = tables
         self.cfg = cfg or AttributionConfig()
         self.periods = periods
         self.stager = Stager(tables.spark, enabled=stage)
-        # An audit event table already parsed and de-duplicated (for example by the ingestion
-        # stream) replaces parsing the raw log in every run.
-        self.parsed_events = parsed_events
+        # The folder in which the ingestion stream keeps parsed audit events. It replaces parsing
+        # the raw log in every run.
+        self.events_table = events_table
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, cfg: AttributionConfig | None = None, **kw) -> "Attribution":
@@ -51,7 +51,7 @@ class Attribution:
 
     def variant(self, **changes) -> "Attribution":
         """Same inputs, different configuration (for variant allocations)."""
-        return Attribution(self.tables, replace(self.cfg, **changes), self.periods, self.stager.enabled, self.parsed_events)
+        return Attribution(self.tables, replace(self.cfg, **changes), self.periods, self.stager.enabled, self.events_table)
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         return self.stager.stage(df, name)
@@ -74,8 +74,9 @@ class Attribution:
 
     @cached_property
     def events(self) -> DataFrame:
-        if self.parsed_events is not None:
-            return self._stage(audit.resolution_events(self.parsed_events), "events")
+        if self.events_table is not None:
+            ingested = audit.read_ingested_events(self.tables.spark, self.events_table, self.log_spans)
+            return self._stage(audit.resolution_events(ingested), "events")
         searched = self.tables.audit_events.filter(within_spans(F.col("ts"), self.log_spans))
         # Copies of an event are identical, so keeping only the searched kinds before removing
         # copies gives the same rows and shuffles fewer.
@@ -240,7 +241,7 @@ class Attribution:
 
     @cached_property
     def transfer_lines(self) -> DataFrame:
-        return A.transfer_lines(self.classified, self.pod_ips, self.windows, self.cfg)
+        return self._stage(A.transfer_lines(self.classified, self.pod_ips, self.windows, self.cfg), "transfer_lines")
 
     @cached_property
     def nat_matches(self) -> DataFrame:
@@ -250,7 +251,8 @@ class Attribution:
 
     @cached_property
     def job_bytes(self) -> DataFrame:
-        return A.job_network_bytes(self.nat_matches, self.resource_jobs)
+        line_bytes = J.line_flow_bytes(self.transfer_lines, self.pools, self.tables.nat_gateways, self.flows, self.cfg)
+        return self._stage(A.job_network_bytes(line_bytes, self.resource_jobs), "job_bytes")
 
     @cached_property
     def nat_allocations(self) -> DataFrame:

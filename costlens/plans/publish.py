@@ -206,6 +206,7 @@ def run_periods(
     backfill: bool = False,
     elsewhere: dict[str, str] | None = None,
     json_reports: str | None = None,
+    events_table: str | None = None,
 ) -> DataFrame:
     """Recompute, reconcile and publish periods; one result row per period processed.
 
@@ -217,7 +218,8 @@ def run_periods(
     before the logs, so a period stays attributable after its logs expired.
 
     ``elsewhere`` gives the paths of tables outside ``data_dir``, and ``json_reports`` a folder of reports that an
-    earlier installation published, against which the first run here measures changes.
+    earlier installation published, against which the first run here measures changes. ``events_table`` is the table
+    of parsed audit events that the ingestion stream keeps: the run then reads its dates from there, not the raw log.
 
     A period whose reports cannot be written, or do not hold what they should once read back, is not published;
     the log says why, and the other periods are published all the same.
@@ -241,7 +243,7 @@ def run_periods(
     results: list[tuple] = []
     pending = sorted(p for p in todo if p not in done or backfill)
     if pending:
-        run = Attribution(tables, cfg, periods=pending)
+        run = Attribution(tables, cfg, periods=pending, events_table=events_table)
         verdicts = {r["period"]: r.asDict() for r in run.reconcile.collect()}
         balanced = [period for period in pending if period in verdicts and verdicts[period]["ok"]]
         written = write_whole(run, balanced, out_root, chosen) if balanced else {}

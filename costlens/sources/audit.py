@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.functions.timeutil import utc_date
+from costlens.functions.timeutil import dates_within_spans, utc_date, within_spans
 
 # The fields read from a message, and how they are nested in it. One that is absent, or of another shape, is null.
 MESSAGE = """
@@ -32,6 +32,12 @@ FIELDS = {
 }
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A table of parsed events that the ingestion stream keeps, a folder for each batch and date.
+INGESTED_SCHEMA = (
+    "event_id bigint, ts timestamp, log_stream string, verb string, username string, session_name string, namespace string, "
+    "object_name string, target_name string, pod_ip string, job_id string, pipeline_id string, response_name string, event_date date"
+)
+
 EVENT_COLUMNS = (
     "event_id",
     "ts",
@@ -81,6 +87,15 @@ def parse_audit_events(audit_events: DataFrame, dedupe: bool = True) -> DataFram
     return typed.dropDuplicates(["event_id"]) if dedupe else typed
 
 
+def read_ingested_events(spark: SparkSession, table: str, spans: list[tuple[int, int]]) -> DataFrame:
+    """Events of the closed ``spans`` (microseconds) from a table of already parsed and distinct events.
+
+    Only the folders of dates in the spans are read, however far back the table goes.
+    """
+    events = spark.read.schema(INGESTED_SCHEMA).parquet(table)
+    return events.filter(dates_within_spans(F.col("event_date"), spans) & within_spans(F.col("ts"), spans)).select(*EVENT_COLUMNS)
+
+
 def quarantined_audit_events(audit_events: DataFrame) -> DataFrame:
     """Events whose message is not exactly one JSON object, kept with their raw text."""
     return _parsed(audit_events).filter(~F.col("_ok")).select("event_id", "ts", "ingested_at", "log_stream", "message")

@@ -32,10 +32,10 @@ def test_every_stage_and_report_plan(spark, sf001):
     run.stager = RecordingStager(spark)
     reports = {
         name: plan_text(getattr(run, name))
-        for name in ("job_costs", "daily_costs", "reconcile", "issues", "project_report", "float_job_costs", "job_bytes")
+        for name in ("job_costs", "daily_costs", "reconcile", "issues", "project_report", "float_job_costs", "job_bytes", "nat_matches")
     }
     plans = {**run.stager.plans, **reports}
-    assert {"events", "classified", "windows", "resource_jobs", "nat_matches", "allocations", "ledger"} <= set(plans)
+    assert {"events", "classified", "windows", "resource_jobs", "nat_matches", "job_bytes", "allocations", "ledger"} <= set(plans)
     assert [(name, b) for name, text in plans.items() for b in FORBIDDEN if b in text] == []
 
 
