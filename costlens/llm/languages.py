@@ -24,6 +24,9 @@ SAMPLE_ROWS_PER_LANGUAGE = 1_000
 # A three-byte context gets a node of its own from this many occurrences on.
 NODE_OCCURRENCES = 16
 
+# Bytes handled at once. Longer texts are taken block by block, so that memory does not grow with them.
+BLOCK_BYTES = 1 << 20
+
 UNKNOWN = "und"
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[ord("a") : ord("z") + 1] = True
@@ -42,6 +45,15 @@ def contexts(symbols: np.ndarray, offsets: np.ndarray, start: int, base: int) ->
     return total
 
 
+def context_blocks(symbols: np.ndarray, offsets: np.ndarray, start: int, base: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """``contexts`` block by block: the block's place, where each text begins and ends in it, and its contexts."""
+    for begin in range(0, len(symbols), BLOCK_BYTES):
+        end, back = min(begin + BLOCK_BYTES, len(symbols)), max(begin - 3, 0)
+        # The three symbols before the block only serve as contexts; their own are cut off again.
+        found = contexts(symbols[back:end], np.clip(offsets, back, end) - back, start, base)[begin - back :]
+        yield slice(begin, end), np.clip(offsets, begin, end) - begin, found
+
+
 def code_lengths(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Bits for each symbol (last axis) in each context, given those in the context shortened by one."""
     seen, kinds = counts.sum(axis=-1, keepdims=True), (counts > 0).sum(axis=-1, keepdims=True)
@@ -63,11 +75,13 @@ class ContextTrees:
     def score(self, texts: pa.Array) -> np.ndarray:
         """Code length in bits of each text in each language."""
         data, offsets = utf8(texts)
-        symbols, base = self.symbol[LOWER[data]].astype(np.int64), int(self.symbol.max()) + 1
-        rows = self.node[contexts(symbols, offsets, int(self.symbol[10]), base)] * base + symbols
-        total = np.zeros((len(data) + 1, len(self.languages)))
-        np.cumsum(self.bits[rows], axis=0, dtype=np.float64, out=total[1:])
-        return total[offsets[1:]] - total[offsets[:-1]]
+        symbols, base = self.symbol[LOWER[data]], int(self.symbol.max()) + 1
+        lengths = np.zeros((len(texts), len(self.languages)))
+        for block, edges, found in context_blocks(symbols, offsets, int(self.symbol[10]), base):
+            total = np.zeros((len(found) + 1, len(self.languages)))
+            np.cumsum(self.bits[self.node[found] * base + symbols[block]], axis=0, dtype=np.float64, out=total[1:])
+            lengths += total[edges[1:]] - total[edges[:-1]]
+        return lengths
 
 
 def fit_trees(labels: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> ContextTrees:
@@ -117,13 +131,14 @@ def fit_languages(
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = utf8(batch.column("text"))
-            lowered = LOWER[data].astype(np.int64)
+            lowered = LOWER[data]
             names, spoken = np.unique(batch.column("label").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
-            keys = np.repeat(spoken, np.diff(offsets)) << 32 | contexts(lowered, offsets, 10, 256) << 8 | lowered
-            keys, counts = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names[keys >> 32], pa.string()), pa.array(keys & (1 << 32) - 1), pa.array(counts)], ["label", "gram", "count"]
-            )
+            for block, edges, found in context_blocks(lowered, offsets, 10, 256):
+                keys = np.repeat(spoken, np.diff(edges)) << 32 | found << 8 | lowered[block]
+                keys, counts = np.unique(keys, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names[keys >> 32], pa.string()), pa.array(keys & (1 << 32) - 1), pa.array(counts)], ["label", "gram", "count"]
+                )
 
     grams = sample.mapInArrow(counted, "label string, gram long, count long").groupBy("label", "gram").agg(F.sum("count").alias("count")).toArrow()
     return fit_trees(np.array(grams.column("label").to_pylist(), dtype=str), *(grams.column(c).to_numpy() for c in ("gram", "count")))
@@ -133,7 +148,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, id: str = "doc_id",
     """``language`` of each row's whole text and ``score``, its chance against the other languages (0 to 1).
 
     Texts that are null or have no letters are ``und`` with score 0. Ties go to the first name in order. Other
-    columns of ``docs`` are left out; an empty table gives no rows.
+    columns of ``docs`` are left out; an empty table gives no rows. Very long texts are scored whole, in blocks.
     """
     kind = docs.schema[id].dataType.simpleString()
     announced = docs.sparkSession.sparkContext.broadcast(trees)
@@ -143,9 +158,10 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, id: str = "doc_id",
         for batch in slices(batches):
             texts = batch.column("text")
             data, offsets = utf8(texts)
-            letters = np.concatenate([[0], np.cumsum(_LETTER[LOWER[data]])])
-            known = letters[offsets[1:]] > letters[offsets[:-1]]
-            for row in np.flatnonzero(~known & (np.diff(offsets) > 0)):
+            known, filled = np.zeros(len(texts), dtype=bool), np.diff(offsets) > 0
+            if filled.any():
+                known[filled] = np.logical_or.reduceat(_LETTER[LOWER[data]], offsets[:-1][filled])
+            for row in np.flatnonzero(~known & filled):
                 known[row] = any(map(str.isalpha, texts[int(row)].as_py()))
             names, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
             if trees.languages:

@@ -17,6 +17,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, per_label: bo
     labels = labels.where("id is not null and label is not null").groupBy("id").agg(F.min("label").alias("label"))
     order = [F.xxhash64("id"), F.col("id")]
     if per_label:
+        # Ranking a label's documents takes one task. It gets little more than the rows wanted, as ids whose hash is
+        # too high are left out first; that too few stay has a chance below one in a billion. A row for each label.
+        counts = labels.groupBy("label").agg(F.count("id").alias("documents"))
+        share = (rows + 6 * rows**0.5 + 40) / F.col("documents")
+        low = F.xxhash64("id").cast("double") <= share * 2.0**64 - 2.0**63
+        labels = labels.join(F.broadcast(counts), "label").where(low).select("id", "label")
         place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
         chosen = labels.withColumn("place", place).where(F.col("place") <= rows).drop("place")
     else:
