@@ -23,8 +23,9 @@ from costlens.llm.toxicity import fit_toxicity, without_toxic
 from costlens.plans.staging import Stager
 
 
-# Numbers each row; written with the first stage's table, so it stays the same from then on.
-ROW = "row_number"
+# Numbers each row; written with the first stage's table, so it stays the same from then on. The name is kept for
+# the pipeline: a column of documents that bears it is replaced, any other is left as it is.
+ROW = "_pipeline_row"
 
 
 def with_row_numbers(docs: DataFrame) -> DataFrame:
@@ -33,13 +34,21 @@ def with_row_numbers(docs: DataFrame) -> DataFrame:
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose expected severity of toxic language stays below the first grade."""
+    """Documents whose expected severity of toxic language stays below the first grade.
+
+    Null and empty texts stay; an empty table gives an empty one.
+    """
     return with_row_numbers(without_toxic(docs, fit_toxicity(docs, read(spark, sf_dir, "labels"))))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines of 40 characters or more that five or more of them share."""
+    """All documents, without the lines of 40 characters or more that five or more of them share.
+
+    ``n_chars``, where documents have it, becomes the length of what is left. An empty table gives an empty one.
+    """
     cleaned = with_clean_texts(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -59,13 +68,16 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item, altered ones included."""
+    """Documents that hold no benchmark item, altered ones included. Null and empty texts hold none."""
     leaks = find_benchmark_leaks(docs, read(spark, sf_dir, "benchmark"), id=ROW).select(ROW)
     return docs.join(leaks, ROW, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of up to 2,048 tokens: one row per piece of a document, with its ids and its place."""
+    """Sequences of up to 2,048 tokens: one row per piece of a document, with its ids and its place.
+
+    Null and empty texts consist of the token that ends a document; an empty table gives no pieces.
+    """
     return pack_documents(docs, byte_tokenizer())
 
 
