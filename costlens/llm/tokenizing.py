@@ -19,7 +19,9 @@ import pyarrow as pa
 from costlens.llm.texts import SPACE
 
 # Distinct pieces remembered by one Python worker; the memory is emptied when it is full.
-REMEMBERED_PIECES = 1 << 20
+REMEMBERED_PIECES = 1 << 19
+# Pieces handed to the tokenizer at once; what it returns takes far more memory than the ids.
+ENCODED_PIECES = 1 << 12
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*map(ord, string.ascii_letters)]] = True
@@ -71,8 +73,10 @@ class TokenIds:
         self._ends = np.zeros((1 << 18) + 1, dtype=np.int64)
 
     def _learn(self, new: list[str]) -> None:
-        if len(self._row) + len(new) > REMEMBERED_PIECES:
-            self._forget()
+        for first in range(0, len(new), ENCODED_PIECES):
+            self._encode(new[first : first + ENCODED_PIECES])
+
+    def _encode(self, new: list[str]) -> None:
         encoded = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         known, sizes = len(self._row), np.fromiter(map(len, encoded), dtype=np.int64, count=len(new))
         while known + len(new) >= len(self._ends):
@@ -90,10 +94,10 @@ class TokenIds:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         distinct, place, first = pieces(data, offsets, self._marks)
         new = [p for p in distinct if p not in self._row]
-        if new:
-            self._learn(new)
-            if len(self._row) < len(distinct):  # the memory was emptied: learn what this call needs again
-                self._learn([p for p in distinct if p not in self._row])
+        if len(self._row) + len(new) > REMEMBERED_PIECES:
+            self._forget()
+            new = distinct
+        self._learn(new)
         rows = np.fromiter(map(self._row.__getitem__, distinct), dtype=np.int64, count=len(distinct))[place]
         starts, sizes = self._ends[rows], self._ends[rows + 1] - self._ends[rows]
         ends = np.concatenate([[0], np.cumsum(sizes)])
