@@ -48,3 +48,8 @@ def test_audit_scan_reads_only_needed_columns(spark, sf001):
 def test_flow_filter_reaches_scan(spark, sf001):
     df = catalog.read_flow_records(spark, sf001).filter("log_stream = 'eni-x-accept'")
     assert "EqualTo(log_stream,eni-x-accept)" in plan_text(df)
+
+
+def test_cache_shares_are_streamed(spark, sf001):
+    """Rows of lines times projects outgrow a task's memory, so no window may gather them."""
+    assert "Window" not in plan_text(Attribution.from_dir(spark, sf001).cache_allocations)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from costlens.config import AttributionConfig
 from costlens.functions.money import exact_diff, exact_sum, parse_cost, to_units, units_to_amount, weighted_split
 from costlens.functions.text import after_single, project_from_name, segment
+from costlens.operators.allocate import allocate_cache
 from costlens.operators.classify import classify
 
 
@@ -47,6 +48,20 @@ def test_weighted_split_adds_up_exactly(spark):
     assert got[("d", 1)] == Decimal("7.0000000001")
 
 
+def test_cache_lines_add_up_over_all_projects(spark):
+    # Bytes 1:1:1 and an empty project: the lowest project with bytes takes what truncation leaves, also of a credit.
+    lines = spark.createDataFrame(
+        [("k1", Decimal("0.0000000010")), ("k2", Decimal("-0.0000000010")), ("k3", Decimal("0"))], "line_key string, cost decimal(28,10)"
+    ).selectExpr(
+        "'p' AS period", "line_key", "'' AS line_item_id", "'b' AS resource_id", "timestamp_seconds(0) AS usage_start",
+        "'cache' AS route", "'key' AS default_key", "CAST(NULL AS string) AS project_id", "cost",
+    )
+    sizes = spark.createDataFrame([("1", 0), ("2", 5), ("3", 2), ("3", 3), ("4", 5)], "project_id string, size long")
+    got = {(r.line_key, r.project_id): int(r.amount * 10**10) for r in allocate_cache(lines, sizes, AttributionConfig()).collect()}
+    shares = {"k1": (0, 4, 3, 3), "k2": (0, -4, -3, -3), "k3": (0, 0, 0, 0)}
+    assert got == {(k, p): units for k, row in shares.items() for p, units in zip("1234", row)}
+
+
 def test_text_rules(spark):
     df = spark.createDataFrame(
         [
