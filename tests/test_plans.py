@@ -53,3 +53,12 @@ def test_flow_filter_reaches_scan(spark, sf001):
 def test_cache_shares_are_streamed(spark, sf001):
     """Rows of lines times projects outgrow a task's memory, so no window may gather them."""
     assert "Window" not in plan_text(Attribution.from_dir(spark, sf001).cache_allocations)
+
+
+def test_hours_of_a_window_carry_no_line_columns(spark, sf001):
+    """Windows are repeated for every hour they touch; long resource ids would be shuffled as often."""
+    run = Attribution.from_dir(spark, sf001)
+    run.stager = RecordingStager(spark)
+    run.job_bytes
+    repeated = [line for line in run.stager.plans["job_bytes"].splitlines() if "Generate explode" in line]
+    assert repeated and not [line for line in repeated if "resource_id" in line]
