@@ -62,3 +62,12 @@ def test_hours_of_a_window_carry_no_line_columns(spark, sf001):
     run.job_bytes
     repeated = [line for line in run.stager.plans["job_bytes"].splitlines() if "Generate explode" in line]
     assert repeated and not [line for line in repeated if "resource_id" in line]
+
+
+def test_pod_hours_are_not_joined_with_billing_lines_again(spark, sf001):
+    """A resource id names its pod, and joins on such long ids shuffle much. Only billing lines are stored by route."""
+    run = Attribution.from_dir(spark, sf001)
+    run.stager = RecordingStager(spark)
+    run.resource_jobs, run.pod_ips
+    scans = [line for name in ("ci_ids", "resource_jobs", "pod_ips") for line in run.stager.plans[name].splitlines() if "FileScan" in line]
+    assert scans and not [line for line in scans if "route" in line.partition("PartitionFilters: ")[2].partition("]")[0]]
