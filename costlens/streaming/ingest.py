@@ -87,7 +87,8 @@ def ingest_audit_stream(
             dates = parsed.select("event_date").distinct()
             seen = earlier.join(F.broadcast(dates), "event_date", "left_semi").select("event_date", "event_id")
             parsed = parsed.join(seen, ["event_date", "event_id"], "left_anti")
-        parsed.write.mode("overwrite").partitionBy("event_date").parquet(_batch_path(table, batch_id))
+        # A date's events go to few files: later batches list the whole table, so many small ones would hold up each.
+        parsed.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(_batch_path(table, batch_id))
         quarantined_audit_events(batch).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
 
     return _start(raw, handle, checkpoint, available_now, "ingest_audit_events")

@@ -37,3 +37,22 @@ def test_hourly_flow_bytes_survive_restart_and_late_rows(spark):
         ("eni-a-accept", t(2025, 1, 1, 10)): (3, 157),
         ("eni-a-accept", t(2025, 1, 1, 11)): (1, 0),
     }
+
+
+def test_events_of_a_date_are_written_together(spark):
+    base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    # Made-up audit events of two dates.
+    rows = [
+        (n, dt.datetime(2025, 1, 1 + n % 2, 10), dt.datetime(2025, 1, 3), "kube-apiserver-audit-a", '{"verb": "create"}')
+        for n in range(200)
+    ]
+    spark.createDataFrame(rows, ingest.AUDIT_RAW_SCHEMA).write.parquet(f"{base}/landing/part-0")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        ingest.ingest_audit_stream(spark, f"{base}/landing", f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.unset(merging)
+    written = spark.read.parquet(f"{base}/table")
+    assert written.count() == 200
+    assert len(written.inputFiles()) == 2
