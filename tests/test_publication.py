@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -98,3 +99,29 @@ def test_a_period_that_fails_does_not_hold_up_the_other(spark, sf0001, tmp_path,
     monkeypatch.setattr(publish, "write_reports", lose_a_day)
     both.remove(DECEMBER)
     assert run() == {}
+
+
+def test_the_watch_computes_an_unbalanced_delivery_once(spark, tmp_path, monkeypatch):
+    key = "cur/ci-report/{}/{}T051500Z/ci-report-00001.csv.gz"
+    runs = []
+
+    def deliver(*days):
+        rows = [(key.format(period, day), 1, dt.datetime(2025, 2, 1)) for period in (DECEMBER, JANUARY) for day in days]
+        spark.createDataFrame(rows, "key string, size long, last_modified timestamp").write.mode("overwrite").parquet(f"{tmp_path}/deliveries.parquet")
+
+    def run(spark, data_dir, out_root, periods):
+        # December's parts never add up to its bill; January's do, but its reports cannot be written.
+        newest = {r["period"]: r["key"] for r in catalog.latest_delivery(spark, data_dir).collect()}
+        runs.append(periods)
+        rows = [(p, newest[p], 3, 1, 1, 0 if p == DECEMBER else 1, False) for p in periods]
+        return spark.createDataFrame(rows, "period string, key string, bill_total int, project_total int, base_total int, unallocated_total int, published boolean")
+
+    monkeypatch.setattr(publish, "run_periods", run)
+    recompute = publish.recompute_changed(spark, str(tmp_path), "unused")
+    changed = spark.createDataFrame([(DECEMBER,), (JANUARY,)], "period string")
+    deliver("20250203")
+    recompute(changed)
+    recompute(changed)
+    deliver("20250203", "20250204")
+    recompute(changed)
+    assert runs == [[DECEMBER, JANUARY], [JANUARY], [DECEMBER, JANUARY]]
